@@ -85,8 +85,8 @@ def composite_key_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPOSITE_KEY_REDUCE_SQL = """
 SELECT name, addr, COUNT(*) AS rows,
-       array_to_string(list_transform(range(COUNT(*)), x -> name), '-') AS name_joined,
-       array_to_string(list_transform(range(COUNT(*)), x -> addr), '-') AS addr_joined,
+       array_to_string(list_transform(range(COUNT(*)), lambda x: name), '-') AS name_joined,
+       array_to_string(list_transform(range(COUNT(*)), lambda x: addr), '-') AS addr_joined,
        SUM(salary) AS salary_sum
 FROM staff GROUP BY name, addr
 """
