@@ -52,7 +52,10 @@ def composite_key_reduce(df: DataFrame, keys: Sequence[str], measure: str, sep:
     """
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).alias(f"{measure}_sum"))
     joined = [
-        F.array_join(F.array_repeat(F.col(k), F.col("rows").cast("int")), sep).alias(f"{k}_joined") for k in keys
+        F.when(F.col(k).isNotNull(), F.array_join(F.array_repeat(F.col(k), F.col("rows").cast("int")), sep)).alias(
+            f"{k}_joined"
+        )
+        for k in keys
     ]
     return grouped.select(*keys, "rows", *joined, f"{measure}_sum")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def register(df: DataFrame, name: str) -> str:
@@ -20,8 +20,13 @@ def scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def as_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Read a frame into a declared schema: columns matched by name, cast to the declared types."""
-    return df.to(schema)
+    """Read a frame into a declared schema: columns matched by name, cast to the declared types.
+
+    Nullability is not enforced here (scanned files report every column as
+    nullable); values pass through unchanged.
+    """
+    relaxed = StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+    return df.to(relaxed)
 
 
 def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
