@@ -77,7 +77,10 @@ FROM ({_CONTROL_SQL}) WHERE ingest_ts <= TIMESTAMPTZ '2026-03-05 12:00:00+00' GR
 def parse_events(df: DataFrame) -> DataFrame:
     """Add ``name`` and ``number``; a null line, a missing number or a non-integer fails the job."""
     fields = split_fields(F.col("line"), " ")
-    return df.withColumn("name", field(fields, 1)).withColumn("number", long_or_fail(field(fields, 2), "event number"))
+    number = long_or_fail(field(fields, 2), "event number")
+    # The name carries the same check, so a job keeping only names still fails on a bad line.
+    name = F.when(number.isNotNull(), field(fields, 1))
+    return df.withColumn("name", name).withColumn("number", number)
 
 
 def control_stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,10 @@ def parse_key_value(df: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"), " ")
     bad = F.col("line").isNull() | (F.size(fields) < 2)
     message = F.concat(F.lit("key-value line needs two fields: "), F.coalesce(F.col("line"), F.lit("null")))
+    # The check sits in both parsed columns, so it runs whichever one a job keeps.
+    key = F.when(~bad, field(fields, 1)).otherwise(F.raise_error(message).cast("string"))
     value = F.when(~bad, field(fields, 2)).otherwise(F.raise_error(message).cast("string"))
-    return df.withColumn("key", field(fields, 1)).withColumn("value", value)
+    return df.withColumn("key", key).withColumn("value", value)
 
 
 def first_word_key(df: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ _SPLIT = (
     "CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[] "
     "ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END"
 )
-SESSIONS_SQL = f"""
+SESSION_ROWS_SQL = f"""
 WITH u AS (
   SELECT 'L' AS side, CAST(kpart AS VARCHAR) || ':' || CAST(koffset AS VARCHAR) AS src, kpart, koffset,
          NULL::VARCHAR AS file_name, NULL::BIGINT AS line_no, ingest_ts, line
@@ -110,7 +112,7 @@ def session_join_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSION_JOIN_PAIRS_SQL = f"""
-WITH s AS ({SESSIONS_SQL})
+WITH s AS ({SESSION_ROWS_SQL})
 SELECT l.key, l.session_start, l.kpart AS left_kpart, l.koffset AS left_koffset, r.file_name AS right_file_name,
        r.line_no AS right_line_no, l.value AS left_value, r.value AS right_value, l.value || ' <=> ' || r.value AS pair
 FROM s l JOIN s r ON l.key = r.key AND l.session_start = r.session_start AND l.side = 'L' AND r.side = 'R'
@@ -128,7 +130,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.session_counts(sessions(spark, data_dir, strict=False))
 
 
-_LOOSE_SESSIONS_SQL = SESSIONS_SQL.replace("f[1] AS key", "split_part(line, ' ', 1) AS key")
+_LOOSE_SESSIONS_SQL = SESSION_ROWS_SQL.replace("f[1] AS key", "split_part(line, ' ', 1) AS key")
 SESSION_SUMMARY_SQL = f"""
 SELECT key, session_start, MAX(ingest_ts) + INTERVAL 30 SECOND AS session_end,
        COUNT(*) FILTER (WHERE side = 'L') AS left_rows, COUNT(*) FILTER (WHERE side = 'R') AS right_rows,
@@ -163,7 +165,7 @@ WITH g AS (
   SELECT key, session_start, MAX(ingest_ts) + INTERVAL 30 SECOND AS session_end,
          COALESCE(list(value ORDER BY ingest_ts, value) FILTER (WHERE side = 'L'), []) AS left_values,
          COALESCE(list(value ORDER BY ingest_ts, value) FILTER (WHERE side = 'R'), []) AS right_values
-  FROM ({SESSIONS_SQL}) GROUP BY key, session_start)
+  FROM ({SESSION_ROWS_SQL}) GROUP BY key, session_start)
 SELECT *, 'Data in stream1: ' || chr(10) || array_to_string(list_transform(left_values, lambda v: key || '<=>' || v || chr(10)), '')
           || 'Data in stream2: ' || chr(10) || array_to_string(list_transform(right_values, lambda v: key || '<=>' || v || chr(10)), '')
           AS report
@@ -174,6 +176,6 @@ SESSION_PER_ARRIVAL_SQL = f"""
 SELECT side, src, key, ingest_ts AS arrival_ts,
        COALESCE(list(value) FILTER (WHERE side = 'L') OVER w, []) AS left_values,
        COALESCE(list(value) FILTER (WHERE side = 'R') OVER w, []) AS right_values
-FROM ({SESSIONS_SQL})
+FROM ({SESSION_ROWS_SQL})
 WINDOW w AS (PARTITION BY key, session_start ORDER BY ingest_ts, side, src ROWS UNBOUNDED PRECEDING)
 """
