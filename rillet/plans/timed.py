@@ -14,9 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.parsing import long_or_default, long_or_fail, long_or_null
+from rillet.functions.parsing import long_or_null
 from rillet.functions.text import field, split_fields
 from rillet.functions.timetext import ms_to_ts, ts_to_ms
+from rillet.operators import timedlines
 from rillet.operators.eventtime import window_start_ms, window_summary, with_lateness
 from rillet.session import work_dir
 from rillet.sinks.files import read_lines, write_lines
@@ -33,33 +34,19 @@ def timed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_records_once(read_table(spark, data_dir, "timed_msgs"))
 
 
-def keep_delimited(df: DataFrame) -> DataFrame:
-    """Drop null and empty lines and lines without a comma."""
-    line = F.col("line")
-    return df.where(line.isNotNull() & (line != "") & line.contains(","))
-
-
-def with_fields(df: DataFrame) -> DataFrame:
-    fields = split_fields(F.col("line"), ",")
-    return df.withColumn("key", field(fields, 1)).withColumn("_ms_text", field(fields, 2))
-
-
 def parsed_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept records with ``key`` and ``ms`` (default time for a bad or missing number)."""
-    rows = with_fields(keep_delimited(timed_records(spark, data_dir)))
-    return rows.withColumn("ms", long_or_default(F.col("_ms_text"))).drop("_ms_text")
+    return timedlines.lenient(timed_records(spark, data_dir))
 
 
 def parsed_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept records with ``key`` and ``ms``; any bad or missing number fails the job."""
-    rows = with_fields(keep_delimited(timed_records(spark, data_dir)))
-    return rows.withColumn("ms", long_or_fail(F.col("_ms_text"), "epoch-ms field")).drop("_ms_text")
+    return timedlines.strict(timed_records(spark, data_dir))
 
 
 def parsed_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only records whose second field is a valid 64-bit number."""
-    rows = with_fields(timed_records(spark, data_dir).where(F.col("line").isNotNull()))
-    return rows.withColumn("ms", long_or_null(F.col("_ms_text"))).where(F.col("ms").isNotNull()).drop("_ms_text")
+    return timedlines.valid(timed_records(spark, data_dir))
 
 
 # DuckDB forms of the shared steps, used by the SQL statements below.
@@ -109,7 +96,7 @@ QUEUE_RECORDS_ONCE_SQL = TIMED_ONCE_SQL
 
 def timed_lines_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with a non-empty line containing a comma, unchanged."""
-    return keep_delimited(timed_records(spark, data_dir))
+    return timedlines.keep_delimited(timed_records(spark, data_dir))
 
 
 TIMED_LINES_FILTER_SQL = f"SELECT * FROM ({TIMED_ONCE_SQL}) WHERE line IS NOT NULL AND line <> '' AND contains(line, ',')"
