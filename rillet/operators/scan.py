@@ -38,10 +38,31 @@ PID = "_pid"
 _LONG_MIN = np.iinfo(np.int64).min
 
 
+# Bytes of input per scan partition aimed for when the count is not given.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_SCAN_PARTITIONS = 50_000
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
 def scan_partitions(df: DataFrame, num_partitions: int | None = None) -> int:
+    """Partition count for a range scan: given, or enough for the estimated input size.
+
+    Never fewer than ``spark.sql.shuffle.partitions``; the carry tables hold
+    one row per partition, so the count also bounds what is broadcast.
+    """
     if num_partitions:
         return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = _estimated_bytes(df)
+    if size is None:
+        return base
+    return int(min(MAX_SCAN_PARTITIONS, max(base, -(-size // TARGET_PARTITION_BYTES))))
 
 
 def range_sorted(df: DataFrame, order_cols: Sequence[str], num_partitions: int | None = None) -> DataFrame:

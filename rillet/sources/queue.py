@@ -1,10 +1,14 @@
 """Queue feeds: records named by (partition, offset), possibly replayed.
 
-A consumer replay lands some records twice as exact copies, so every job
-that counts records first keeps one row per record name.  In batch that is
-one shuffle on the record name, which is evenly spread (offsets are unique
-per partition) however skewed the message contents are.  In a stream the
-same step keeps its state only for a bounded delay of broker time.
+A consumer replay lands some records twice as exact copies of the whole
+row, so every job that counts records first keeps one row per record.  In
+batch that is a hash aggregate over the selected columns: copies are equal
+rows, so they meet in one task and are merged map-side first, and the
+spread is even however skewed the message contents are (the record name is
+unique).  Grouping on whole rows keeps the aggregate hash-based; keeping
+"any row per name" would need a sort-based aggregate over text buffers.
+In a stream the same step keeps its state only for a bounded delay of
+broker time.
 
 ``kafka_records`` is the production source: it maps Kafka's record columns to
 the same layout.  It needs the Kafka connector on the classpath.
@@ -19,8 +23,15 @@ RECORD_NAME = ("kpart", "koffset")
 
 
 def records_once(df: DataFrame, name_cols: tuple[str, ...] = RECORD_NAME) -> DataFrame:
-    """One row per record name; copies are whole-row duplicates, so any one is kept."""
-    return df.dropDuplicates(list(name_cols))
+    """One row per record: copies of a record (same ``name_cols``) are whole-row duplicates.
+
+    ``df`` must hold the record's columns (any subset that includes
+    ``name_cols``); equal rows collapse to one.
+    """
+    missing = [c for c in name_cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"record name columns missing: {missing}")
+    return df.distinct()
 
 
 def text_records_once(df: DataFrame, name_cols: tuple[str, ...] = RECORD_NAME) -> DataFrame:
