@@ -45,9 +45,7 @@ def long_or_fail(col: Column, what: str = "number") -> Column:
     is computed and cannot be pruned away apart from it.
     """
     parsed = long_or_null(col)
-    message = F.concat(
-        F.lit(f"malformed {what}: "), F.coalesce(F.to_json(F.struct(col.alias("v"))), F.lit("null"))
-    )
+    message = F.concat(F.lit(f"malformed {what}: "), F.coalesce(F.concat(F.lit("'"), col, F.lit("'")), F.lit("null")))
     return F.when(parsed.isNotNull(), parsed).otherwise(F.raise_error(message).cast("bigint"))
 
 

@@ -104,3 +104,37 @@ def test_lenient_summary_stream_matches_batch_rule_across_batches(spark):
     rated = {r.koffset: (r.watermark, r.is_late) for r in eventtime.read_rated_rows(spark, out).collect()}
     assert rated == {0: (-10000, False), 1: (50000, False), 2: (51000, False), 3: (63000, True), 4: (63000, True),
                      5: (63000, False)}
+
+
+def test_per_arrival_stream_fixture_across_batches(spark):
+    from rillet.streaming import stateful
+
+    base = tempfile.mkdtemp(prefix="run-arrival-")
+    left_src, right_src = os.path.join(base, "left"), os.path.join(base, "right")
+
+    def at(ms):
+        return T0 + timedelta(milliseconds=ms)
+
+    _land(spark, left_src, "left_msgs", [(0, 0, at(1000), "a l1"), (0, 1, at(21000), "a l2")], 0)
+    _land(spark, right_src, "right_lines", [("f", 1, at(45000), "a r1")], 0)
+    _land(spark, left_src, "left_msgs", [(0, 2, at(200000), "b l9")], 1)
+    _land(spark, right_src, "right_lines", [("f", 2, at(75000), "a r2"), ("f", 3, at(105001), "a r3")], 1)
+    out = os.path.join(base, "out")
+    stateful.per_arrival_stream(spark, left_src, right_src, out, os.path.join(base, "cp"), max_files_per_trigger=1)
+    rows = stateful.read_output(spark, out, stateful.PER_ARRIVAL_SCHEMA).where("key = 'a'").orderBy("arrival_ts").collect()
+    assert [(r.left_values, r.right_values) for r in rows] == [
+        (["l1"], []), (["l1", "l2"], []), (["l1", "l2"], ["r1"]), (["l1", "l2"], ["r1", "r2"]), ([], ["r3"])]
+
+
+def test_changelog_stream_across_restart(spark):
+    from rillet.streaming import stateful
+
+    base = tempfile.mkdtemp(prefix="run-changelog-")
+    src, out, cp = os.path.join(base, "in"), os.path.join(base, "out"), os.path.join(base, "cp")
+    _land(spark, src, "word_msgs", _words([(0, 0, "a a"), (1, 1, "a")]), 0)
+    stateful.changelog_stream(spark, src, out, cp)
+    _land(spark, src, "word_msgs", _words([(2, 2, "b a")]), 1)
+    stateful.changelog_stream(spark, src, out, cp)
+    log = sorted(tuple(r) for r in stateful.read_output(spark, out, stateful.CHANGELOG_SCHEMA).collect())
+    assert log == [(0, 0, "a", True, 2), (0, 1, "a", False, 2), (0, 1, "a", True, 3), (0, 2, "a", False, 3),
+                   (0, 2, "a", True, 4), (0, 2, "b", True, 1)]
