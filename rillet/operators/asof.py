@@ -26,14 +26,26 @@ def validity_intervals(versions: DataFrame, key: str, ts: str, order: str) -> Da
     return versions.withColumn("_from", F.col(ts)).withColumn("_to", F.lead(ts).over(w))
 
 
+MAX_BUCKETS_PER_INTERVAL = 512
+
+
 def as_of_join(events: DataFrame, event_key: str, event_ts: str, versions: DataFrame, key: str, ts: str,
                order: str, values: Sequence[str], bucket_seconds: int = 3600) -> DataFrame:
-    """Left-join each event to the version of its key in effect at the event's time."""
-    step = int(bucket_seconds) * 1_000_000
+    """Left-join each event to the version of its key in effect at the event's time.
+
+    Buckets are at least ``bucket_seconds`` long, and long enough that no
+    interval spans more than ``MAX_BUCKETS_PER_INTERVAL`` of them, which
+    bounds the bucketed table by versions times that number.
+    """
     iv = validity_intervals(versions, key, ts, order)
     # Open intervals are cut at the latest event time (one scalar, from a
     # map-side-combined aggregate over the event times only).
     last_event = events.agg(F.max(event_ts).alias("_h")).first()["_h"]
+    first_version = versions.agg(F.min(ts).alias("_f")).first()["_f"]
+    if last_event is not None and first_version is not None and last_event > first_version:
+        span = (last_event - first_version).total_seconds()
+        bucket_seconds = max(int(bucket_seconds), int(span // MAX_BUCKETS_PER_INTERVAL) + 1)
+    step = int(bucket_seconds) * 1_000_000
     end = F.coalesce(F.col("_to"), F.lit(last_event) if last_event is not None else F.col("_from"))
     first_b = F.floor(F.unix_micros(F.col("_from")) / step)
     last_b = F.floor(F.unix_micros(F.greatest(end, F.col("_from"))) / step)
