@@ -179,3 +179,26 @@ SELECT side, src, key, ingest_ts AS arrival_ts,
 FROM ({SESSION_ROWS_SQL})
 WINDOW w AS (PARTITION BY key, session_start ORDER BY ingest_ts, side, src ROWS UNBOUNDED PRECEDING)
 """
+
+
+def session_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key: sessions, largest session in rows and in seconds, and pairs joined in all.
+
+    Sizes the state a live session join holds and shows keys that never pause.
+    """
+    counts = ops.session_counts(sessions(spark, data_dir, strict=False))
+    seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000 - ops.GAP_SECONDS
+    return counts.groupBy("key").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.max(F.col("left_rows") + F.col("right_rows")).alias("max_rows"),
+        F.max(seconds).alias("max_seconds"),
+        F.sum("pairs").alias("pairs"),
+    )
+
+
+SESSION_SIZE_PROFILE_SQL = f"""
+SELECT key, COUNT(*) AS sessions, MAX(left_rows + right_rows) AS max_rows,
+       MAX((epoch_us(session_end) - epoch_us(session_start)) / 1000000 - 30) AS max_seconds,
+       SUM(pairs) AS pairs
+FROM ({SESSION_SUMMARY_SQL}) GROUP BY key
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.parsing import long_or_null
@@ -139,16 +139,17 @@ def classify_timed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def timed_lines_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write valid rows to a clean table and invalid lines with a reason to a quarantine table.
 
+    Both tables come from one pass: the rows are written once, split by
+    destination into ``table=clean`` and ``table=quarantine`` folders.
     Returns both tables read back as one frame.
     """
     out = out_dir or work_dir(spark, "timed-quarantine")
     checked = classify_timed_lines(spark, data_dir)
-    clean_path, bad_path = os.path.join(out, "clean"), os.path.join(out, "quarantine")
-    checked.where(F.col("reason").isNull()).write.parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.parquet(bad_path)
-    return spark.read.schema(checked.schema).parquet(clean_path).unionByName(
-        spark.read.schema(checked.schema).parquet(bad_path)
-    )
+    dest = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("table", dest).write.partitionBy("table").parquet(out)
+    clean = spark.read.schema(checked.schema).parquet(os.path.join(out, "table=clean"))
+    bad = spark.read.schema(checked.schema).parquet(os.path.join(out, "table=quarantine"))
+    return clean.unionByName(bad)
 
 
 TIMED_LINES_QUARANTINE_SQL = f"""
@@ -332,3 +333,50 @@ def approx_distinct_keys_per_minute(spark: SparkSession, data_dir: str, rsd: flo
     )
     minute = ms_to_ts(window_start_ms(F.col("ms"), 60_000))
     return rows.groupBy(minute.alias("window_start")).agg(F.approx_count_distinct("key", rsd).alias("est_keys"))
+
+
+# -- monitoring --------------------------------------------------------------
+
+def late_share_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival: parsed rows, rows dropped as late, and the late share.
+
+    Shows when the global watermark ran ahead of the feed (a burst of
+    future-dated events makes later on-time rows late).
+    """
+    rows = lenient_with_lateness(spark, data_dir)
+    agg = rows.groupBy(F.date_trunc("hour", "ingest_ts").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("is_late"), 1)).alias("late_rows")
+    )
+    return agg.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
+LATE_SHARE_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', ingest_ts) AS window_start, COUNT(*) AS rows, COUNT(*) FILTER (WHERE is_late) AS late_rows,
+       COUNT(*) FILTER (WHERE is_late) / COUNT(*) AS late_share
+FROM ({_late_sql(TIMED_LENIENT_SQL)}) GROUP BY 1
+"""
+
+
+def key_skew_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The ``top`` keys by share of valid records, with count, share and rank.
+
+    The feed is skewed by design (one key can carry a large share); this
+    report shows how much, which sizes the salting and partition counts.
+    """
+    counts = parsed_valid(spark, data_dir).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    total = counts.agg(F.sum("records").alias("_n")).withColumn("_k", F.lit(1))
+    shares = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").withColumn(
+        "share", F.col("records") / F.col("_n")
+    )
+    order = [F.col("records").desc(), F.col("key").asc()]
+    # Top-k per task, then a merge of k rows per task: no task sees every key.
+    best = shares.select("key", "records", "share").orderBy(*order).limit(top)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+KEY_SKEW_REPORT_SQL = f"""
+SELECT key, records, records / SUM(records) OVER () AS share, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT key, COUNT(*) AS records, row_number() OVER (ORDER BY COUNT(*) DESC, key) AS rank
+  FROM ({TIMED_VALID_SQL}) GROUP BY key)
+QUALIFY rank <= 20
+"""
