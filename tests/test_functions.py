@@ -31,6 +31,7 @@ def test_split_fields_commas(spark, line, expected):
     assert row.f == expected
 
 
+# The malformed numbers below are made up for the test.
 @pytest.mark.parametrize(
     "text, lenient",
     [

@@ -22,6 +22,7 @@ def test_first_case_insensitive_match_wins_and_keeps_row_count(spark):
     assert out == {"a": 20.0}
 
 
+# Side-file lines, including malformed ones, made up for the test.
 @pytest.mark.parametrize(
     "lines, expected",
     [
