@@ -30,7 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from rillet.session import checkpoint_root
 
@@ -185,56 +185,83 @@ def running_sum_by(
 # Gap sessions per key.
 
 
-def _session_pass(key_col: str, t_col: str, gap: int, summary: bool):
-    """Local pass of :func:`sessionize` over one sorted partition.
+def _session_summary(key_col: str, t_col: str, gap: int):
+    """One row per partition: first and last row, and the session start in effect at the last row.
 
-    A row starts a session when its key differs from the previous row's or
-    the time gap exceeds ``gap``; the partition's first row compares with the
-    last row of the previous partition (``_prev_key``/``_prev_t``).  Rows
-    before the partition's first start continue a session begun earlier and
-    take ``_carry_start``.  With ``summary`` the pass emits one row per
-    partition instead: the session start in effect at its last row, or null
-    when the partition holds no start.
+    Computed as if the partition's first row started a session; ``_from_first``
+    tells whether the last row's session is the one begun at the first row.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_key = None
-        prev_t = None
-        cur_start = pd.NA
-        pid = None
+        pid = first_key = first_t = last_key = last_t = None
+        start = None
+        from_first = True
         for pdf in batches:
             if pdf.empty:
                 continue
+            keys = pdf[key_col].to_numpy(dtype=object)
+            ts = pdf[t_col].to_numpy(dtype="int64")
             if pid is None:
                 pid = int(pdf[PID].iloc[0])
+                first_key, first_t = keys[0], int(ts[0])
+                start = first_t
+                prev_k, prev_t = keys[0], int(ts[0])
+            else:
+                prev_k, prev_t = last_key, last_t
+            before_k = np.empty(len(keys), dtype=object)
+            before_k[0], before_k[1:] = prev_k, keys[:-1]
+            before_t = np.empty(len(ts), dtype="int64")
+            before_t[0], before_t[1:] = prev_t, ts[:-1]
+            is_start = (keys != before_k) | ((ts - before_t) > gap)
+            hits = np.flatnonzero(is_start)
+            if len(hits):
+                start = int(ts[hits[-1]])
+                from_first = False
+            last_key, last_t = keys[-1], int(ts[-1])
+        if pid is not None:
+            yield pd.DataFrame({
+                PID: [pid], "_first_key": [first_key], "_first_t": [first_t], "_last_key": [last_key],
+                "_last_t": [last_t], "_last_start": [start], "_from_first": [from_first],
+            })
+
+    return run
+
+
+def _session_rows(key_col: str, t_col: str, gap: int):
+    """Session start per row; the first row compares with the previous partition's last row."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        prev_key = prev_t = None
+        carry = pd.NA
+        started = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not started:
+                started = True
                 if not pd.isna(pdf["_prev_t"].iloc[0]):
-                    prev_key = pdf["_prev_key"].iloc[0]
-                    prev_t = int(pdf["_prev_t"].iloc[0])
+                    prev_key, prev_t = pdf["_prev_key"].iloc[0], int(pdf["_prev_t"].iloc[0])
+                if not pd.isna(pdf["_carry_start"].iloc[0]):
+                    carry = int(pdf["_carry_start"].iloc[0])
             keys = pdf[key_col].to_numpy(dtype=object)
             ts = pdf[t_col].to_numpy(dtype="int64")
-            before_keys = np.empty(len(pdf), dtype=object)
-            before_keys[1:] = keys[:-1]
-            before_keys[0] = prev_key
-            before_t = np.empty(len(pdf), dtype="int64")
-            before_t[1:] = ts[:-1]
-            before_t[0] = prev_t if prev_t is not None else 0
-            is_start = (keys != before_keys) | ((ts - before_t) > gap)
+            before_k = np.empty(len(keys), dtype=object)
+            before_k[0], before_k[1:] = prev_key, keys[:-1]
+            before_t = np.empty(len(ts), dtype="int64")
+            before_t[0], before_t[1:] = (prev_t if prev_t is not None else 0), ts[:-1]
+            is_start = (keys != before_k) | ((ts - before_t) > gap)
             if prev_t is None:
                 is_start[0] = True
             starts = pd.Series(pd.array(np.where(is_start, ts, 0), dtype="Int64"))
             starts[~is_start] = pd.NA
             starts = starts.ffill()
-            if not pd.isna(cur_start):
-                starts = starts.fillna(cur_start)
-            cur_start = starts.iloc[-1]
+            if not pd.isna(carry):
+                starts = starts.fillna(carry)
+            carry = starts.iloc[-1]
             prev_key, prev_t = keys[-1], int(ts[-1])
-            if not summary:
-                carry = pd.Series(pdf["_carry_start"].to_numpy(), dtype="Int64")
-                out = pdf.drop(columns=["_prev_key", "_prev_t", "_carry_start"])
-                out["_session_t"] = starts.fillna(carry).to_numpy()
-                yield out
-        if summary and pid is not None:
-            yield pd.DataFrame({PID: [pid], "_end_start": pd.array([cur_start], dtype="Int64")})
+            out = pdf.drop(columns=["_prev_key", "_prev_t", "_carry_start"])
+            out["_session_t"] = starts.to_numpy()
+            yield out
 
     return run
 
@@ -261,28 +288,38 @@ def sessionize(
     order = [key_col, t_col, *tie_cols]
     ranged = range_sorted(timed, order, num_partitions)
 
-    last_row = ranged.groupBy(PID).agg(F.max(F.struct(key_col, t_col)).alias("_last"))
+    summary_schema = StructType([
+        StructField(PID, ranged.schema[PID].dataType, False),
+        StructField("_first_key", ranged.schema[key_col].dataType, True),
+        StructField("_first_t", LongType(), True),
+        StructField("_last_key", ranged.schema[key_col].dataType, True),
+        StructField("_last_t", LongType(), True),
+        StructField("_last_start", LongType(), True),
+        StructField("_from_first", BooleanType(), True),
+    ])
+    summary = ranged.select(PID, key_col, t_col).mapInPandas(_session_summary(key_col, t_col, gap), summary_schema)
     by_pid = Window.orderBy(PID)
-    boundary = last_row.select(
-        PID,
-        F.lag(F.col("_last")[key_col]).over(by_pid).alias("_prev_key"),
-        F.lag(F.col("_last")[t_col]).over(by_pid).alias("_prev_t"),
+    earlier = by_pid.rowsBetween(Window.unboundedPreceding, -1)
+    linked = summary.select(
+        "*",
+        F.lag("_last_key").over(by_pid).alias("_prev_key"),
+        F.lag("_last_t").over(by_pid).alias("_prev_t"),
     )
-    with_boundary = ranged.join(F.broadcast(boundary), PID, "left")
-
-    summary_schema = StructType(
-        [StructField(PID, ranged.schema[PID].dataType, False), StructField("_end_start", LongType(), True)]
+    first_is_start = (
+        F.col("_prev_t").isNull()
+        | (F.col("_first_key") != F.col("_prev_key"))
+        | ((F.col("_first_t") - F.col("_prev_t")) > gap)
     )
-    summaries = with_boundary.mapInPandas(
-        _session_pass(key_col, t_col, gap, summary=True), summary_schema
+    linked = linked.withColumn(
+        "_end_start", F.when(F.col("_from_first") & ~first_is_start, F.lit(None)).otherwise(F.col("_last_start"))
     )
-    earlier = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summaries.select(PID, F.last("_end_start", ignorenulls=True).over(earlier).alias("_carry_start"))
-
-    rows_in = with_boundary.join(F.broadcast(carry), PID, "left")
+    carry = linked.select(
+        PID, "_prev_key", "_prev_t", F.last("_end_start", ignorenulls=True).over(earlier).alias("_carry_start")
+    )
+    rows_in = ranged.join(F.broadcast(carry), PID, "left")
     out_schema = StructType(
         [f for f in rows_in.schema.fields if f.name not in ("_prev_key", "_prev_t", "_carry_start")]
         + [StructField("_session_t", LongType(), True)]
     )
-    local = rows_in.mapInPandas(_session_pass(key_col, t_col, gap, summary=False), out_schema)
+    local = rows_in.mapInPandas(_session_rows(key_col, t_col, gap), out_schema)
     return local.withColumn(out_col, F.timestamp_micros(F.col("_session_t"))).drop(PID, t_col, "_session_t")

@@ -60,3 +60,31 @@ def test_session_gap_boundary(spark):
     got = {r.id: r.session_start for r in sessionize(df, "k", "ts", 30, ["id"]).collect()}
     assert got[0] == got[1]
     assert got[2] != got[1]
+
+
+def test_scans_across_small_arrow_batches(spark):
+    rows = _skewed(2500, seed=11)
+    df = spark.createDataFrame(rows, "id long, k string, t long, v long")
+    from pyspark.sql import functions as F
+
+    df = df.withColumn("ts", F.timestamp_micros("t"))
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        sess = {r.id: r.session_start for r in sessionize(df, "k", "ts", 2.0, ["id"], num_partitions=3).collect()}
+        sums = {r.id: r.rs for r in running_sum_by(df, "k", ["t", "id"], "v", "rs", num_partitions=3).collect()}
+        maxes = {r.id: r.max_before for r in running_max_before(df, ["t", "id"], "v", num_partitions=3).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    epoch = datetime(1970, 1, 1)
+    prev, acc, best = None, {}, None
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if prev is None or prev[1] != r[1] or r[2] - prev[2] > 2_000_000:
+            start = r[2]
+        assert (sess[r[0]] - epoch) // timedelta(microseconds=1) == start
+        acc[r[1]] = acc.get(r[1], 0) + r[3]
+        assert sums[r[0]] == acc[r[1]]
+        prev = r
+    for r in sorted(rows, key=lambda r: (r[2], r[0])):
+        assert maxes[r[0]] == best
+        best = r[3] if best is None else max(best, r[3])
