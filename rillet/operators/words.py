@@ -107,12 +107,11 @@ def heavy_hitters(toks: DataFrame, share: float) -> DataFrame:
     """Words whose count is at least ``share`` of all tokens, with their counts.
 
     Counts are exact: the per-word table is the map-side-combined word count,
-    and the total is one more aggregate over it, joined as a single row.
+    and the total is a scalar subquery over it (the same exchange is reused).
     """
     counts = word_counts(toks, "est_count")
-    total = counts.agg(F.sum("est_count").alias("_n")).withColumn("_k", F.lit(1))
-    joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return joined.where(F.col("est_count") >= F.col("_n") * F.lit(share)).select("word", "est_count")
+    total = counts.select(F.sum("est_count")).scalar()
+    return counts.where(F.col("est_count") >= total * F.lit(share))
 
 
 def hour_of(col: Column) -> Column:

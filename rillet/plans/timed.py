@@ -364,10 +364,7 @@ def key_skew_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFr
     report shows how much, which sizes the salting and partition counts.
     """
     counts = parsed_valid(spark, data_dir).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-    total = counts.agg(F.sum("records").alias("_n")).withColumn("_k", F.lit(1))
-    shares = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").withColumn(
-        "share", F.col("records") / F.col("_n")
-    )
+    shares = counts.withColumn("share", F.col("records") / counts.select(F.sum("records")).scalar())
     order = [F.col("records").desc(), F.col("key").asc()]
     # Top-k per task, then a merge of k rows per task: no task sees every key.
     best = shares.select("key", "records", "share").orderBy(*order).limit(top)
