@@ -90,7 +90,10 @@ FROM (SELECT *, {_SPLIT} AS f FROM (SELECT DISTINCT kpart, koffset, line FROM le
 
 
 def merged_stream_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both streams merged through their own handlers: left emits its key, right emits nothing."""
+    """Both streams merged through their own handlers: left emits its key, right emits nothing.
+
+    The right handler's empty output lets the optimizer drop the right branch.
+    """
     left = parse_key_value(left_records(spark, data_dir)).select("kpart", "koffset", "key")
     right = parse_key_value(right_records(spark, data_dir))
     silent = right.select(

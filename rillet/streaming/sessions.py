@@ -61,3 +61,20 @@ def stream_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     session_join_stream(spark, table_glob(data_dir, "left_msgs"), table_glob(data_dir, "right_lines"), out,
                         os.path.join(base, "checkpoint"))
     return read_pairs(spark, out)
+
+
+def merged_keys_stream(spark: SparkSession, left_source: str, right_source: str, out: str, checkpoint: str,
+                       delay: str = DEDUP_DELAY) -> None:
+    """Both line streams connected, each through its own handler: left emits its key, right nothing.
+
+    The right handler emits nothing, so the optimizer removes the right
+    branch and the output is the left keys alone.
+    """
+    left = stream_records_once(stream_source(spark, left_source, "left_msgs"), delay)
+    right = stream_records_once(stream_source(spark, right_source, "right_lines"), delay, ("file_name", "line_no"))
+    emitted = parse_key_value(left).select("kpart", "koffset", "key")
+    silent = parse_key_value(right).where(F.lit(False)).select(
+        F.lit(None).cast("int").alias("kpart"), F.lit(None).cast("bigint").alias("koffset"), "key"
+    )
+    run_available(emitted.unionByName(silent).writeStream.format("parquet").option("path", out)
+                  .outputMode("append"), checkpoint)

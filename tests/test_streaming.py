@@ -138,3 +138,12 @@ def test_changelog_stream_across_restart(spark):
     log = sorted(tuple(r) for r in stateful.read_output(spark, out, stateful.CHANGELOG_SCHEMA).collect())
     assert log == [(0, 0, "a", True, 2), (0, 1, "a", False, 2), (0, 1, "a", True, 3), (0, 2, "a", False, 3),
                    (0, 2, "a", True, 4), (0, 2, "b", True, 1)]
+
+
+def test_merged_keys_stream_emits_left_keys_only(spark):
+    base = tempfile.mkdtemp(prefix="run-merged-")
+    left_src, right_src, out = os.path.join(base, "left"), os.path.join(base, "right"), os.path.join(base, "out")
+    _land(spark, left_src, "left_msgs", [(0, 0, T0, "a l1"), (0, 1, T0, "B l2 x")], 0)
+    _land(spark, right_src, "right_lines", [("f", 1, T0, "c r1")], 0)
+    sessions.merged_keys_stream(spark, left_src, right_src, out, os.path.join(base, "cp"))
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(0, 0, "a"), (0, 1, "B")]
