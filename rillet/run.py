@@ -1,6 +1,6 @@
 """Command-line runner for spark-submit: run one batch job and write its result as Parquet.
 
-    spark-submit --py-files rillet.zip -m rillet.run timed.lateness_audit /data/feeds /data/out/lateness
+    spark-submit --py-files rillet.zip rillet/run.py timed.lateness_audit /data/feeds /data/out/lateness
 
 The job is ``<module>.<function>`` from ``rillet.plans``; it reads the
 landed tables under the data folder.
