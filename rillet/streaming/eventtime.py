@@ -55,17 +55,31 @@ def read_summary(spark: SparkSession, out: str) -> DataFrame:
     ).parquet(out)
 
 
+def _carry_before(spark: SparkSession, maxima_path: str, batch_id: int):
+    """Largest event time of all micro-batches before ``batch_id`` (None when there are none).
+
+    Each batch stores the running maximum up to itself, so the previous
+    batch's folder holds the answer; a full read covers a gap in batch ids.
+    """
+    try:
+        prev = spark.read.schema("m long").parquet(os.path.join(maxima_path, f"batch_id={batch_id - 1:020d}"))
+        return prev.agg(F.max("m")).first()[0]
+    except AnalysisException:
+        pass
+    try:
+        earlier = spark.read.schema("m long, batch_id long").parquet(maxima_path)
+        return earlier.where(F.col("batch_id") < batch_id).agg(F.max("m")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def _lateness_batch(out: str, delay_ms: int, window_ms: int):
     rows_path, maxima_path = os.path.join(out, "rows"), os.path.join(out, "maxima")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        try:
-            earlier = spark.read.schema("m long, batch_id long").parquet(maxima_path)
-            carry = earlier.where(F.col("batch_id") < batch_id).agg(F.max("m")).first()[0]
-        except AnalysisException:
-            carry = None
+        carry = _carry_before(spark, maxima_path, batch_id)
         parsed = timedlines.lenient(batch).select("kpart", "koffset", "ingest_ts", "key", "ms")
         if carry is not None:
             # A row standing for all earlier batches, ordered before every row of this batch.
@@ -73,8 +87,8 @@ def _lateness_batch(out: str, delay_ms: int, window_ms: int):
             parsed = seed.unionByName(parsed)
         rated = with_lateness(parsed, "ms", delay_ms, window_ms).where(F.col("kpart") >= 0)
         rated.write.mode("overwrite").parquet(os.path.join(rows_path, f"batch_id={batch_id:020d}"))
-        batch_max = parsed.agg(F.max("ms").alias("m"))
-        batch_max.write.mode("overwrite").parquet(os.path.join(maxima_path, f"batch_id={batch_id:020d}"))
+        running = parsed.agg(F.max("ms").alias("m"))
+        running.write.mode("overwrite").parquet(os.path.join(maxima_path, f"batch_id={batch_id:020d}"))
         batch.unpersist()
 
     return run
