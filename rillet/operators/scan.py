@@ -174,10 +174,13 @@ def running_sum_by(
     local = ranged.mapInPandas(
         _local_running_sum(seg_col, value_col, out_col), _with_field(ranged.schema, out_col)
     )
+    carry = carry.select(F.col(PID).alias("_c_pid"), F.col(seg_col).alias("_c_seg"), "_carry")
+    # Null-safe on the segment, so a null segment spanning partitions keeps its carry.
+    cond = (local[PID] == carry["_c_pid"]) & local[seg_col].eqNullSafe(carry["_c_seg"])
     return (
-        local.join(F.broadcast(carry), [PID, seg_col], "left")
+        local.join(F.broadcast(carry), cond, "left")
         .withColumn(out_col, F.col(out_col) + F.coalesce(F.col("_carry"), F.lit(0)))
-        .drop(PID, "_carry")
+        .drop(PID, "_carry", "_c_pid", "_c_seg")
     )
 
 

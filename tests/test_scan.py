@@ -88,3 +88,11 @@ def test_scans_across_small_arrow_batches(spark):
     for r in sorted(rows, key=lambda r: (r[2], r[0])):
         assert maxes[r[0]] == best
         best = r[3] if best is None else max(best, r[3])
+
+
+def test_running_sum_null_segment_spans_partitions(spark):
+    rows = [(i, None if i % 2 else "a", i, 1) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, k string, t long, v long")
+    got = {r.id: r.rs for r in running_sum_by(df, "k", ["t", "id"], "v", "rs", num_partitions=6).collect()}
+    assert got[399] == 200 and got[398] == 200
+    assert sorted(got[i] for i in range(1, 400, 2)) == list(range(1, 201))
