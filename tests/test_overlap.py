@@ -44,3 +44,12 @@ def test_length_is_symmetric(spark, odd_dir):
     both = pairs.select(F.length(f(F.col("left_text"), F.col("right_text"))).alias("x"),
                         F.length(f(F.col("right_text"), F.col("left_text"))).alias("y"))
     assert both.where(~F.col("x").eqNullSafe(F.col("y"))).count() == 0
+
+
+def test_overlap_jobs_match_brute_force_at_small_scale(spark, sf_small):
+    rows = spark.read.parquet(os.path.join(sf_small, "text_pairs.parquet")).collect()
+    expected = {r.pair_id: brute(r.left_text, r.right_text) for r in rows}
+    lengths = {r.pair_id: r.len for r in overlap.common_substring_length(spark, sf_small).collect()}
+    assert lengths == {k: (None if v is None else len(v)) for k, v in expected.items()}
+    long_pairs = {r.pair_id: (r.lcs, r.len) for r in overlap.long_overlap_pairs(spark, sf_small, min_len=10).collect()}
+    assert long_pairs == {k: (v, len(v)) for k, v in expected.items() if v is not None and len(v) >= 10}
