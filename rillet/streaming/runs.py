@@ -16,9 +16,26 @@ def table_glob(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, "{" + os.path.basename(table_path(data_dir, name)) + "}")
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap, spilling to local disk).
+
+    Only when the session names no other provider; a query keeps the
+    provider it started with across restarts.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current in (None, "", IN_MEMORY_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def stream_source(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of table ``name``'s records from a landing folder or glob."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -59,10 +59,22 @@ def queue_word_count_to_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str, size: str,
                            slide: str | None = None, delay: str = DEDUP_DELAY,
                            max_files_per_trigger: int | None = None) -> None:
-    """Counts per arrival-time window and token, each window emitted once after it closes."""
+    """Counts per arrival-time window and token, each window emitted once after it closes.
+
+    Sliding windows are built from counts per slide step: a first stateful
+    aggregate counts tokens per step and word, and a second one sums the
+    closed steps into every window holding them (``window_time`` carries the
+    step's time on).  State and expansion then scale with distinct
+    (step, word) pairs rather than with tokens.
+    """
     toks = stream_tokens(spark, source, delay, max_files_per_trigger)
-    w = F.window("ingest_ts", size, slide) if slide else F.window("ingest_ts", size)
-    counts = toks.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    if slide:
+        steps = toks.groupBy(F.window("ingest_ts", slide).alias("s"), "word").agg(F.count(F.lit(1)).alias("n"))
+        counts = steps.groupBy(F.window(F.window_time("s"), size, slide).alias("w"), "word").agg(
+            F.sum("n").alias("count")
+        )
+    else:
+        counts = toks.groupBy(F.window("ingest_ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
     rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
     run_available(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
