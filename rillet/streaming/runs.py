@@ -7,8 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from rillet.sources.tables import SCHEMAS, table_path
-from rillet.session import use_utc
+from rillet.sources.tables import stream_table, table_path
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -34,12 +33,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def stream_source(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of table ``name``'s records from a landing folder or glob."""
-    use_utc(spark)
     use_rocksdb_state(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source)
+    return stream_table(spark, source, name, max_files_per_trigger)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
