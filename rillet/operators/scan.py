@@ -53,12 +53,15 @@ def _estimated_bytes(df: DataFrame) -> int | None:
 def scan_partitions(df: DataFrame, num_partitions: int | None = None) -> int:
     """Partition count for a range scan: given, or enough for the estimated input size.
 
-    Never fewer than ``spark.sql.shuffle.partitions``; the carry tables hold
-    one row per partition, so the count also bounds what is broadcast.
+    Never fewer than the smaller of the cluster's cores and
+    ``spark.sql.shuffle.partitions``, so small inputs still use every core
+    without a flood of tiny tasks.  The carry tables hold one row per
+    partition, so the count also bounds what is broadcast.
     """
     if num_partitions:
         return int(num_partitions)
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    base = min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(spark.sparkContext.defaultParallelism))
     size = _estimated_bytes(df)
     if size is None:
         return base

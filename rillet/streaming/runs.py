@@ -37,7 +37,28 @@ def stream_source(spark: SparkSession, source: str, name: str, max_files_per_tri
     return stream_table(spark, source, name, max_files_per_trigger)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+SHUFFLE_KEY = "spark.sql.shuffle.partitions"
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return int(spark.sparkContext.defaultParallelism)
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop; progress is kept in ``checkpoint``.
+
+    A stream's stateful operators keep the partition count they first
+    started with (it is stored in the checkpoint).  That count is
+    ``state_partitions`` (default: one per core), set only while the query
+    starts, so the session's own setting for batch jobs is left as it was.
+    """
+    spark = writer._spark
+    parts = int(state_partitions or default_state_partitions(spark))
+    previous = spark.conf.get(SHUFFLE_KEY)
+    spark.conf.set(SHUFFLE_KEY, str(parts))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(SHUFFLE_KEY, previous)
     query.awaitTermination()
