@@ -43,8 +43,9 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a private folder is created
-    once and registered as the session's checkpoint folder.
+    When the session names none, a local-mode session gets a private folder,
+    created once and registered as its checkpoint folder; a cluster session
+    must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage for this cluster")
         base = tempfile.mkdtemp(prefix="rillet-")
         sc.setCheckpointDir(base)
         current = sc.getCheckpointDir()
