@@ -1,6 +1,5 @@
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
 
 from rillet.operators import words
 
