@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.operators.scan import running_sum_by
+
 
 def global_sum(df: DataFrame, col: str, out: str = "total") -> DataFrame:
     """One row: the sum of ``col`` as a 64-bit integer (null when no value)."""
@@ -68,9 +70,10 @@ def distinct_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def sorted_distinct_positions(df: DataFrame, group_col: str, value_col: str, pos_col: str = "pos") -> DataFrame:
     """Distinct (group, value) pairs numbered 1.. within each group in ascending value order.
 
-    Values sort by code point (nulls first).  The window holds the distinct
-    values of one group, never its raw rows.
+    Values sort by code point (nulls first).  The numbering is a running
+    count over the range-partitioned pairs, so a group holding most of the
+    distinct values is spread over many tasks instead of one window.
     """
-    pairs = distinct_pairs(df, [group_col, value_col])
-    w = Window.partitionBy(group_col).orderBy(F.col(value_col).asc_nulls_first())
-    return pairs.withColumn(pos_col, F.row_number().over(w))
+    pairs = distinct_pairs(df, [group_col, value_col]).withColumn("_one", F.lit(1).cast("bigint"))
+    numbered = running_sum_by(pairs, group_col, [value_col], "_one", pos_col)
+    return numbered.select(group_col, value_col, F.col(pos_col).cast("int").alias(pos_col))
