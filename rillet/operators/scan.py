@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rillet.session import checkpoint_root
+from rillet.session import checkpoint_root, cores
 
 PID = "_pid"
 _LONG_MIN = np.iinfo(np.int64).min
@@ -61,7 +61,7 @@ def scan_partitions(df: DataFrame, num_partitions: int | None = None) -> int:
     if num_partitions:
         return int(num_partitions)
     spark = df.sparkSession
-    base = min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(spark.sparkContext.defaultParallelism))
+    base = min(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
     size = _estimated_bytes(df)
     if size is None:
         return base

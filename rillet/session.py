@@ -62,6 +62,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.removeprefix("file:")
 
 
+def cores(spark: SparkSession) -> int:
+    """Task slots of the cluster (``defaultParallelism``), with a fallback from the settings."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        fallback = spark.conf.get("spark.sql.shuffle.partitions", "200")
+        return int(spark.conf.get("spark.default.parallelism", fallback))
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     path = os.path.join(checkpoint_root(spark), "rillet-work", f"{job}-{uuid.uuid4().hex[:12]}")

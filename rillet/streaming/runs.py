@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rillet.session import cores
 from rillet.sources.tables import stream_table, table_path
 
 
@@ -42,7 +43,7 @@ SHUFFLE_KEY = "spark.sql.shuffle.partitions"
 
 def default_state_partitions(spark: SparkSession) -> int:
     """One state partition per core of the cluster."""
-    return int(spark.sparkContext.defaultParallelism)
+    return cores(spark)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
