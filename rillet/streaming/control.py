@@ -1,7 +1,10 @@
 """Keyed events enriched from a changing control stream, as streams.
 
-The control stream appends its parsed rows to a history table: the state,
-from which the value of any key at any instant follows.  The event stream
+The control stream keeps the latest control value and version per key as
+keyed state (``applyInPandasWithState``); each micro-batch passes on only
+versions newer than the state holds, so a replayed or stale control row
+changes nothing, and appends them to a history table, from which the value
+of any key at any instant follows.  The event stream
 deduplicates records, parses them, and in each micro-batch looks every
 event up as of its arrival in that history (a broadcast interval lookup,
 :mod:`rillet.operators.asof`), writing the batch's result under its batch id
@@ -11,8 +14,12 @@ so a replayed batch replaces its own output.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.operators.asof import as_of_join
 from rillet.plans import control as control_plans
@@ -26,11 +33,30 @@ HISTORY_SCHEMA = "ctl_key long, ctl_value long, version long, ingest_ts timestam
 RESULT_SCHEMA = "kpart int, koffset long, name string, number long, ctl_value long"
 
 
+CONTROL_STATE = "ctl_value long, version long"
+
+
+def _latest_control():
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("version").sort_values("version")
+        if state.exists:
+            rows = rows[rows["version"] > state.get[1]]
+        if len(rows):
+            last = rows.iloc[-1]
+            state.update((int(last["ctl_value"]), int(last["version"])))
+            yield rows[["ctl_key", "ctl_value", "version", "ingest_ts"]]
+
+    return run
+
+
 def control_history_stream(spark: SparkSession, source: str, history: str, checkpoint: str) -> None:
-    """Append parsed control rows to the history table."""
+    """Keep the latest value per control key as state; append each newer version to the history table."""
     rows = parse_control(stream_source(spark, source, "control_msgs")).select("ctl_key", "ctl_value", "version",
                                                                               "ingest_ts")
-    run_available(rows.writeStream.format("parquet").option("path", history).outputMode("append"), checkpoint)
+    newer = rows.groupBy("ctl_key").applyInPandasWithState(
+        _latest_control(), HISTORY_SCHEMA, CONTROL_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    run_available(newer.writeStream.format("parquet").option("path", history).outputMode("append"), checkpoint)
 
 
 def _enrich_batch(history: str, out: str):

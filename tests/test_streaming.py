@@ -147,3 +147,15 @@ def test_merged_keys_stream_emits_left_keys_only(spark):
     _land(spark, right_src, "right_lines", [("f", 1, T0, "c r1")], 0)
     sessions.merged_keys_stream(spark, left_src, right_src, out, os.path.join(base, "cp"))
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(0, 0, "a"), (0, 1, "B")]
+
+
+def test_control_state_ignores_stale_versions(spark):
+    from rillet.streaming import control
+
+    base = tempfile.mkdtemp(prefix="run-control-")
+    src, history = os.path.join(base, "in"), os.path.join(base, "history")
+    _land(spark, src, "control_msgs", [(1, T0, "1 10"), (2, T0 + timedelta(seconds=5), "1 20")], 0)
+    _land(spark, src, "control_msgs", [(1, T0, "1 10"), (3, T0 + timedelta(seconds=9), "2 7")], 1)
+    control.control_history_stream(spark, src, history, os.path.join(base, "cp"))
+    rows = sorted((r.ctl_key, r.ctl_value, r.version) for r in spark.read.parquet(history).collect())
+    assert rows == [(1, 10, 1), (1, 20, 2), (2, 7, 3)]
