@@ -32,6 +32,18 @@ from rillet.streaming.runs import run_available, stream_source, table_glob
 DEDUP_DELAY = "1 hour"
 
 
+def event_time_stream(spark: SparkSession, source: str, delay: str = "10 seconds",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parsed topic rows as a stream with ``event_ts`` and a declared watermark delay on it.
+
+    Later windowed aggregates on this frame close their windows ``delay``
+    behind the highest event time seen.
+    """
+    records = stream_source(spark, source, "timed_msgs", max_files_per_trigger)
+    rows = timedlines.lenient(records).select("kpart", "koffset", "key", ms_to_ts(F.col("ms")).alias("event_ts"))
+    return rows.withWatermark("event_ts", delay)
+
+
 def summary_stream(spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "10 seconds",
                    window: str = "3 seconds", max_files_per_trigger: int | None = None) -> None:
     """Per key and event-time window: count, earliest, latest and bounds, emitted once the window closes."""

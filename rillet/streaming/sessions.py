@@ -31,27 +31,41 @@ def session_join_stream(spark: SparkSession, left_source: str, right_source: str
     right = stream_records_once(
         stream_source(spark, right_source, "right_lines", max_files_per_trigger), delay, ("file_name", "line_no")
     )
-    sides = parse_key_value(left).select(F.lit("L").alias("side"), "key", "value", "ingest_ts").unionByName(
-        parse_key_value(right).select(F.lit("R").alias("side"), "key", "value", "ingest_ts")
-    )
-    item = F.struct("ingest_ts", "value")
+    no_int, no_long, no_text = F.lit(None).cast("int"), F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    sides = parse_key_value(left).select(
+        F.lit("L").alias("side"), "key", "value", "ingest_ts", "kpart", "koffset",
+        no_text.alias("file_name"), no_long.alias("line_no"),
+    ).unionByName(parse_key_value(right).select(
+        F.lit("R").alias("side"), "key", "value", "ingest_ts", no_int.alias("kpart"), no_long.alias("koffset"),
+        "file_name", "line_no",
+    ))
+    left_item = F.struct("value", "kpart", "koffset")
+    right_item = F.struct("value", "file_name", "line_no")
     agg = sides.groupBy("key", F.session_window("ingest_ts", gap).alias("s")).agg(
-        F.collect_list(F.when(F.col("side") == "L", item)).alias("_l"),
-        F.collect_list(F.when(F.col("side") == "R", item)).alias("_r"),
+        F.collect_list(F.when(F.col("side") == "L", left_item)).alias("_l"),
+        F.collect_list(F.when(F.col("side") == "R", right_item)).alias("_r"),
     )
     pairs = F.flatten(F.transform(F.col("_l"), lambda lv: F.transform(F.col("_r"), lambda rv: F.struct(
+        lv["kpart"].alias("left_kpart"), lv["koffset"].alias("left_koffset"),
+        rv["file_name"].alias("right_file_name"), rv["line_no"].alias("right_line_no"),
         lv["value"].alias("left_value"), rv["value"].alias("right_value")))))
     rows = agg.select("key", F.col("s.start").alias("session_start"), F.explode(pairs).alias("p")).select(
-        "key", "session_start", "p.left_value", "p.right_value",
+        "key", "session_start", "p.left_kpart", "p.left_koffset", "p.right_file_name", "p.right_line_no",
+        "p.left_value", "p.right_value",
         F.concat(F.col("p.left_value"), F.lit(" <=> "), F.col("p.right_value")).alias("pair"),
     )
     run_available(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 
+PAIR_SCHEMA = (
+    "key string, session_start timestamp, left_kpart int, left_koffset long, right_file_name string, "
+    "right_line_no long, left_value string, right_value string, pair string"
+)
+
+
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(
-        "key string, session_start timestamp, left_value string, right_value string, pair string"
-    ).parquet(out)
+    """Emitted pairs with both records' names."""
+    return spark.read.schema(PAIR_SCHEMA).parquet(out)
 
 
 def stream_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +74,7 @@ def stream_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(base, "pairs")
     session_join_stream(spark, table_glob(data_dir, "left_msgs"), table_glob(data_dir, "right_lines"), out,
                         os.path.join(base, "checkpoint"))
-    return read_pairs(spark, out)
+    return read_pairs(spark, out).select("key", "session_start", "left_value", "right_value", "pair")
 
 
 def merged_keys_stream(spark: SparkSession, left_source: str, right_source: str, out: str, checkpoint: str,

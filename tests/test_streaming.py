@@ -159,3 +159,13 @@ def test_control_state_ignores_stale_versions(spark):
     control.control_history_stream(spark, src, history, os.path.join(base, "cp"))
     rows = sorted((r.ctl_key, r.ctl_value, r.version) for r in spark.read.parquet(history).collect())
     assert rows == [(1, 10, 1), (1, 20, 2), (2, 7, 3)]
+
+
+def test_event_time_stream_declares_watermark(spark):
+    base = tempfile.mkdtemp(prefix="run-assign-")
+    src = os.path.join(base, "in")
+    _land(spark, src, "timed_msgs", [(0, 0, T0, "k,60000")], 0)
+    stream = eventtime.event_time_stream(spark, src)
+    assert stream.isStreaming
+    assert "EventTimeWatermark" in stream._jdf.queryExecution().logical().toString()
+    assert "10 seconds" in stream._jdf.queryExecution().logical().toString()
