@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.parsing import long_or_fail
+from rillet.functions.parsing import long_or_fail, long_or_null
 from rillet.functions.text import field, split_fields
 from rillet.operators.asof import as_of_join
 from rillet.sources.queue import text_records_once
@@ -100,3 +100,46 @@ SELECT e.kpart, e.koffset, e.name, e.number,
        (SELECT arg_max(c.ctl_value, c.version) FROM c WHERE c.ctl_key = e.number AND c.ingest_ts <= e.ingest_ts) AS ctl_value
 FROM e
 """
+
+
+def control_update_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per control version: when it arrived, how many events used it, and the delay to the first one.
+
+    An event uses the version of its number in effect at its arrival (the
+    same as-of rule as the enrichment); as a report, it skips event lines
+    without a valid number instead of failing.  Versions no event used have
+    zero events and a null delay.
+    """
+    records = text_records_once(read_table(spark, data_dir, "keyed_msgs"))
+    number = long_or_null(field(split_fields(F.col("line"), " "), 2))
+    events = records.select("ingest_ts", number.alias("number")).where(F.col("number").isNotNull())
+    control = control_rows(spark, data_dir).select("ctl_key", "ctl_value", "version", "ingest_ts")
+    used = as_of_join(events.select("number", "ingest_ts"), "number", "ingest_ts",
+                      control.withColumnRenamed("version", "used_version"), "ctl_key", "ingest_ts", "used_version",
+                      ["used_version"])
+    per_version = used.where(F.col("used_version").isNotNull()).groupBy("used_version").agg(
+        F.count(F.lit(1)).alias("events"), F.min("ingest_ts").alias("_first")
+    )
+    joined = control.join(per_version, control["version"] == per_version["used_version"], "left")
+    delay = (F.unix_millis("_first") - F.unix_millis("ingest_ts"))
+    return joined.select(
+        "ctl_key", "version", F.col("ingest_ts").alias("updated_ts"),
+        F.coalesce(F.col("events"), F.lit(0)).alias("events"), delay.alias("first_use_delay_ms"),
+    )
+
+
+CONTROL_UPDATE_LAG_SQL = f"""
+WITH e AS (
+  SELECT ingest_ts, TRY_CAST(f[2] AS BIGINT) AS number
+  FROM (SELECT ingest_ts, string_split(regexp_replace(line, ' +$', ''), ' ') AS f
+        FROM (SELECT DISTINCT kpart, koffset, ingest_ts, line FROM keyed_msgs) WHERE line IS NOT NULL)
+  WHERE regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+), c AS ({_CONTROL_SQL}),
+u AS (SELECT e.ingest_ts,
+             (SELECT MAX(c.version) FROM c WHERE c.ctl_key = e.number AND c.ingest_ts <= e.ingest_ts) AS v
+      FROM e),
+g AS (SELECT v, COUNT(*) AS events, MIN(ingest_ts) AS first_ts FROM u WHERE v IS NOT NULL GROUP BY v)
+SELECT c.ctl_key, c.version, c.ingest_ts AS updated_ts, COALESCE(g.events, 0) AS events,
+       epoch_ms(g.first_ts) - epoch_ms(c.ingest_ts) AS first_use_delay_ms
+FROM c LEFT JOIN g ON c.version = g.v
+"""
