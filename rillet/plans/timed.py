@@ -377,3 +377,30 @@ SELECT key, records, records / SUM(records) OVER () AS share, CAST(rank AS INTEG
   FROM ({TIMED_VALID_SQL}) GROUP BY key)
 QUALIFY rank <= 20
 """
+
+
+def key_skew_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival: valid records, the hottest key, its records and its share of the hour.
+
+    Ties go to the smaller key.  The ranking keeps one key per hour inside
+    each task before the shuffle (window group limit).
+    """
+    rows = parsed_valid(spark, data_dir).withColumn("window_start", F.date_trunc("hour", "ingest_ts"))
+    per_key = rows.groupBy("window_start", "key").agg(F.count(F.lit(1)).alias("key_records"))
+    w = Window.partitionBy("window_start").orderBy(F.col("key_records").desc(), F.col("key").asc())
+    hottest = per_key.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    totals = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("records"))
+    out = totals.join(hottest, "window_start")
+    return out.select("window_start", "records", F.col("key").alias("top_key"), "key_records",
+                      (F.col("key_records") / F.col("records")).alias("share"))
+
+
+KEY_SKEW_PER_HOUR_SQL = f"""
+WITH v AS (SELECT date_trunc('hour', ingest_ts) AS window_start, key FROM ({TIMED_VALID_SQL})),
+k AS (SELECT window_start, key, COUNT(*) AS key_records,
+             row_number() OVER (PARTITION BY window_start ORDER BY COUNT(*) DESC, key) AS r
+      FROM v GROUP BY window_start, key),
+t AS (SELECT window_start, COUNT(*) AS records FROM v GROUP BY window_start)
+SELECT t.window_start, t.records, k.key AS top_key, k.key_records, k.key_records / t.records AS share
+FROM t JOIN k ON t.window_start = k.window_start AND k.r = 1
+"""
