@@ -70,3 +70,44 @@ def test_strict_long_passes_good_numbers(spark):
 def test_trim_control(spark):
     row = spark.createDataFrame([("\t a b \x01\n",)], "s string").select(trim_control(F.col("s")).alias("v")).first()
     assert row.v == "a b"
+
+
+def _split_model(s, sep):
+    """The splitting rule in plain Python: drop trailing separators, split at each one."""
+    if s is None:
+        return None
+    if s == "":
+        return [""]
+    stripped = s.rstrip(sep)
+    return [] if stripped == "" else stripped.split(sep)
+
+
+def test_split_fields_matches_model_on_random_text(spark):
+    import random
+
+    rnd = random.Random(5)
+    alphabet = [" ", " ", ",", ":", "a", "B", "\t", "\n", "\r", "é", "ж", "😀", "0", "-"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", split_fields("s", " ").alias("sp"), split_fields("s", ",").alias("co"),
+                    split_fields("s", ":").alias("cl")).collect()
+    for r in got:
+        assert r.sp == _split_model(r.s, " ")
+        assert r.co == _split_model(r.s, ",")
+        assert r.cl == _split_model(r.s, ":")
+
+
+def test_number_guard_matches_model_on_random_text(spark):
+    import random
+    import re
+
+    rnd = random.Random(9)
+    alphabet = ["0", "1", "9", "+", "-", " ", ".", "x", "\r"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 21))) for _ in range(3000)]
+    texts += ["9223372036854775807", "-9223372036854775808", "9223372036854775808", "-9223372036854775809"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    from rillet.functions import long_or_null
+
+    for r in df.select("s", long_or_null(F.col("s")).alias("v")).collect():
+        ok = re.fullmatch(r"[+-]?[0-9]+", r.s) is not None and -(2**63) <= int(r.s) < 2**63
+        assert r.v == (int(r.s) if ok else None)

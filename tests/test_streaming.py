@@ -169,3 +169,15 @@ def test_event_time_stream_declares_watermark(spark):
     assert stream.isStreaming
     assert "EventTimeWatermark" in stream._jdf.queryExecution().logical().toString()
     assert "10 seconds" in stream._jdf.queryExecution().logical().toString()
+
+
+def test_running_count_emits_new_total_per_batch(spark):
+    base = tempfile.mkdtemp(prefix="run-emits-")
+    src, cp = os.path.join(base, "in"), os.path.join(base, "cp")
+    store = FileHash(os.path.join(base, "store"), "counts")
+    _land(spark, src, "word_msgs", _words([(0, 0, "a a")]), 0)
+    wordcount.running_counts_to_hash(spark, src, store, cp)
+    _land(spark, src, "word_msgs", _words([(1, 1, "a")]), 1)
+    wordcount.running_counts_to_hash(spark, src, store, cp)
+    writes = sorted((r.batch_id, r.field, r.value) for r in spark.read.parquet(store.path).collect())
+    assert [(f, v) for _, f, v in writes] == [("a", "2"), ("a", "3")]
