@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.parsing import long_or_fail, long_or_null
 from rillet.functions.text import field, split_fields
 from rillet.operators.asof import as_of_join
+from rillet.plans import utc_wall_clock
 from rillet.sources.queue import text_records_once
 from rillet.sources.tables import read_table
 
@@ -56,10 +57,13 @@ _CONTROL_SQL = """
 SELECT version, ingest_ts, CAST(split_part(line, ' ', 1) AS BIGINT) AS ctl_key,
        CAST(split_part(line, ' ', 2) AS BIGINT) AS ctl_value FROM control_msgs
 """
-CONTROL_LATEST_SNAPSHOT_SQL = f"""
+CONTROL_LATEST_SNAPSHOT_SQL = utc_wall_clock(
+    f"""
 SELECT ctl_key, arg_max(ctl_value, version) AS ctl_value, MAX(version) AS version, arg_max(ingest_ts, version) AS updated_ts
 FROM ({_CONTROL_SQL}) GROUP BY ctl_key
-"""
+""",
+    ['updated_ts'],
+)
 
 
 def control_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -128,7 +132,8 @@ def control_update_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-CONTROL_UPDATE_LAG_SQL = f"""
+CONTROL_UPDATE_LAG_SQL = utc_wall_clock(
+    f"""
 WITH e AS (
   SELECT ingest_ts, TRY_CAST(f[2] AS BIGINT) AS number
   FROM (SELECT ingest_ts, string_split(regexp_replace(line, ' +$', ''), ' ') AS f
@@ -142,4 +147,6 @@ g AS (SELECT v, COUNT(*) AS events, MIN(ingest_ts) AS first_ts FROM u WHERE v IS
 SELECT c.ctl_key, c.version, c.ingest_ts AS updated_ts, COALESCE(g.events, 0) AS events,
        epoch_ms(g.first_ts) - epoch_ms(c.ingest_ts) AS first_use_delay_ms
 FROM c LEFT JOIN g ON c.version = g.v
-"""
+""",
+    ['updated_ts'],
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import field, split_fields
 from rillet.operators import sessions as ops
+from rillet.plans import utc_wall_clock
 from rillet.sources.queue import records_once
 from rillet.sources.tables import read_table
 
@@ -114,12 +115,15 @@ def session_join_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-SESSION_JOIN_PAIRS_SQL = f"""
+SESSION_JOIN_PAIRS_SQL = utc_wall_clock(
+    f"""
 WITH s AS ({SESSION_ROWS_SQL})
 SELECT l.key, l.session_start, l.kpart AS left_kpart, l.koffset AS left_koffset, r.file_name AS right_file_name,
        r.line_no AS right_line_no, l.value AS left_value, r.value AS right_value, l.value || ' <=> ' || r.value AS pair
 FROM s l JOIN s r ON l.key = r.key AND l.session_start = r.session_start AND l.side = 'L' AND r.side = 'R'
-"""
+""",
+    ['session_start'],
+)
 
 
 def session_cogroup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +138,15 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LOOSE_SESSIONS_SQL = SESSION_ROWS_SQL.replace("f[1] AS key", "split_part(line, ' ', 1) AS key")
-SESSION_SUMMARY_SQL = f"""
+SESSION_SUMMARY_SQL = utc_wall_clock(
+    f"""
 SELECT key, session_start, MAX(ingest_ts) + INTERVAL 30 SECOND AS session_end,
        COUNT(*) FILTER (WHERE side = 'L') AS left_rows, COUNT(*) FILTER (WHERE side = 'R') AS right_rows,
        COUNT(*) FILTER (WHERE side = 'L') * COUNT(*) FILTER (WHERE side = 'R') AS pairs
 FROM ({_LOOSE_SESSIONS_SQL}) GROUP BY key, session_start
-"""
+""",
+    ['session_start', 'session_end'],
+)
 
 
 def one_sided_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +170,8 @@ def session_per_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.per_arrival(sessions(spark, data_dir))
 
 
-SESSION_COGROUP_REPORT_SQL = f"""
+SESSION_COGROUP_REPORT_SQL = utc_wall_clock(
+    f"""
 WITH g AS (
   SELECT key, session_start, MAX(ingest_ts) + INTERVAL 30 SECOND AS session_end,
          COALESCE(list(value ORDER BY ingest_ts, value) FILTER (WHERE side = 'L'), []) AS left_values,
@@ -173,15 +181,20 @@ SELECT *, 'Data in stream1: ' || chr(10) || array_to_string(list_transform(left_
           || 'Data in stream2: ' || chr(10) || array_to_string(list_transform(right_values, lambda v: key || '<=>' || v || chr(10)), '')
           AS report
 FROM g
-"""
+""",
+    ['session_start', 'session_end'],
+)
 
-SESSION_PER_ARRIVAL_SQL = f"""
+SESSION_PER_ARRIVAL_SQL = utc_wall_clock(
+    f"""
 SELECT side, src, key, ingest_ts AS arrival_ts,
        COALESCE(list(value) FILTER (WHERE side = 'L') OVER w, []) AS left_values,
        COALESCE(list(value) FILTER (WHERE side = 'R') OVER w, []) AS right_values
 FROM ({SESSION_ROWS_SQL})
 WINDOW w AS (PARTITION BY key, session_start ORDER BY ingest_ts, side, src ROWS UNBOUNDED PRECEDING)
-"""
+""",
+    ['arrival_ts'],
+)
 
 
 def session_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:

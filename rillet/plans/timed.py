@@ -19,6 +19,7 @@ from rillet.functions.text import field, split_fields
 from rillet.functions.timetext import ms_to_ts, ts_to_ms
 from rillet.operators import timedlines
 from rillet.operators.eventtime import window_start_ms, window_summary, with_lateness
+from rillet.plans import utc_wall_clock
 from rillet.session import work_dir
 from rillet.sinks.files import read_lines, write_lines
 from rillet.sinks.topic import read_topic_files, write_topic_files
@@ -91,7 +92,7 @@ def queue_records_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed_records(spark, data_dir)
 
 
-QUEUE_RECORDS_ONCE_SQL = TIMED_ONCE_SQL
+QUEUE_RECORDS_ONCE_SQL = utc_wall_clock(TIMED_ONCE_SQL, ['ingest_ts'])
 
 
 def timed_lines_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def timed_lines_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return timedlines.keep_delimited(timed_records(spark, data_dir))
 
 
-TIMED_LINES_FILTER_SQL = f"SELECT * FROM ({TIMED_ONCE_SQL}) WHERE line IS NOT NULL AND line <> '' AND contains(line, ',')"
+TIMED_LINES_FILTER_SQL = utc_wall_clock(f"SELECT * FROM ({TIMED_ONCE_SQL}) WHERE line IS NOT NULL AND line <> '' AND contains(line, ',')", ['ingest_ts'])
 
 
 def parse_timed_lines_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,13 +208,16 @@ def feed_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-FEED_PARTITION_AUDIT_SQL = """
+FEED_PARTITION_AUDIT_SQL = utc_wall_clock(
+    """
 SELECT kpart, COUNT(DISTINCT koffset) AS records, COUNT(*) - COUNT(DISTINCT koffset) AS copies,
        MIN(koffset) AS min_offset, MAX(koffset) AS max_offset,
        MAX(koffset) - MIN(koffset) + 1 - COUNT(DISTINCT koffset) AS missing,
        MIN(ingest_ts) AS first_ingest, MAX(ingest_ts) AS last_ingest
 FROM timed_msgs GROUP BY kpart
-"""
+""",
+    ['first_ingest', 'last_ingest'],
+)
 
 
 # -- event time and lateness -------------------------------------------------
@@ -350,11 +354,14 @@ def late_share_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("late_share", F.col("late_rows") / F.col("rows"))
 
 
-LATE_SHARE_PER_HOUR_SQL = f"""
+LATE_SHARE_PER_HOUR_SQL = utc_wall_clock(
+    f"""
 SELECT date_trunc('hour', ingest_ts) AS window_start, COUNT(*) AS rows, COUNT(*) FILTER (WHERE is_late) AS late_rows,
        COUNT(*) FILTER (WHERE is_late) / COUNT(*) AS late_share
 FROM ({_late_sql(TIMED_LENIENT_SQL)}) GROUP BY 1
-"""
+""",
+    ['window_start'],
+)
 
 
 def key_skew_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
@@ -395,7 +402,8 @@ def key_skew_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("key_records") / F.col("records")).alias("share"))
 
 
-KEY_SKEW_PER_HOUR_SQL = f"""
+KEY_SKEW_PER_HOUR_SQL = utc_wall_clock(
+    f"""
 WITH v AS (SELECT date_trunc('hour', ingest_ts) AS window_start, key FROM ({TIMED_VALID_SQL})),
 k AS (SELECT window_start, key, COUNT(*) AS key_records,
              row_number() OVER (PARTITION BY window_start ORDER BY COUNT(*) DESC, key) AS r
@@ -403,4 +411,6 @@ k AS (SELECT window_start, key, COUNT(*) AS key_records,
 t AS (SELECT window_start, COUNT(*) AS records FROM v GROUP BY window_start)
 SELECT t.window_start, t.records, k.key AS top_key, k.key_records, k.key_records / t.records AS share
 FROM t JOIN k ON t.window_start = k.window_start AND k.r = 1
-"""
+""",
+    ['window_start'],
+)

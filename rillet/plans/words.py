@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import words
+from rillet.plans import utc_wall_clock
 from rillet.sources.queue import text_records_once
 from rillet.sources.tables import read_table
 
@@ -68,11 +69,14 @@ def tumbling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _T = "epoch_us(ingest_ts)"
-TUMBLING_WORD_COUNT_SQL = f"""
+TUMBLING_WORD_COUNT_SQL = utc_wall_clock(
+    f"""
 SELECT make_timestamptz({_T} - {_T} % 5000000) AS window_start, make_timestamptz({_T} - {_T} % 5000000 + 5000000) AS window_end,
        word, COUNT(*) AS count
 FROM ({WORD_TOKENS_SQL}) GROUP BY 1, 2, word
-"""
+""",
+    ['window_start', 'window_end'],
+)
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +84,14 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.sliding_counts(word_tokens(spark, data_dir), "ingest_ts", 5, 1)
 
 
-SLIDING_WORD_COUNT_SQL = f"""
+SLIDING_WORD_COUNT_SQL = utc_wall_clock(
+    f"""
 SELECT make_timestamptz(s) AS window_start, make_timestamptz(s + 5000000) AS window_end, word, COUNT(*) AS count
 FROM (SELECT word, {_T} - {_T} % 1000000 - i * 1000000 AS s FROM ({WORD_TOKENS_SQL}), range(0, 5) AS g(i))
 GROUP BY s, word
-"""
+""",
+    ['window_start', 'window_end'],
+)
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +131,16 @@ def top_words_per_hour(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return words.top_per_window(counts, "window_start", k).select("window_start", "rank", "word", "count")
 
 
-TOP_WORDS_PER_HOUR_SQL = f"""
+TOP_WORDS_PER_HOUR_SQL = utc_wall_clock(
+    f"""
 SELECT window_start, CAST(rank AS INTEGER) AS rank, word, count FROM (
   SELECT window_start, word, count, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS rank
   FROM (SELECT date_trunc('hour', ingest_ts) AS window_start, word, COUNT(*) AS count
         FROM ({WORD_TOKENS_SQL}) WHERE word <> '' GROUP BY 1, 2))
 WHERE rank <= 10
-"""
+""",
+    ['window_start'],
+)
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillet.plans import utc_wall_clock
 from rillet.session import work_dir
 from rillet.sources.queue import stream_records_once
 from rillet.streaming.runs import run_available, stream_source, table_glob
@@ -46,5 +47,5 @@ def stream_as_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("kpart int, koffset long, line string").parquet(out)
 
 
-QUEUE_RECORDS_ONCE_SQL = "SELECT DISTINCT kpart, koffset, ingest_ts, line FROM timed_msgs"
+QUEUE_RECORDS_ONCE_SQL = utc_wall_clock("SELECT DISTINCT kpart, koffset, ingest_ts, line FROM timed_msgs", ['ingest_ts'])
 STREAM_AS_TABLE_APPEND_SQL = "SELECT DISTINCT kpart, koffset, line FROM keyed_msgs"
