@@ -36,3 +36,15 @@ def test_key_routed_keys_stay_text(spark):
     files.write_key_routed(spark.createDataFrame(rows, "key string, line string"), out)
     back = sorted((tuple(r) for r in files.read_key_routed(spark, out).select("key", "line").collect()), key=repr)
     assert back == sorted(rows, key=repr)
+
+
+def test_file_word_count_keeps_odd_tokens(spark):
+    from rillet.plans import files as file_jobs
+
+    root = tempfile.mkdtemp(prefix="run-files-")
+    os.makedirs(os.path.join(root, "a"))
+    # Made-up landed lines: CR, tab, doubled and trailing spaces, an empty line.
+    with open(os.path.join(root, "a", "m1.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("x\r y\n\tz  x\n\nx \n")
+    got = {r.word: r["count"] for r in file_jobs.file_word_count_to_text(spark, root).collect()}
+    assert got == {"x\r": 1, "y": 1, "\tz": 1, "": 2, "x": 2}
