@@ -20,17 +20,23 @@ def column_sums(df: DataFrame, sums: dict[str, tuple[str, str]]) -> DataFrame:
     return df.agg(*[F.sum(F.col(c).cast(t)).alias(o) for o, (c, t) in sums.items()])
 
 
-def ordered_concat(df: DataFrame, text_col: str, order_col: str, out: str = "text") -> DataFrame:
+def ordered_concat(df: DataFrame, text_col: str, order_col: str, out: str = "text",
+                   num_ranges: int | None = None) -> DataFrame:
     """One row: ``text_col`` concatenated without separator in ascending ``order_col``.
 
     The order is explicit because concatenation does not commute; the row
-    order in storage plays no part.
+    order in storage plays no part.  Rows are range-partitioned on the
+    order column and each range is sorted and concatenated in its own task;
+    only the per-range strings, one per range, meet in the final step.
     """
-    return df.agg(
-        F.coalesce(
-            F.expr(f"listagg({text_col}, '') WITHIN GROUP (ORDER BY {order_col})"), F.lit("")
-        ).alias(out)
+    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.select(order_col, text_col).repartitionByRange(n, order_col)
+    pieces = ranged.groupBy(F.spark_partition_id().alias("_range")).agg(
+        F.min(order_col).alias("_first"),
+        F.expr(f"listagg({text_col}, '') WITHIN GROUP (ORDER BY {order_col})").alias("_piece"),
     )
+    joined = F.expr("listagg(_piece, '') WITHIN GROUP (ORDER BY _first)")
+    return pieces.agg(F.coalesce(joined, F.lit("")).alias(out))
 
 
 def keyed_sum(df: DataFrame, key: str | Column, measure: str, out: str = "salary_sum", key_name: str | None = None,

@@ -83,3 +83,10 @@ def test_params(spark):
     df2 = spark.createDataFrame([("a", 1356.67), ("b", 1476.67)], "name string, salary double")
     scaled = {r.name: round(r.salary, 2) for r in params.scale_field(df2, "salary", 4).collect()}
     assert scaled == {"a": 5426.68, "b": 5906.68}
+
+
+def test_ordered_concat_across_many_ranges(spark):
+    rows = [(i, f"<{i}>") for i in range(500)]
+    df = spark.createDataFrame(rows, "ord int, s string").repartition(7)
+    out = reduce.ordered_concat(df, "s", "ord", num_ranges=9).first().text
+    assert out == "".join(f"<{i}>" for i in range(500))
