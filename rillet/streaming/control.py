@@ -49,7 +49,7 @@ def _latest_control():
     return run
 
 
-def control_history_stream(spark: SparkSession, source: str, history: str, checkpoint: str) -> None:
+def control_history_stream(spark: SparkSession, source: str | DataFrame, history: str, checkpoint: str) -> None:
     """Keep the latest value per control key as state; append each newer version to the history table."""
     rows = parse_control(stream_source(spark, source, "control_msgs")).select("ctl_key", "ctl_value", "version",
                                                                               "ingest_ts")
@@ -73,7 +73,7 @@ def _enrich_batch(history: str, out: str):
     return run
 
 
-def enrichment_stream(spark: SparkSession, source: str, history: str, out: str, checkpoint: str,
+def enrichment_stream(spark: SparkSession, source: str | DataFrame, history: str, out: str, checkpoint: str,
                       delay: str = DEDUP_DELAY) -> None:
     """Enrich each event micro-batch from the control history."""
     events = stream_records_once(stream_source(spark, source, "keyed_msgs"), delay)

@@ -32,7 +32,7 @@ from rillet.streaming.runs import run_available, stream_source, table_glob
 DEDUP_DELAY = "1 hour"
 
 
-def event_time_stream(spark: SparkSession, source: str, delay: str = "10 seconds",
+def event_time_stream(spark: SparkSession, source: str | DataFrame, delay: str = "10 seconds",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Parsed topic rows as a stream with ``event_ts`` and a declared watermark delay on it.
 
@@ -44,7 +44,7 @@ def event_time_stream(spark: SparkSession, source: str, delay: str = "10 seconds
     return rows.withWatermark("event_ts", delay)
 
 
-def summary_stream(spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "10 seconds",
+def summary_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, delay: str = "10 seconds",
                    window: str = "3 seconds", max_files_per_trigger: int | None = None) -> None:
     """Per key and event-time window: count, earliest, latest and bounds, emitted once the window closes."""
     records = stream_source(spark, source, "timed_msgs", max_files_per_trigger)
@@ -106,7 +106,7 @@ def _lateness_batch(out: str, delay_ms: int, window_ms: int):
     return run
 
 
-def lenient_summary_stream(spark: SparkSession, source: str, out: str, checkpoint: str, delay_ms: int = 10_000,
+def lenient_summary_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, delay_ms: int = 10_000,
                            window_ms: int = 3_000, max_files_per_trigger: int | None = None) -> None:
     """Stream the topic, rate every row's lateness against all earlier arrivals, store rated rows."""
     records = stream_records_once(stream_source(spark, source, "timed_msgs", max_files_per_trigger), DEDUP_DELAY)

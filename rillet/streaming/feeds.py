@@ -14,7 +14,7 @@ from rillet.streaming.runs import run_available, stream_source, table_glob
 DEDUP_DELAY = "1 hour"
 
 
-def ingest_records_once(spark: SparkSession, source: str, name: str, out: str, checkpoint: str,
+def ingest_records_once(spark: SparkSession, source: str | DataFrame, name: str, out: str, checkpoint: str,
                         delay: str = DEDUP_DELAY, max_files_per_trigger: int | None = None) -> None:
     """Append each queue record once to a Parquet table; offsets and dedup state live in the checkpoint."""
     stream = stream_records_once(stream_source(spark, source, name, max_files_per_trigger), delay)
@@ -30,7 +30,7 @@ def queue_records_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("kpart int, koffset long, ingest_ts timestamp, line string").parquet(out)
 
 
-def stream_as_table(spark: SparkSession, source: str, name: str, view: str, out: str, checkpoint: str,
+def stream_as_table(spark: SparkSession, source: str | DataFrame, name: str, view: str, out: str, checkpoint: str,
                     delay: str = DEDUP_DELAY) -> None:
     """Register a record stream as a named view, select every row with SQL, emit as inserts only."""
     stream_records_once(stream_source(spark, source, name), delay).createOrReplaceTempView(view)

@@ -32,9 +32,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def stream_source(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of table ``name``'s records from a landing folder or glob."""
+def stream_source(spark: SparkSession, source: str | DataFrame, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of table ``name``'s records from a landing folder or glob, or an existing stream.
+
+    ``source`` may be a streaming DataFrame already in the record layout,
+    such as :func:`rillet.sources.queue.kafka_records` for a Kafka topic.
+    """
     use_rocksdb_state(spark)
+    if isinstance(source, DataFrame):
+        return source
     return stream_table(spark, source, name, max_files_per_trigger)
 
 

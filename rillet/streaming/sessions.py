@@ -24,7 +24,7 @@ from rillet.streaming.runs import run_available, stream_source, table_glob
 DEDUP_DELAY = "1 hour"
 
 
-def session_join_stream(spark: SparkSession, left_source: str, right_source: str, out: str, checkpoint: str,
+def session_join_stream(spark: SparkSession, left_source: str | DataFrame, right_source: str | DataFrame, out: str, checkpoint: str,
                         gap: str = "30 seconds", delay: str = DEDUP_DELAY,
                         max_files_per_trigger: int | None = None) -> None:
     left = stream_records_once(stream_source(spark, left_source, "left_msgs", max_files_per_trigger), delay)
@@ -77,7 +77,7 @@ def stream_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pairs(spark, out).select("key", "session_start", "left_value", "right_value", "pair")
 
 
-def merged_keys_stream(spark: SparkSession, left_source: str, right_source: str, out: str, checkpoint: str,
+def merged_keys_stream(spark: SparkSession, left_source: str | DataFrame, right_source: str | DataFrame, out: str, checkpoint: str,
                        delay: str = DEDUP_DELAY) -> None:
     """Both line streams connected, each through its own handler: left emits its key, right nothing.
 

@@ -63,7 +63,7 @@ def _per_arrival(gap_us: int):
     return run
 
 
-def per_arrival_stream(spark: SparkSession, left_source: str, right_source: str, out: str, checkpoint: str,
+def per_arrival_stream(spark: SparkSession, left_source: str | DataFrame, right_source: str | DataFrame, out: str, checkpoint: str,
                        gap_seconds: int = 30, delay: str = DEDUP_DELAY,
                        max_files_per_trigger: int | None = None) -> None:
     """Re-emit each key's session contents at every arrival on either stream."""
@@ -105,7 +105,7 @@ def _changelog():
     return run
 
 
-def changelog_stream(spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = DEDUP_DELAY,
+def changelog_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, delay: str = DEDUP_DELAY,
                      max_files_per_trigger: int | None = None) -> None:
     """Retract/add changes of the running word counts, record by record, as a stream."""
     records = stream_records_once(stream_source(spark, source, "word_msgs", max_files_per_trigger), delay)

@@ -23,13 +23,13 @@ DEDUP_DELAY = "1 hour"
 HASH_NAME = "word_counts"
 
 
-def stream_tokens(spark: SparkSession, source: str, delay: str = DEDUP_DELAY,
+def stream_tokens(spark: SparkSession, source: str | DataFrame, delay: str = DEDUP_DELAY,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     records = stream_records_once(stream_source(spark, source, "word_msgs", max_files_per_trigger), delay)
     return tokens(records, keep=("kpart", "koffset", "ingest_ts"))
 
 
-def running_counts_to_hash(spark: SparkSession, source: str, store: FileHash | None, checkpoint: str,
+def running_counts_to_hash(spark: SparkSession, source: str | DataFrame, store: FileHash | None, checkpoint: str,
                            writer=None, delay: str = DEDUP_DELAY, max_files_per_trigger: int | None = None) -> None:
     """Running count per token in update mode; each micro-batch upserts changed totals as text.
 
@@ -56,7 +56,7 @@ def queue_word_count_to_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hash_totals(spark, store)
 
 
-def windowed_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str, size: str,
+def windowed_counts_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, size: str,
                            slide: str | None = None, delay: str = DEDUP_DELAY,
                            max_files_per_trigger: int | None = None) -> None:
     """Counts per arrival-time window and token, each window emitted once after it closes.

@@ -181,3 +181,15 @@ def test_running_count_emits_new_total_per_batch(spark):
     wordcount.running_counts_to_hash(spark, src, store, cp)
     writes = sorted((r.batch_id, r.field, r.value) for r in spark.read.parquet(store.path).collect())
     assert [(f, v) for _, f, v in writes] == [("a", "2"), ("a", "3")]
+
+
+def test_stream_jobs_take_a_streaming_frame(spark):
+    from rillet.streaming.runs import stream_source
+
+    base = tempfile.mkdtemp(prefix="run-frame-")
+    src = os.path.join(base, "in")
+    _land(spark, src, "word_msgs", _words([(0, 0, "a b a")]), 0)
+    frame = stream_source(spark, src, "word_msgs").select("kpart", "koffset", "ingest_ts", "line")
+    store = FileHash(os.path.join(base, "store"), "counts")
+    wordcount.running_counts_to_hash(spark, frame, store, os.path.join(base, "cp"))
+    assert dict(wordcount.read_hash_totals(spark, store).collect()) == {"a": "2", "b": "1"}
