@@ -193,3 +193,12 @@ def test_stream_jobs_take_a_streaming_frame(spark):
     store = FileHash(os.path.join(base, "store"), "counts")
     wordcount.running_counts_to_hash(spark, frame, store, os.path.join(base, "cp"))
     assert dict(wordcount.read_hash_totals(spark, store).collect()) == {"a": "2", "b": "1"}
+
+
+def test_stream_start_leaves_session_settings(spark):
+    base = tempfile.mkdtemp(prefix="run-settings-")
+    src, out = os.path.join(base, "in"), os.path.join(base, "out")
+    _land(spark, src, "keyed_msgs", [(0, 0, T0, "acct-1 5")], 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    feeds.stream_as_table(spark, src, "keyed_msgs", "rillet_settings_test", out, os.path.join(base, "cp"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
