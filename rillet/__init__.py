@@ -11,7 +11,9 @@ Layout:
 - ``sources``: table, queue, text-file and side-file readers.
 - ``operators``: reusable DataFrame -> DataFrame building blocks.
 - ``plans``: complete batch jobs that read a data folder and return a result.
-- ``streaming``: Structured Streaming jobs and sinks.
+- ``streaming``: Structured Streaming jobs, including custom stateful operators.
+- ``sinks``: key-routed and line text output, topic messages, key-value hashes.
+- ``run``: a spark-submit entry point that runs one batch job.
 """
 
 __version__ = "0.1.0"
