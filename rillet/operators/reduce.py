@@ -33,7 +33,7 @@ def ordered_concat(df: DataFrame, text_col: str, order_col: str, out: str = "tex
     ranged = df.select(order_col, text_col).repartitionByRange(n, order_col)
     pieces = ranged.groupBy(F.spark_partition_id().alias("_range")).agg(
         F.min(order_col).alias("_first"),
-        F.expr(f"listagg({text_col}, '') WITHIN GROUP (ORDER BY {order_col})").alias("_piece"),
+        F.expr(f"listagg(`{text_col}`, '') WITHIN GROUP (ORDER BY `{order_col}`)").alias("_piece"),
     )
     joined = F.expr("listagg(_piece, '') WITHIN GROUP (ORDER BY _first)")
     return pieces.agg(F.coalesce(joined, F.lit("")).alias(out))
