@@ -90,3 +90,21 @@ def test_ordered_concat_across_many_ranges(spark):
     df = spark.createDataFrame(rows, "ord int, s string").repartition(7)
     out = reduce.ordered_concat(df, "s", "ord", num_ranges=9).first().text
     assert out == "".join(f"<{i}>" for i in range(500))
+
+
+def test_reductions_do_not_depend_on_partitioning(spark):
+    import random
+
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["a", "b", None, "hot", "hot", "hot"]), rnd.choice(["x", "y", None]), float(rnd.randint(-5, 50)))
+            for _ in range(2000)]
+    base = spark.createDataFrame(rows, "name string, addr string, salary double")
+    results = []
+    for parts in (1, 5, 13):
+        df = base.repartition(parts)
+        results.append((
+            sorted(map(tuple, reduce.keyed_sum(df, "name", "salary").collect()), key=repr),
+            sorted(map(tuple, reduce.composite_key_reduce(df, ["name", "addr"], "salary").collect()), key=repr),
+            sorted(map(tuple, reduce.sorted_distinct_positions(df, "addr", "name").collect()), key=repr),
+        ))
+    assert results[0] == results[1] == results[2]
