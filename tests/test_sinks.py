@@ -48,3 +48,15 @@ def test_file_word_count_keeps_odd_tokens(spark):
         fh.write("x\r y\n\tz  x\n\nx \n")
     got = {r.word: r["count"] for r in file_jobs.file_word_count_to_text(spark, root).collect()}
     assert got == {"x\r": 1, "y": 1, "\tz": 1, "": 2, "x": 2}
+
+
+def test_text_scan_relative_names_are_plain_text(spark):
+    from rillet.sources.textfiles import scan_text_files
+
+    root = tempfile.mkdtemp(prefix="run-names-")
+    os.makedirs(os.path.join(root, "a b"))
+    for name, text in (("a b/m+1 %.txt", "x\n"), ("plain.txt", "y\nz\n")):
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = sorted(map(tuple, scan_text_files(spark, root).collect()))
+    assert got == [("a b/m+1 %.txt", "x"), ("plain.txt", "y"), ("plain.txt", "z")]
