@@ -66,3 +66,25 @@ def test_lcs_length_symmetric_on_tables(spark, sf_small):
     both = pairs.select(F.length(f(F.col("left_text"), F.col("right_text"))).alias("x"),
                         F.length(f(F.col("right_text"), F.col("left_text"))).alias("y"))
     assert both.where(~F.col("x").eqNullSafe(F.col("y"))).count() == 0
+
+
+def test_lateness_does_not_depend_on_scan_partitions(spark, sf_small):
+    from rillet.operators.eventtime import with_lateness
+
+    rows = timed.parsed_lenient(spark, sf_small).select("kpart", "koffset", "ingest_ts", "key", "ms")
+    seen = []
+    for parts in (1, 4, 11):
+        out = with_lateness(rows, num_partitions=parts).select("kpart", "koffset", "max_before", "is_late")
+        seen.append(sorted(map(tuple, out.collect())))
+    assert seen[0] == seen[1] == seen[2]
+
+
+def test_sessions_do_not_depend_on_scan_partitions(spark, sf_small):
+    from rillet.operators.scan import sessionize
+
+    rows = sessions.both_sides(spark, sf_small, strict=False)
+    seen = []
+    for parts in (1, 6):
+        out = sessionize(rows, "key", "ingest_ts", 30, ["side", "src"], num_partitions=parts)
+        seen.append(sorted(map(tuple, out.select("side", "src", "session_start").collect())))
+    assert seen[0] == seen[1]
