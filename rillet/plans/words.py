@@ -161,3 +161,33 @@ def approx_distinct_words_per_hour(spark: SparkSession, data_dir: str, rsd: floa
     return toks.groupBy(words.hour_of(F.col("ingest_ts")).alias("window_start")).agg(
         F.approx_count_distinct("word", rsd).alias("est_distinct")
     )
+
+
+def word_skew_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival: non-empty tokens, the most frequent one, its count and share of the hour.
+
+    Ties go to the smaller token.  Shows how hot the hottest word gets, which
+    the map-side combining of the word counts absorbs.
+    """
+    toks = word_tokens(spark, data_dir, drop_empty=True).withColumn("window_start", words.hour_of(F.col("ingest_ts")))
+    counts = toks.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
+    hottest = words.top_per_window(counts, "window_start", 1).drop("rank")
+    totals = counts.groupBy("window_start").agg(F.sum("count").alias("tokens"))
+    return totals.join(hottest, "window_start").select(
+        "window_start", "tokens", F.col("word").alias("top_word"), F.col("count").alias("word_count"),
+        (F.col("count") / F.col("tokens")).alias("share"),
+    )
+
+
+WORD_SKEW_PER_HOUR_SQL = utc_wall_clock(
+    f"""
+WITH c AS (SELECT date_trunc('hour', ingest_ts) AS window_start, word, COUNT(*) AS n
+           FROM ({WORD_TOKENS_SQL}) WHERE word <> '' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, word) AS rk FROM c),
+t AS (SELECT window_start, SUM(n) AS tokens FROM c GROUP BY window_start)
+SELECT t.window_start, CAST(t.tokens AS BIGINT) AS tokens, r.word AS top_word, r.n AS word_count,
+       r.n / t.tokens AS share
+FROM t JOIN r ON t.window_start = r.window_start AND r.rk = 1
+""",
+    ['window_start'],
+)
