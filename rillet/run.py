@@ -3,12 +3,15 @@
     spark-submit --py-files rillet.zip rillet/run.py timed.lateness_audit /data/feeds /data/out/lateness
 
 The job is ``<module>.<function>`` from ``rillet.plans``; it reads the
-landed tables under the data folder.
+landed tables under the data folder.  Job parameters are given as
+``--param name=value`` (numbers are read as numbers), for example
+``--param amount=250.0`` for ``staff.salary_plus_bonus``.
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
 import importlib
 
 from pyspark.sql import SparkSession
@@ -20,11 +23,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the landed tables")
     parser.add_argument("out_dir", help="output folder for the result (Parquet)")
     parser.add_argument("--mode", default="errorifexists", help="write mode for the result")
+    parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     args = parser.parse_args(argv)
     module_name, func_name = args.job.rsplit(".", 1)
     job = getattr(importlib.import_module(f"rillet.plans.{module_name}"), func_name)
+    params = dict(_parse_param(p) for p in args.param)
     spark = SparkSession.builder.appName(f"rillet {args.job}").getOrCreate()
-    job(spark, args.data_dir).write.mode(args.mode).parquet(args.out_dir)
+    job(spark, args.data_dir, **params).write.mode(args.mode).parquet(args.out_dir)
+
+
+def _parse_param(text: str) -> tuple[str, object]:
+    name, _, raw = text.partition("=")
+    try:
+        value = ast.literal_eval(raw)
+    except (ValueError, SyntaxError):
+        value = raw
+    return name.strip(), value
 
 
 if __name__ == "__main__":
