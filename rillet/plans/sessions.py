@@ -218,3 +218,35 @@ SELECT key, COUNT(*) AS sessions, MAX(left_rows + right_rows) AS max_rows,
        SUM(pairs) AS pairs
 FROM ({SESSION_SUMMARY_SQL}) GROUP BY key
 """
+
+
+def session_gap_sensitivity(spark: SparkSession, data_dir: str, gaps: tuple[int, ...] = (10, 30, 60)) -> DataFrame:
+    """Per key and candidate gap: sessions formed and left-right pairs joined.
+
+    Shows how the session count and the join's output react to the gap
+    before a gap is chosen.  Each gap is its own skew-safe session scan.
+    """
+    rows = both_sides(spark, data_dir, strict=False)
+    per_gap = []
+    for gap in gaps:
+        counts = ops.session_counts(ops.with_sessions(rows, gap), gap)
+        per_gap.append(counts.groupBy("key").agg(
+            F.count(F.lit(1)).alias("sessions"), F.sum("pairs").alias("pairs")
+        ).withColumn("gap_seconds", F.lit(int(gap))))
+    out = per_gap[0]
+    for more in per_gap[1:]:
+        out = out.unionByName(more)
+    return out.select("key", "gap_seconds", "sessions", "pairs")
+
+
+def _gap_sql(gap: int) -> str:
+    rows = _LOOSE_SESSIONS_SQL.replace("> 30000000", f"> {gap * 1_000_000}")
+    return f"""
+SELECT key, {gap} AS gap_seconds, COUNT(*) AS sessions, CAST(SUM(l * r) AS BIGINT) AS pairs FROM (
+  SELECT key, session_start, COUNT(*) FILTER (WHERE side = 'L') AS l, COUNT(*) FILTER (WHERE side = 'R') AS r
+  FROM ({rows}) GROUP BY key, session_start)
+GROUP BY key
+"""
+
+
+SESSION_GAP_SENSITIVITY_SQL = " UNION ALL ".join(_gap_sql(g) for g in (10, 30, 60))
