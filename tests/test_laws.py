@@ -88,3 +88,28 @@ def test_sessions_do_not_depend_on_scan_partitions(spark, sf_small):
         out = sessionize(rows, "key", "ingest_ts", 30, ["side", "src"], num_partitions=parts)
         seen.append(sorted(map(tuple, out.select("side", "src", "session_start").collect())))
     assert seen[0] == seen[1]
+
+
+def test_tokens_rejoin_to_line_without_trailing_spaces(spark, sf_small):
+    toks = words.word_tokens(spark, sf_small)
+    rejoined = toks.groupBy("kpart", "koffset").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda s: s["word"]), " ")
+        .alias("joined")
+    )
+    lines = words.word_records(spark, sf_small).select(
+        "kpart", "koffset", F.regexp_replace("line", r" +\z", "").alias("line"))
+    bad = rejoined.join(lines, ["kpart", "koffset"]).where(F.col("joined") != F.col("line"))
+    assert bad.count() == 0
+    # records with tokens are exactly those whose line is not null and not all spaces
+    with_tokens = rejoined.count()
+    expected = words.word_records(spark, sf_small).where(
+        F.col("line").isNotNull() & ((F.col("line") == "") | ~F.col("line").rlike(r"^ +\z"))).count()
+    assert with_tokens == expected
+
+
+def test_word_count_totals_sum_to_tokens(spark, sf_small):
+    total = words.word_totals(spark, sf_small).agg(F.sum("total")).first()[0]
+    assert total == words.tokenize_lines(spark, sf_small).count()
+    nonempty = words.word_count_nonempty(spark, sf_small)
+    assert nonempty.where(F.col("word") == "").count() == 0
+    assert nonempty.agg(F.sum("count")).first()[0] == words.tokenize_lines(spark, sf_small).where("word <> ''").count()
