@@ -1,13 +1,14 @@
 """Custom stateful stream operators with ``applyInPandasWithState``.
 
-Both keep small per-key state across micro-batches and emit one output per
+Both keep per-key state across micro-batches and emit output for every
 input row in arrival order:
 
 - ``per_arrival_stream``: a 30-second gap session per key over both line
   streams; every arrival re-emits the session's values so far (earlier
   contents repeat).  The state is the session's last time and its two value
-  lists; an event-time timeout one gap after the last row drops it once the
-  watermark passes, so closed sessions cost nothing.
+  lists, as large as the open session; an event-time timeout one gap after
+  the last row drops it once the watermark passes, so closed sessions cost
+  nothing.
 - ``changelog_stream``: the running word-count table's changes, record by
   record: a retract row with the old total (unless the word is new) and an
   add row with the new total.  The state is one total per word.
