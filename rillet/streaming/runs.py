@@ -48,9 +48,13 @@ def stream_source(spark: SparkSession, source: str | DataFrame, name: str,
 SHUFFLE_KEY = "spark.sql.shuffle.partitions"
 
 
+STATE_PARTITIONS_KEY = "spark.rillet.stream.statePartitions"
+
+
 def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per core of the cluster."""
-    return cores(spark)
+    """State partitions for a new stream: the session's ``spark.rillet.stream.statePartitions``, else one per core."""
+    configured = spark.conf.get(STATE_PARTITIONS_KEY, None)
+    return int(configured) if configured else cores(spark)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
@@ -58,8 +62,9 @@ def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: i
 
     A stream's stateful operators keep the partition count they first
     started with (it is stored in the checkpoint).  That count is
-    ``state_partitions`` (default: one per core), set only while the query
-    starts, so the session's own setting for batch jobs is left as it was.
+    ``state_partitions`` (default: :func:`default_state_partitions`), set only
+    while the query starts, so the session's own setting for batch jobs is
+    left as it was.
     """
     spark = writer._spark
     parts = int(state_partitions or default_state_partitions(spark))

@@ -202,3 +202,14 @@ def test_stream_start_leaves_session_settings(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     feeds.stream_as_table(spark, src, "keyed_msgs", "rillet_settings_test", out, os.path.join(base, "cp"))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_state_partitions_follow_the_session_setting(spark):
+    from rillet.streaming.runs import STATE_PARTITIONS_KEY, default_state_partitions
+
+    spark.conf.set(STATE_PARTITIONS_KEY, "3")
+    try:
+        assert default_state_partitions(spark) == 3
+    finally:
+        spark.conf.unset(STATE_PARTITIONS_KEY)
+    assert default_state_partitions(spark) == spark.sparkContext.defaultParallelism
