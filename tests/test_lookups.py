@@ -41,3 +41,14 @@ def test_side_file_lookup(spark, lines, expected):
     staff = spark.createDataFrame([("a", 10.0)], "name string, salary double")
     out = lookups.multiply_by_lookup(staff, "name", "salary", settled, "months").first()
     assert out.salary == expected
+
+
+def test_lookup_over_the_limit_uses_a_shuffle_join_with_the_same_rows(spark):
+    from rillet.operators.lookups import BROADCAST_LIMIT_KEY
+
+    spark.conf.set(BROADCAST_LIMIT_KEY, "1")
+    try:
+        out = _salary(spark, [("a", 10.0), ("b", 1.0), ("c", 2.0)], [(1, "a", 2), (2, "b", 3), (3, "A", 9)])
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_KEY)
+    assert out == {"a": 20.0, "b": 3.0, "c": 0.0}
