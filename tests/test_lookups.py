@@ -43,7 +43,7 @@ def test_side_file_lookup(spark, lines, expected):
     assert out.salary == expected
 
 
-def test_lookup_over_the_limit_uses_a_shuffle_join_with_the_same_rows(spark):
+def test_lookup_over_the_broadcast_limit_gives_the_same_rows(spark):
     from rillet.operators.lookups import BROADCAST_LIMIT_KEY
 
     spark.conf.set(BROADCAST_LIMIT_KEY, "1")
