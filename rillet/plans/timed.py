@@ -414,3 +414,27 @@ FROM t JOIN k ON t.window_start = k.window_start AND k.r = 1
 """,
     ['window_start'],
 )
+
+
+def late_key_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The ``top`` keys by rows dropped as late (lenient parse, global watermark), with their late share.
+
+    Ties go to the smaller key.  Points at sources whose clocks or uplinks
+    lag the rest of the feed.
+    """
+    rows = lenient_with_lateness(spark, data_dir)
+    per_key = rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("is_late"), 1)).alias("late_rows")
+    ).withColumn("late_share", F.col("late_rows") / F.col("rows"))
+    order = [F.col("late_rows").desc(), F.col("key").asc_nulls_first()]
+    best = per_key.orderBy(*order).limit(top)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+LATE_KEY_REPORT_SQL = f"""
+SELECT key, rows, late_rows, late_rows / rows AS late_share, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT key, COUNT(*) AS rows, COUNT(*) FILTER (WHERE is_late) AS late_rows,
+         row_number() OVER (ORDER BY COUNT(*) FILTER (WHERE is_late) DESC, key NULLS FIRST) AS rank
+  FROM ({_late_sql(TIMED_LENIENT_SQL)}) GROUP BY key)
+WHERE rank <= 20
+"""
