@@ -1,7 +1,9 @@
 """Jobs over the event-time topic: ``key,epoch_ms`` lines in queue records.
 
-Every job first keeps one row per record name (kpart, koffset), since a
-consumer replay lands some records twice.  Lines are then filtered, split at
+Every job whose result depends on how often a record appears first keeps
+one row per record name (kpart, koffset), since a consumer replay lands
+some records twice; distinct counts skip that step, and the feed audit
+counts the copies.  Lines are then filtered, split at
 commas (trailing empty fields dropped) and parsed strictly (a bad number
 fails the job), leniently (a bad or missing number becomes a fixed default
 time) or as validation (bad rows set aside with a reason).
