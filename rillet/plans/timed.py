@@ -21,6 +21,7 @@ from rillet.functions.text import field, split_fields
 from rillet.functions.timetext import ms_to_ts, ts_to_ms
 from rillet.operators import timedlines
 from rillet.operators.eventtime import window_start_ms, window_summary, with_lateness
+from rillet.operators.scan import sessionize
 from rillet.plans import utc_wall_clock
 from rillet.session import work_dir
 from rillet.sinks.files import read_lines, write_lines
@@ -440,3 +441,32 @@ SELECT key, rows, late_rows, late_rows / rows AS late_share, CAST(rank AS INTEGE
   FROM ({_late_sql(TIMED_LENIENT_SQL)}) GROUP BY key)
 WHERE rank <= 20
 """
+
+
+def feed_gap_report(spark: SparkSession, data_dir: str, min_gap_seconds: int = 300) -> DataFrame:
+    """Per queue partition, every stretch of arrival time longer than ``min_gap_seconds`` with no record.
+
+    A gap is a session boundary of the partition's records with that gap, so
+    the skew-safe session scan finds them without putting a whole queue
+    partition on one task; only the (few) session spans are ordered per
+    partition.
+    """
+    records = timed_records(spark, data_dir).select("kpart", "koffset", "ingest_ts")
+    spans = sessionize(records, "kpart", "ingest_ts", min_gap_seconds, tie_cols=["koffset"]).groupBy(
+        "kpart", "session_start"
+    ).agg(F.max("ingest_ts").alias("_last"))
+    w = Window.partitionBy("kpart").orderBy("session_start")
+    gaps = spans.withColumn("gap_start", F.lag("_last").over(w)).where(F.col("gap_start").isNotNull())
+    seconds = (F.unix_micros("session_start") - F.unix_micros("gap_start")) / 1_000_000
+    return gaps.select("kpart", "gap_start", F.col("session_start").alias("gap_end"), seconds.alias("gap_seconds"))
+
+
+FEED_GAP_REPORT_SQL = utc_wall_clock(
+    f"""
+SELECT kpart, prev AS gap_start, ingest_ts AS gap_end, (epoch_us(ingest_ts) - epoch_us(prev)) / 1000000 AS gap_seconds
+FROM (SELECT kpart, ingest_ts, lag(ingest_ts) OVER (PARTITION BY kpart ORDER BY ingest_ts, koffset) AS prev
+      FROM ({TIMED_ONCE_SQL}))
+WHERE prev IS NOT NULL AND epoch_us(ingest_ts) - epoch_us(prev) > 300000000
+""",
+    ["gap_start", "gap_end"],
+)
