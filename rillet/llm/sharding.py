@@ -101,3 +101,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every row of ``documents``, in 40 shards of near equal bytes."""
     out = shard(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return out.select("row.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def with_shards(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns ``shard`` and ``slot``, or ``shard_`` and ``slot_`` where it has such columns already."""
+    names = [n + "_" * any(c.lower() == n for c in docs.columns) for n in ("shard", "slot")]
+    return shard(docs, keep=docs.columns).select("row.*", F.col("shard").alias(names[0]), F.col("slot").alias(names[1]))
