@@ -57,7 +57,7 @@ def set_ids(row: np.ndarray, value: np.ndarray, rows: int) -> tuple[np.ndarray,
 
 def _describe(docs: DataFrame, keep: list[str], text: str, size: int) -> DataFrame:
     """Each text's ``row``, ``n`` and ``set_id``; besides, how many shingles fall into each hash bucket, in chunks for each task."""
-    rows = docs.select(F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in keep], F.lit(0).alias("_")).alias("row"), F.xxhash64(text).alias("text_key"))
+    rows = docs.select(F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.xxhash64(text).alias("text_key"))
     kind = rows.schema["row"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
