@@ -5,9 +5,9 @@ the prefix of its set, shingles of rare hash buckets first: two sets can only
 reach the threshold if their prefixes meet.  Classes with the same prefix and
 the same size form one group, and groups, not texts, are paired.
 
-Pairs are found in two passes, so that a large family of copies never becomes
-all of its pairs.  First each group is compared with its next neighbour in
-every list of groups that share a shingle, which joins most families.  Then
+Pairs are found in two passes, so that a large family of copies never becomes all of
+its pairs.  First each group is compared with its next neighbour and with one
+hub in every list of groups that share a shingle, which joins most families.  Then
 the groups are expanded to their members, and only members that are still in
 different components are paired.  Every pair is verified on the whole texts.
 """
@@ -148,12 +148,18 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
 
 def _neighbours(prefixes: DataFrame) -> DataFrame:
-    """Groups (equal prefix and size) at each shingle of their prefixes that another group has too, with the next larger one."""
+    """Groups (equal prefix and size) at each shingle of their prefixes that another group has too.
+
+    ``next`` is the next larger group there, ``hub`` the one with the fewest
+    rarer shingles: of copies with small changes, most likely their original.
+    """
     groups = prefixes.groupBy("group_id").agg(F.min("set_id").alias("set_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     at = Window.partitionBy("shingle").orderBy("n", "group_id")
     entries = groups.select("group_id", "set_id", "n", F.posexplode("prefix").alias("place", "shingle"))
     beside = {"next": F.lead("set_id").over(at), "next_n": F.lead("n").over(at), "before": F.lag("n").over(at)}
-    return entries.withColumns(beside).where("next is not null or before is not null").drop("before")
+    shared = entries.withColumns(beside).where("next is not null or before is not null").drop("before")
+    plainest = Window.partitionBy("shingle").orderBy("place", "n", "group_id")
+    return shared.withColumns({"hub": F.first("set_id").over(plainest), "hub_n": F.first("n").over(plainest)})
 
 
 def _texts(docs: DataFrame, described: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
@@ -192,8 +198,11 @@ def near_duplicates(docs: DataFrame, keep: list[str], text: str = "text", size:
 
     leads = members.groupBy("group_id").agg(F.min("set_id").alias("lead"), F.count("*").alias("size")).where("size > 1")
     inside = members.join(leads, "group_id").where("set_id <> lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b"))
-    beside = lists.where(f"100 * n >= {percent} * next_n").select(F.least("set_id", "next").alias("a"), F.greatest("set_id", "next").alias("b"))
-    tried = settled(inside.union(beside).distinct(), "jaccard-pairs")
+    tried = inside
+    for other in ("next", "hub"):
+        fits = f"{other} <> set_id and 100 * least(n, {other}_n) >= {percent} * greatest(n, {other}_n)"
+        tried = tried.union(lists.where(fits).select(F.least("set_id", other).alias("a"), F.greatest("set_id", other).alias("b")))
+    tried = settled(tried.distinct(), "jaccard-pairs")
 
     shared = lists.select("group_id").distinct().join(members, "group_id").select("set_id")
     wanted = shared.union(inside.select("a")).union(inside.select("b")).distinct()
