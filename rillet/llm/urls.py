@@ -108,7 +108,8 @@ def labelled_urls(pages: DataFrame, docs: DataFrame, labels: DataFrame, length:
         return F.substring(F.trim(F.regexp_replace(F.substring(text, 1, 4 * length), r"\s+", " ")), 1, length)
 
     fine = F.avg(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int")) >= 0.5
-    known = docs.join(labels, "doc_id").groupBy(opening(F.col("text")).alias("opening")).agg(fine.alias("good")).where("opening <> ''")
+    openings = docs.select("doc_id", opening(F.col("text")).alias("opening")).where("opening <> ''")
+    known = openings.join(labels, "doc_id").groupBy("opening").agg(fine.alias("good"))
     headline = F.replace(F.regexp_extract("html", r"(?is)<h1[^>]*>(.*?)</h1>", 1), F.lit("&amp;"), F.lit("&"))
     return pages.select("url", opening(headline).alias("opening")).join(known, "opening").where("good is not null").select("url", "good")
 
