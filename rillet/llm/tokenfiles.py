@@ -34,11 +34,18 @@ FOOTER = struct.Struct("<QQQ8s")  # ids, documents, blocks, magic
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids end to end, ``bits`` each, highest bit first."""
-    wide = np.unpackbits(ids.astype(">u4").view(np.uint8)).reshape(-1, 32)
+    whole = ids.astype(">u4").view(np.uint8)
+    if bits % 8 == 0:
+        return whole.reshape(-1, 4)[:, 4 - bits // 8 :].tobytes()
+    wide = np.unpackbits(whole).reshape(-1, 32)
     return np.packbits(wide[:, 32 - bits :]).tobytes()
 
 
 def unpack(data: bytes, count: int, bits: int) -> np.ndarray:
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), np.uint8)
+        whole[:, 4 - bits // 8 :] = np.frombuffer(data, np.uint8, count * bits // 8).reshape(count, -1)
+        return whole.view(">u4").ravel().astype(np.uint32)
     wide = np.zeros((count, 32), np.uint8)
     wide[:, 32 - bits :] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits).reshape(count, bits)
     return np.packbits(wide).view(">u4").astype(np.uint32)
@@ -148,12 +155,19 @@ class Encoder:
         words[1:] = [" " + w for w in words[1:]]
         if len(self._known) > self.KEPT:
             self._known.clear()
-        new = list(set(words).difference(self._known))
-        for word, encoded in zip(new, self._model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        new = {w for w in words if w not in self._known}
+        # a text is always cut between a letter and the stops after it, too
+        ended = {w: core for w in new if (core := w.rstrip(STOPS)) != w and core[-1:].isalpha()}
+        parts = {*ended.values(), *(w[len(core) :] for w, core in ended.items())}
+        alone = [w for w in new.difference(ended).union(parts) if w not in self._known]
+        for word, encoded in zip(alone, self._model.encode_batch_fast(alone, add_special_tokens=False), strict=True):
             self._known[word] = np.array(encoded.ids, np.uint32).tobytes()
+        for word, core in ended.items():
+            self._known[word] = self._known[core] + self._known[word[len(core) :]]
         return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
 
 
+STOPS = ".,;:!?"
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 UNEVEN_SPACE = re.compile(r"\s |\s$| \s|^\s")
 
