@@ -44,12 +44,11 @@ def stream_records_once(
 ) -> DataFrame:
     """Streaming form of :func:`records_once`.
 
-    Copies carry the same broker time as the original, so deduplicating
-    within a watermark on ``ingest_ts`` bounds the state to ``delay`` of
-    records.  ``delay`` must cover how far one queue partition can lag
-    behind the others.
+    Every record counts once, however late it or its copy arrives, so the
+    state holds the names of all records.  ``delay`` is the watermark on
+    ``ingest_ts`` for windows and sessions that follow; it drops nothing here.
     """
-    return df.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(list(name_cols))
+    return df.withWatermark("ingest_ts", delay).dropDuplicates(list(name_cols))
 
 
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "earliest") -> DataFrame:

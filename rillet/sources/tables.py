@@ -23,6 +23,10 @@ from pyspark.sql.types import (
 from rillet.session import use_utc
 
 
+#: Landed files are read whatever their modification time.
+ANY_AGE = "36500d"
+
+
 def _schema(*fields: tuple[str, object, bool]) -> StructType:
     return StructType([StructField(n, t, nullable) for n, t, nullable in fields])
 
@@ -104,7 +108,7 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     once.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
