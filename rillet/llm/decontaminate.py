@@ -1,11 +1,11 @@
 """Texts that hold benchmark items, also slightly changed ones.
 
 The search works on item-sized windows of every text.  A window is worth a
-look where two word pairs of an item stand in the item's own arrangement.  The
-CGK random walk turns window and item into strings whose Hamming distance
-follows their edit distance, so that samples of a few positions, repeated
-until the wanted recall is reached, sort out what is not similar.  The edit
-distance of what remains is computed exactly.
+look where two word pairs of an item stand in the item's own arrangement.  After
+the first of these pairs, the CGK random walk turns window and item into
+strings whose Hamming distance follows their edit distance, so that samples of a
+few positions, repeated until the wanted recall is reached, sort out what is not
+similar.  The edit distance of what remains is computed exactly.
 """
 
 from __future__ import annotations
@@ -90,10 +90,12 @@ class Items:
     pairs: np.ndarray  # sorted hashes of neighbouring words
     pair_item: np.ndarray
     pair_word: np.ndarray
+    pair_end: np.ndarray  # in bytes from the start of the item
     maybe: np.ndarray  # by the first bits of a hash, whether any pair has them
     steps: np.ndarray
     samples: np.ndarray
-    embedded: np.ndarray
+    data: np.ndarray  # all texts in a row
+    bounds: np.ndarray
 
 
 def prepare(ids: list, texts: list[str | None], share: float, recall: float) -> Items | None:
@@ -111,7 +113,11 @@ def prepare(ids: list, texts: list[str | None], share: float, recall: float) ->
     maybe = np.zeros(1 << PAIR_BITS, bool)
     maybe[(value >> np.uint64(64 - PAIR_BITS)).astype(np.int64)] = True
     item = np.searchsorted(keep, words.row[at])
-    found = Items([ids[k] for k in keep], texts, share, value[order], item[order], (at - words.first[words.row[at]])[order], maybe, *(np.zeros(0),) * 3)
+    first = words.first[words.row[at]]
+    lengths = np.array([len(t) for t in texts])
+    steps = np.arange(2 * int(lengths.min()))
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    tables = [a[order] for a in (value, item, at - first, words.ends[at + 1] - words.starts[first])]
 
     # agreement of items with copies at the largest distance tells how many samples the recall takes
     rng = np.random.default_rng(11)
@@ -122,16 +128,13 @@ def prepare(ids: list, texts: list[str | None], share: float, recall: float) ->
         for place in sorted(rng.permutation(len(letters))[: int(share * len(letters))], reverse=True):
             letters[place : place + 1] = [[], [letters[place], 101], [97 + int(rng.integers(26))]][int(rng.integers(3))]
         changed.append(bytes(letters))
-    found.steps = np.arange(2 * min(map(len, texts)))
-    equal = _embed_all(trial, found.steps) == _embed_all(changed, found.steps)
-    chance = equal.reshape(WALKS, len(found.steps), -1).mean(axis=1) ** SAMPLE
+    equal = _embed_all(trial, steps) == _embed_all(changed, steps)
+    chance = equal.reshape(WALKS, len(steps), -1).mean(axis=1) ** SAMPLE
     repeats = 8
     while (1 - ((1 - chance) ** repeats).prod(axis=0)).mean() < recall and repeats < 200:
         repeats += 8
-    samples = rng.integers(0, len(found.steps), (WALKS, repeats, SAMPLE)) + len(found.steps) * np.arange(WALKS)[:, None, None]
-    found.samples = samples.reshape(-1, SAMPLE)
-    found.embedded = _embed_all(texts, found.steps)
-    return found
+    samples = rng.integers(0, len(steps), (WALKS, repeats, SAMPLE)) + len(steps) * np.arange(WALKS)[:, None, None]
+    return Items([ids[k] for k in keep], texts, share, *tables, maybe, steps, samples.reshape(-1, SAMPLE), np.frombuffer(b"".join(texts), np.uint8), bounds)
 
 
 def walks(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -156,24 +159,25 @@ def search(slab: Slab, items: Items) -> list[dict[int, int]]:
     count = high - low
     entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
     at = np.repeat(at, count)
-    item, begin, row = items.pair_item[entry], at - items.pair_word[entry], words.row[at]
-    begin = np.maximum(begin, words.first[row])
+    item, begin, row, skipped = items.pair_item[entry], at - items.pair_word[entry], words.row[at], items.pair_end[entry]
 
-    # two pairs of an item whose beginnings lie within a few words, by two overlapping grids
-    order = np.lexsort((begin, item, row))
-    row, item, begin = row[order], item[order], begin[order]
+    # two pairs of an item whose beginnings lie within a few words; of pairs with one beginning, the first
+    order = np.lexsort((at, begin, item, row))
+    row, item, begin, at, skipped = (a[order] for a in (row, item, begin, at, skipped))
     near = (row[1:] == row[:-1]) & (item[1:] == item[:-1]) & (begin[1:] - begin[:-1] <= 4)
-    first = near & ~np.concatenate([[False], near[:-1] & (begin[1:-1] == begin[:-2])]) if len(near) else near
-    row, item, begin = row[:-1][first], item[:-1][first], begin[:-1][first]
+    again = np.append(False, near & (begin[1:] == begin[:-1]))[: len(row)]
+    chosen = (np.append(near, False) | np.append(False, near))[: len(row)] & ~again
+    row, item, at, skipped = (a[chosen] for a in (row, item, at, skipped))
     if not len(row):
         return out
 
-    lengths = np.array([len(t) for t in items.texts])[item]
-    starts = words.starts[begin]
+    lengths = np.diff(items.bounds)[item]
+    starts = words.ends[at + 1]
     for k in range(0, len(row), 1 << 14):
         part = slice(k, k + (1 << 14))
-        ends = slab.bounds[row[part] + 1]
-        equal = walks(slab.data, starts[part], np.minimum(lengths[part], ends - starts[part]), items.steps) == items.embedded[:, item[part]]
+        ahead = lengths[part] - skipped[part]
+        here = walks(slab.data, starts[part], np.minimum(ahead, slab.bounds[row[part] + 1] - starts[part]), items.steps)
+        equal = (here == walks(items.data, items.bounds[item[part]] + skipped[part], ahead, items.steps)) & (here > 0)
         passed = np.zeros(equal.shape[1], bool)
         for sample in items.samples:
             passed |= equal[sample].all(axis=0)
@@ -181,7 +185,8 @@ def search(slab: Slab, items: Items) -> list[dict[int, int]]:
             text, most = items.texts[item[c]], int(items.share * lengths[c])
             if out[row[c]].get(item[c], most + 1) == 0:
                 continue
-            low_end, high_end = max(slab.bounds[row[c]], starts[c] - most - 32), min(slab.bounds[row[c] + 1], starts[c] + lengths[c] + most + 32)
+            start = starts[c] - skipped[c]
+            low_end, high_end = max(slab.bounds[row[c]], start - most - 32), min(slab.bounds[row[c] + 1], start + lengths[c] + most + 32)
             distance = edit_distance(text, slab.data[low_end:high_end].tobytes())
             if distance <= most:
                 out[row[c]][item[c]] = min(distance, out[row[c]].get(item[c], distance))

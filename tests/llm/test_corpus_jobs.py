@@ -73,3 +73,27 @@ def test_extraction_on_held_out_pages():
     right = sum(a == b for blocks, labels in pages for a, b in zip(model.decode(blocks), labels, strict=True))
     assert right >= 0.97 * sum(len(labels) for _, labels in pages)
     assert extraction.main_text(None, model) == ""
+
+
+@pytest.mark.parametrize("share", [0.0, 0.05, 0.1])
+def test_benchmark_items_with_changed_letters_are_found(spark, share):
+    """Items hidden in longer texts, with letters replaced, dropped and doubled; all text is made up here."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(3000)]
+    items = [" ".join(rng.choices(words, k=rng.randint(20, 50))) for _ in range(60)]
+
+    def changed(text: str) -> str:
+        letters = list(text)
+        for at in sorted(rng.sample(range(len(letters)), int(share * len(letters))), reverse=True):
+            letters[at : at + 1] = rng.choice([[], [letters[at]] * 2, ["z"]])
+        return "".join(letters)
+
+    texts = [" ".join([*rng.choices(words, k=80), changed(item), *rng.choices(words, k=80)]) for item in items]
+    clean = [" ".join(rng.choices(words, k=200)) for _ in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts + clean), (500, None), (501, "")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (900, None), (901, "too short")], "item_id bigint, text string")
+    rows = decontaminate.with_leaks(docs, benchmark, ["doc_id"]).collect()
+    found = {(r["row"]["doc_id"], leak["item_id"]) for r in rows for leak in r["leaks"]}
+    assert len(rows) == 122
+    assert found <= {(k, k) for k in range(60)}
+    assert len(found) >= 57
