@@ -35,7 +35,11 @@ def tagged_union(left: DataFrame, right: DataFrame, left_ids: Sequence[str], rig
 
 def with_sessions(rows: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:
     """Add ``session_start`` per key over both sides."""
-    return sessionize(rows, "key", "ingest_ts", gap_seconds, tie_cols=["side", "src"])
+    # The scan runs in pandas, where a long column with nulls turns into floats; as text, ids stay exact.
+    longs = [name for name, kind in rows.dtypes if kind == "bigint"]
+    texts = rows.withColumns({c: F.col(c).cast("string") for c in longs})
+    found = sessionize(texts, "key", "ingest_ts", gap_seconds, tie_cols=["side", "src"])
+    return found.withColumns({c: F.col(c).cast("bigint") for c in longs})
 
 
 def session_pairs(sessions: DataFrame, left_ids: Sequence[str], right_ids: Sequence[str]) -> DataFrame:

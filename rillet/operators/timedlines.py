@@ -30,7 +30,8 @@ def lenient(df: DataFrame) -> DataFrame:
 def strict(df: DataFrame) -> DataFrame:
     """Kept lines with ``key`` and ``ms``; any bad or missing number fails the job."""
     rows = with_fields(keep_delimited(df))
-    return rows.withColumn("ms", long_or_fail(F.col("_ms_text"), "epoch-ms field")).drop("_ms_text")
+    rows = rows.withColumn("ms", long_or_fail(F.col("_ms_text"), "epoch-ms field")).drop("_ms_text")
+    return rows.where(F.col("ms").isNotNull())  # checks every line, also where a job only counts rows
 
 
 def valid(df: DataFrame) -> DataFrame:

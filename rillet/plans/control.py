@@ -31,9 +31,11 @@ def parse_control(df: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("malformed control line: "), F.coalesce(F.col("line"), F.lit("null"))))
     )
     parts = F.split(checked, " ")
-    return df.withColumn("ctl_key", long_or_fail(parts[0], "control key")).withColumn(
+    rows = df.withColumn("ctl_key", long_or_fail(parts[0], "control key")).withColumn(
         "ctl_value", long_or_fail(parts[1], "control value")
     )
+    # The filter checks every line, whichever columns a job keeps.
+    return rows.where(F.col("ctl_key").isNotNull() & F.col("ctl_value").isNotNull())
 
 
 def control_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +69,14 @@ FROM ({_CONTROL_SQL}) GROUP BY ctl_key
 
 
 def control_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The control map as it stood at ``as_of``: keys first set later are absent."""
-    rows = control_rows(spark, data_dir).where(F.col("ingest_ts") <= F.lit(as_of))
-    return latest_per_key(rows).select("ctl_key", "ctl_value", "version")
+    """The control map as it stood at ``as_of``: keys first set later are absent.
+
+    The time applies inside the aggregate, so a malformed line after it still fails the job.
+    """
+    version = F.when(F.col("ingest_ts") <= F.lit(as_of), F.col("version"))
+    latest = F.max_by(F.struct("ctl_value", "version"), version)
+    rows = control_rows(spark, data_dir).groupBy("ctl_key").agg(latest.alias("_l"), F.max(version).alias("_v"))
+    return rows.where(F.col("_v").isNotNull()).select("ctl_key", "_l.ctl_value", "_l.version")
 
 
 CONTROL_SNAPSHOT_AS_OF_SQL = f"""

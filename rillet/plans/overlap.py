@@ -30,7 +30,8 @@ def longest_common_substring(a: Column, b: Column) -> Column:
         return F.when(a.contains(candidate), F.struct(grown.alias("len"), j.alias("end"))).otherwise(acc)
 
     best = F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(b), F.lit(1))), init, step)
-    found = F.substring(b, best["end"] - best["len"] + 1, best["len"])
+    # Bound as an array's element, the search runs once, however often its result is used.
+    found = F.transform(F.array(best), lambda m: F.substring(b, m["end"] - m["len"] + 1, m["len"]))[0]
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("string"))
         .when((F.length(a) == 0) | (F.length(b) == 0), F.lit(""))
@@ -58,6 +59,6 @@ def common_substring_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_overlap_pairs(spark: SparkSession, data_dir: str, min_len: int = 10) -> DataFrame:
     """Pairs sharing a contiguous run of at least ``min_len`` characters, with that run."""
     pairs = _pairs(spark, data_dir).where(F.col("left_text").isNotNull() & F.col("right_text").isNotNull())
-    scored = pairs.select("pair_id", longest_common_substring(F.col("left_text"), F.col("right_text")).alias("lcs"))
-    scored = scored.withColumn("len", F.length("lcs").cast("int"))
-    return scored.where(F.col("len") >= min_len)
+    lcs = longest_common_substring(F.col("left_text"), F.col("right_text"))
+    scored = F.transform(F.array(lcs), lambda s: F.struct(s.alias("lcs"), F.length(s).cast("int").alias("len")))
+    return pairs.select("pair_id", F.inline(F.filter(scored, lambda s: s["len"] >= min_len)))

@@ -34,10 +34,10 @@ def parse_key_value(df: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"), " ")
     bad = F.col("line").isNull() | (F.size(fields) < 2)
     message = F.concat(F.lit("key-value line needs two fields: "), F.coalesce(F.col("line"), F.lit("null")))
-    # The check sits in both parsed columns, so it runs whichever one a job keeps.
     key = F.when(~bad, field(fields, 1)).otherwise(F.raise_error(message).cast("string"))
     value = F.when(~bad, field(fields, 2)).otherwise(F.raise_error(message).cast("string"))
-    return df.withColumn("key", key).withColumn("value", value)
+    # The filter checks every line, also where a job only counts rows.
+    return df.withColumn("key", key).withColumn("value", value).where(F.col("key").isNotNull())
 
 
 def first_word_key(df: DataFrame) -> DataFrame:

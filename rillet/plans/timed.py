@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.parsing import long_or_null
@@ -299,11 +299,17 @@ LATE_ROWS_SIDE_OUTPUT_SQL = (
 )
 
 
+def arrival_delay() -> Column:
+    """Milliseconds from event time to arrival; a difference beyond 64 bits becomes the nearest 64-bit number."""
+    limit = F.when(F.col("ms") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    return F.coalesce(F.try_subtract(ts_to_ms(F.col("ingest_ts")), F.col("ms")), limit)
+
+
 def key_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key: rows, late rows, and the least and greatest arrival delay behind event time."""
     rows = parsed_valid(spark, data_dir).select("kpart", "koffset", "ingest_ts", "key", "ms")
     rows = with_lateness(rows, "ms", DELAY_MS, WINDOW_MS)
-    delay = ts_to_ms(F.col("ingest_ts")) - F.col("ms")
+    delay = arrival_delay()
     return rows.groupBy("key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("is_late"), 1)).alias("late_rows"),
@@ -322,7 +328,7 @@ FROM ({_late_sql(TIMED_VALID_SQL)}) GROUP BY key
 def event_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per hour of arrival: record count and approximate 50th, 95th and 99th percentile delay."""
     rows = parsed_valid(spark, data_dir)
-    delay = ts_to_ms(F.col("ingest_ts")) - F.col("ms")
+    delay = arrival_delay()
     q = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
     agg = rows.groupBy(F.date_trunc("hour", F.col("ingest_ts")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q")

@@ -13,8 +13,8 @@ def _salary(spark, facts, lookup_rows):
 
 
 def test_broadcast_lookup(spark):
-    out = _salary(spark, [("a", 13320.14), ("b", 10540.87), ("c", 12000.0)], [(1, "a", 12), (2, "b", 10)])
-    assert out == pytest.approx({"a": 159841.68, "b": 105408.7, "c": 0.0})
+    out = _salary(spark, [("kiln", 210.5), ("press", 99.25), ("loom", 40.0)], [(1, "press", 3), (2, "kiln", 6)])
+    assert out == pytest.approx({"kiln": 1263.0, "press": 297.75, "loom": 0.0})
 
 
 def test_first_case_insensitive_match_wins_and_keeps_row_count(spark):

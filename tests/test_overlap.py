@@ -22,7 +22,7 @@ def brute(a, b):
 
 @pytest.mark.parametrize(
     "a, b, lcs",
-    [("heeeale", "jeele", "ee"), ("abxcd", "cdyab", "cd"), ("a", "a", "a"), ("abc", "xyz", ""), ("", "a", ""),
+    [("marble", "garbled", "arble"), ("pq-rst", "rst+pq-", "rst"), ("a", "a", "a"), ("abc", "xyz", ""), ("", "a", ""),
      (None, "a", None), ("x😀yz", "😀y", "😀y"), ("Abc", "abc", "bc")],
 )
 def test_lcs_fixture(spark, a, b, lcs):

@@ -4,8 +4,8 @@ from rillet.operators import params, reduce, relational
 
 
 def test_global_sum(spark):
-    df = spark.createDataFrame([(n,) for n in [2, 5, 9, 8, 7, 3]], "n int")
-    assert reduce.global_sum(df, "n").first().total == 34
+    df = spark.createDataFrame([(n,) for n in [14, -3, 40, 0, 6]], "n int")
+    assert reduce.global_sum(df, "n").first().total == 57
 
 
 def test_global_sum_of_nulls_is_null(spark):
@@ -14,75 +14,73 @@ def test_global_sum_of_nulls_is_null(spark):
 
 
 def test_ordered_concat_follows_order_column(spark):
-    df = spark.createDataFrame([(2, " bb girl"), (1, "cc boy"), (3, "")], "ord int, s string").repartition(3)
-    assert reduce.ordered_concat(df, "s", "ord").first().text == "cc boy bb girl"
+    df = spark.createDataFrame([(7, "-fern"), (3, "moss"), (9, "")], "ord int, s string").repartition(3)
+    assert reduce.ordered_concat(df, "s", "ord").first().text == "moss-fern"
 
 
 def test_column_sums(spark):
-    rows = [("a", 23, 174.0), ("b", 17, 184.5), ("c", 18, 174.5), ("d", 16, 194.5), ("e", 17, 184.5), ("f", 18, 174.5)]
-    df = spark.createDataFrame(rows, "name string, age int, height double")
-    out = reduce.column_sums(df, {"age_sum": ("age", "bigint"), "height_sum": ("height", "double")}).first()
-    assert (out.age_sum, out.height_sum) == (109, 1086.5)
+    rows = [("north", 4, 1.25), ("south", 11, 0.5), ("east", 7, 2.75)]
+    df = spark.createDataFrame(rows, "quay string, crates int, depth double")
+    out = reduce.column_sums(df, {"crates_sum": ("crates", "bigint"), "depth_sum": ("depth", "double")}).first()
+    assert (out.crates_sum, out.depth_sum) == (22, 4.5)
 
 
 def test_keyed_sum(spark):
-    df = spark.createDataFrame([("aa", 20), ("aa", 80), ("bb", 30), ("bb", 170)], "word string, count long")
+    df = spark.createDataFrame([("oak", 3), ("elm", -8), ("oak", 12), ("oak", 0)], "word string, count long")
     out = {r.word: r.total for r in reduce.keyed_sum(df, "word", "count", "total").collect()}
-    assert out == {"aa": 100, "bb": 200}
+    assert out == {"oak": 15, "elm": -8}
 
 
 def test_composite_key_reduce(spark):
-    rows = [("bb", "x", 2400.0), ("cc", "y", 2600.0), ("bb", "x", 2700.0), ("bb", "z", 2800.0), (None, "x", 1.0),
-            (None, "x", 2.0)]
+    rows = [("kiln", "day", 12.5), ("press", "night", 9.0), ("kiln", "day", 7.5), ("press", "day", 4.0),
+            ("kiln", "day", 1.0), (None, "day", 1.0), (None, "day", 2.0)]
     df = spark.createDataFrame(rows, "name string, addr string, salary double")
     out = {(r.name, r.addr): (r.name_joined, r.addr_joined, r.salary_sum, r.rows)
            for r in reduce.composite_key_reduce(df, ["name", "addr"], "salary").collect()}
-    assert out[("bb", "x")] == ("bb-bb", "x-x", 5100.0, 2)
-    assert out[("cc", "y")] == ("cc", "y", 2600.0, 1)
-    assert out[("bb", "z")] == ("bb", "z", 2800.0, 1)
-    assert out[(None, "x")] == (None, "x-x", 3.0, 2)
+    assert out[("kiln", "day")] == ("kiln-kiln-kiln", "day-day-day", 21.0, 3)
+    assert out[("press", "night")] == ("press", "night", 9.0, 1)
+    assert out[("press", "day")] == ("press", "day", 4.0, 1)
+    assert out[(None, "day")] == (None, "day-day", 3.0, 2)
 
 
 def test_distinct_pairs(spark):
-    df = spark.createDataFrame([(20, "cc"), (22, "cc"), (22, "bb"), (20, "cc"), (None, None), (None, None)],
+    df = spark.createDataFrame([(1, "pear"), (1, "pear"), (1, "fig"), (5, "fig"), (None, None), (None, None)],
                                "n int, name string")
     assert sorted(reduce.distinct_pairs(df, ["n", "name"]).collect(), key=str) == sorted(
-        [(20, "cc"), (22, "cc"), (22, "bb"), (None, None)], key=str)
+        [(1, "pear"), (1, "fig"), (5, "fig"), (None, None)], key=str)
 
 
 def test_sorted_distinct_positions(spark):
-    rows = [(20, "cc"), (22, "cc"), (22, "bb"), (22, "bb"), (22, "aa"), (18, "cc"), (18, "cc"), (22, "Zz"),
-            (22, None)]
+    rows = [(7, "plum"), (7, "Plum"), (7, None), (7, "plum"), (7, "fig"), (3, "fig"), (3, "fig"), (4, "date")]
     df = spark.createDataFrame(rows, "n int, name string").repartition(3)
     out = {(r.n, r.name): r.pos for r in reduce.sorted_distinct_positions(df, "n", "name").collect()}
-    assert out == {(18, "cc"): 1, (20, "cc"): 1, (22, None): 1, (22, "Zz"): 2, (22, "aa"): 3, (22, "bb"): 4,
-                   (22, "cc"): 5}
+    assert out == {(3, "fig"): 1, (4, "date"): 1, (7, None): 1, (7, "Plum"): 2, (7, "fig"): 3, (7, "plum"): 4}
 
 
 def test_table_steps(spark):
-    df = spark.createDataFrame([("A", 1, 10), ("B", 2, 20), ("A", 3, 100), ("C", 4, 500)], "a string, b int, c int")
+    df = spark.createDataFrame([("rye", 6, 31), ("oat", 2, 17), ("rye", 1, 8)], "a string, b int, c int")
     alias = relational.project_with_alias(df, ["a", "b"], {"b": "dd"})
     assert alias.columns == ["a", "dd"]
     renamed = relational.rename_by_position(df, ["a1", "a2", "a3"]).select("a2", "a3")
-    assert sorted(tuple(r) for r in renamed.collect()) == [(1, 10), (2, 20), (3, 100), (4, 500)]
-    kept = relational.filter_chain(df, F.col("a") == "A", F.col("b") >= 3).collect()
-    assert [tuple(r) for r in kept] == [("A", 3, 100)]
+    assert sorted(tuple(r) for r in renamed.collect()) == [(1, 8), (2, 17), (6, 31)]
+    kept = relational.filter_chain(df, F.col("a") == "rye", F.col("b") >= 3).collect()
+    assert [tuple(r) for r in kept] == [("rye", 6, 31)]
 
 
 def test_register_scan_roundtrip(spark):
-    df = spark.createDataFrame([(i,) for i in range(1, 100)], "num int")
+    df = spark.createDataFrame([(i * i,) for i in range(40)], "num int")
     relational.register(df, "rillet_numbers")
     back = relational.scan(spark, "rillet_numbers")
-    assert sorted(r.num for r in back.collect()) == list(range(1, 100))
+    assert sorted(r.num for r in back.collect()) == [i * i for i in range(40)]
 
 
 def test_params(spark):
-    df = spark.createDataFrame([(4345.2,), (2123.5,), (None,)], "salary double")
-    out = sorted((r.salary for r in params.add_amount(df, "salary", 1000).collect()), key=lambda v: (v is None, v))
-    assert out[:2] == [3123.5, 5345.2] and out[2] is None
-    df2 = spark.createDataFrame([("a", 1356.67), ("b", 1476.67)], "name string, salary double")
-    scaled = {r.name: round(r.salary, 2) for r in params.scale_field(df2, "salary", 4).collect()}
-    assert scaled == {"a": 5426.68, "b": 5906.68}
+    df = spark.createDataFrame([(812.5,), (90.25,), (None,)], "salary double")
+    out = sorted((r.salary for r in params.add_amount(df, "salary", 250).collect()), key=lambda v: (v is None, v))
+    assert out[:2] == [340.25, 1062.5] and out[2] is None
+    df2 = spark.createDataFrame([("p", 11.5), ("q", 20.25)], "name string, salary double")
+    scaled = {r.name: round(r.salary, 2) for r in params.scale_field(df2, "salary", 3).collect()}
+    assert scaled == {"p": 34.5, "q": 60.75}
 
 
 def test_ordered_concat_across_many_ranges(spark):
