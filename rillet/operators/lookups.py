@@ -2,9 +2,9 @@
 
 A plain join against a lookup with repeated names would multiply rows, so
 each lookup is first reduced to one value per lower-cased name with an
-explicit order, and only then joined.  The reduced lookup is broadcast after
-its row count has been checked; above the limit the join falls back to a
-shuffle join, which adaptive execution splits if a name is hot.
+explicit order, and only then joined.  Spark broadcasts the reduced lookup
+when its size is below ``spark.sql.autoBroadcastJoinThreshold``; a larger one
+takes a shuffle join, which adaptive execution splits if a name is hot.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rillet.functions.parsing import int32_or_null, trim_control
 from rillet.functions.text import field, split_fields
 
-# Largest reduced lookup that is broadcast to every task; a session can set
+# Largest control history that is broadcast to every task; a session can set
 # spark.rillet.broadcastRowLimit instead.
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_LIMIT_KEY = "spark.rillet.broadcastRowLimit"
@@ -81,7 +81,7 @@ def multiply_by_lookup(facts: DataFrame, name_col: str, measure: str, lookup: Da
     Each fact row gives exactly one output row.  ``miss_value`` is the result
     for a row without a match (default: ``measure`` times zero).
     """
-    small = sized_broadcast(lookup.select("name_key", F.col(factor).alias("_factor")))
+    small = lookup.select("name_key", F.col(factor).alias("_factor"))
     joined = facts.join(small, fold_name(facts[name_col]) == small["name_key"], "left")
     product = F.col(measure) * F.col("_factor")
     if miss_value is None:

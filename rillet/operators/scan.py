@@ -41,13 +41,16 @@ _LONG_MIN = np.iinfo(np.int64).min
 # Bytes of input per scan partition aimed for when the count is not given.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 MAX_SCAN_PARTITIONS = 50_000
+# Spark gives inputs of unknown size, such as most streams, an estimate near the largest long.
+UNKNOWN_BYTES = 1 << 54
 
 
 def _estimated_bytes(df: DataFrame) -> int | None:
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
+    return size if size < UNKNOWN_BYTES else None
 
 
 def scan_partitions(df: DataFrame, num_partitions: int | None = None) -> int:

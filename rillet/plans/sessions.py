@@ -90,16 +90,19 @@ FROM (SELECT *, {_SPLIT} AS f FROM (SELECT DISTINCT kpart, koffset, line FROM le
 """
 
 
+def nothing_of(parsed: DataFrame) -> DataFrame:
+    """No row of ``parsed``, after every line was read and checked (a parsed line always has a value)."""
+    return parsed.where(F.col("value").isNull())
+
+
 def merged_stream_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both streams merged through their own handlers: left emits its key, right emits nothing.
 
-    The right handler's empty output lets the optimizer drop the right branch.
+    The right handler still reads and checks every line, copies included.
     """
     left = parse_key_value(left_records(spark, data_dir)).select("kpart", "koffset", "key")
-    right = parse_key_value(right_records(spark, data_dir))
-    silent = right.select(
-        F.lit(None).cast("int").alias("kpart"), F.lit(None).cast("bigint").alias("koffset"), "key"
-    ).where(F.lit(False))
+    right = nothing_of(parse_key_value(read_table(spark, data_dir, "right_lines")))
+    silent = right.select(F.lit(None).cast("int").alias("kpart"), F.lit(None).cast("bigint").alias("koffset"), "key")
     return left.unionByName(silent)
 
 

@@ -7,8 +7,7 @@ rows, so they meet in one task and are merged map-side first, and the
 spread is even however skewed the message contents are (the record name is
 unique).  Grouping on whole rows keeps the aggregate hash-based; keeping
 "any row per name" would need a sort-based aggregate over text buffers.
-In a stream the same step keeps its state only for a bounded delay of
-broker time.
+In a stream the same step keeps the names of all records as its state.
 
 ``kafka_records`` is the production source: it maps Kafka's record columns to
 the same layout.  It needs the Kafka connector on the classpath.
@@ -46,9 +45,10 @@ def stream_records_once(
 
     Every record counts once, however late it or its copy arrives, so the
     state holds the names of all records.  ``delay`` is the watermark on
-    ``ingest_ts`` for windows and sessions that follow; it drops nothing here.
+    ``ingest_ts`` for windows and sessions that follow.  It is set after the
+    duplicates are dropped, as that step would drop late rows with them.
     """
-    return df.withWatermark("ingest_ts", delay).dropDuplicates(list(name_cols))
+    return df.dropDuplicates(list(name_cols)).withWatermark("ingest_ts", delay)
 
 
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "earliest") -> DataFrame:

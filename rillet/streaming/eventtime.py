@@ -91,6 +91,7 @@ def _lateness_batch(out: str, delay_ms: int, window_ms: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        batch.count()  # stores the batch, so that the scan is sized by what it holds
         carry = _carry_before(spark, maxima_path, batch_id)
         parsed = timedlines.lenient(batch).select("kpart", "koffset", "ingest_ts", "key", "ms")
         if carry is not None:

@@ -1,4 +1,4 @@
-"""Running streaming queries to the end of the available input."""
+"""Running streaming queries: to the end of the available input, or until they are stopped."""
 
 from __future__ import annotations
 
@@ -49,6 +49,7 @@ SHUFFLE_KEY = "spark.sql.shuffle.partitions"
 
 
 STATE_PARTITIONS_KEY = "spark.rillet.stream.statePartitions"
+INTERVAL_KEY = "spark.rillet.stream.interval"
 
 
 def default_state_partitions(spark: SparkSession) -> int:
@@ -57,9 +58,14 @@ def default_state_partitions(spark: SparkSession) -> int:
     return int(configured) if configured else cores(spark)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None,
+                  interval: str | None = None) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``.
 
+    With an ``interval`` such as ``"10 seconds"`` (default: the session's
+    ``spark.rillet.stream.interval``) the query instead keeps running, one
+    micro-batch per interval, and the call returns when the query is stopped.
+
     A stream's stateful operators keep the partition count they first
     started with (it is stored in the checkpoint).  That count is
     ``state_partitions`` (default: :func:`default_state_partitions`), set only
@@ -68,10 +74,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: i
     """
     spark = writer._spark
     parts = int(state_partitions or default_state_partitions(spark))
+    interval = interval or spark.conf.get(INTERVAL_KEY, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     previous = spark.conf.get(SHUFFLE_KEY)
     spark.conf.set(SHUFFLE_KEY, str(parts))
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         spark.conf.set(SHUFFLE_KEY, previous)
     query.awaitTermination()

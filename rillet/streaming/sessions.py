@@ -1,11 +1,10 @@
 """The two-stream session join as a live stream.
 
-Both line streams are deduplicated by record name within a watermark on
-arrival time, parsed, tagged with their side and unioned; Spark's session
+Both line streams are deduplicated by record name, parsed, tagged with their side and unioned; Spark's session
 window (30 s gap, so rows exactly one gap apart stay together) collects
 each side's values, and in append mode a session is emitted once, after
-the watermark passes its end.  Pairs are formed from the closed session's
-two lists.  State and offsets are in the checkpoint, so a restart repeats
+the watermark passes its end.  A closed session's left values, then its
+right values, are expanded to rows, so no row ever holds all its pairs.  State and offsets are in the checkpoint, so a restart repeats
 no pair.
 """
 
@@ -16,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.plans.sessions import parse_key_value
+from rillet.plans.sessions import nothing_of, parse_key_value
 from rillet.session import work_dir
 from rillet.sources.queue import stream_records_once
 from rillet.streaming.runs import run_available, stream_source, table_glob
@@ -45,14 +44,12 @@ def session_join_stream(spark: SparkSession, left_source: str | DataFrame, right
         F.collect_list(F.when(F.col("side") == "L", left_item)).alias("_l"),
         F.collect_list(F.when(F.col("side") == "R", right_item)).alias("_r"),
     )
-    pairs = F.flatten(F.transform(F.col("_l"), lambda lv: F.transform(F.col("_r"), lambda rv: F.struct(
-        lv["kpart"].alias("left_kpart"), lv["koffset"].alias("left_koffset"),
-        rv["file_name"].alias("right_file_name"), rv["line_no"].alias("right_line_no"),
-        lv["value"].alias("left_value"), rv["value"].alias("right_value")))))
-    rows = agg.select("key", F.col("s.start").alias("session_start"), F.explode(pairs).alias("p")).select(
-        "key", "session_start", "p.left_kpart", "p.left_koffset", "p.right_file_name", "p.right_line_no",
-        "p.left_value", "p.right_value",
-        F.concat(F.col("p.left_value"), F.lit(" <=> "), F.col("p.right_value")).alias("pair"),
+    lefts = agg.select("key", F.col("s.start").alias("session_start"), "_r", F.explode("_l").alias("l"))
+    rows = lefts.select("key", "session_start", "l", F.explode("_r").alias("r")).select(
+        "key", "session_start", F.col("l.kpart").alias("left_kpart"), F.col("l.koffset").alias("left_koffset"),
+        F.col("r.file_name").alias("right_file_name"), F.col("r.line_no").alias("right_line_no"),
+        F.col("l.value").alias("left_value"), F.col("r.value").alias("right_value"),
+        F.concat(F.col("l.value"), F.lit(" <=> "), F.col("r.value")).alias("pair"),
     )
     run_available(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
@@ -81,13 +78,12 @@ def merged_keys_stream(spark: SparkSession, left_source: str | DataFrame, right_
                        delay: str = DEDUP_DELAY) -> None:
     """Both line streams connected, each through its own handler: left emits its key, right nothing.
 
-    The right handler emits nothing, so the optimizer removes the right
-    branch and the output is the left keys alone.
+    The right handler still reads and checks every line.
     """
     left = stream_records_once(stream_source(spark, left_source, "left_msgs"), delay)
     right = stream_records_once(stream_source(spark, right_source, "right_lines"), delay, ("file_name", "line_no"))
     emitted = parse_key_value(left).select("kpart", "koffset", "key")
-    silent = parse_key_value(right).where(F.lit(False)).select(
+    silent = nothing_of(parse_key_value(right)).select(
         F.lit(None).cast("int").alias("kpart"), F.lit(None).cast("bigint").alias("koffset"), "key"
     )
     run_available(emitted.unionByName(silent).writeStream.format("parquet").option("path", out)

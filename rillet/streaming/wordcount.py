@@ -1,6 +1,6 @@
 """Streaming word counts: running totals upserted into a hash, and windowed counts.
 
-Records are deduplicated by name within a watermark on arrival time before
+Records are deduplicated by name, however late they arrive, before
 they are split, so a replayed copy never counts twice; offsets, dedup state
 and counts are all in the checkpoint, so a stopped job resumes without
 recounting.
@@ -29,13 +29,15 @@ def stream_tokens(spark: SparkSession, source: str | DataFrame, delay: str = DED
     return tokens(records, keep=("kpart", "koffset", "ingest_ts"))
 
 
-def running_counts_to_hash(spark: SparkSession, source: str | DataFrame, store: FileHash | None, checkpoint: str,
+def running_counts_to_hash(spark: SparkSession, source: str | DataFrame, store: FileHash | str | None, checkpoint: str,
                            writer=None, delay: str = DEDUP_DELAY, max_files_per_trigger: int | None = None) -> None:
     """Running count per token in update mode; each micro-batch upserts changed totals as text.
 
     ``writer`` overrides the sink (for example a Redis hash writer); by
-    default the totals go to ``store``.
+    default the totals go to ``store``, a hash or the folder to keep one in.
     """
+    if isinstance(store, str):
+        store = FileHash(store, HASH_NAME)
     counts = stream_tokens(spark, source, delay, max_files_per_trigger).groupBy("word").agg(
         F.count(F.lit(1)).alias("total")
     )

@@ -44,11 +44,12 @@ def test_side_file_lookup(spark, lines, expected):
 
 
 def test_lookup_over_the_broadcast_limit_gives_the_same_rows(spark):
-    from rillet.operators.lookups import BROADCAST_LIMIT_KEY
-
-    spark.conf.set(BROADCAST_LIMIT_KEY, "1")
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for key in limits:
+        spark.conf.set(key, "-1")
     try:
         out = _salary(spark, [("a", 10.0), ("b", 1.0), ("c", 2.0)], [(1, "a", 2), (2, "b", 3), (3, "A", 9)])
     finally:
-        spark.conf.unset(BROADCAST_LIMIT_KEY)
+        for key in limits:
+            spark.conf.unset(key)
     assert out == {"a": 20.0, "b": 3.0, "c": 0.0}

@@ -2,11 +2,14 @@
 
 import os
 import tempfile
+import threading
+import time
 from datetime import datetime, timedelta, timezone
 
 from rillet.sinks.kv import FileHash
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming import eventtime, feeds, sessions, wordcount
+from rillet.streaming.runs import INTERVAL_KEY
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -213,3 +216,65 @@ def test_state_partitions_follow_the_session_setting(spark):
     finally:
         spark.conf.unset(STATE_PARTITIONS_KEY)
     assert default_state_partitions(spark) == spark.sparkContext.defaultParallelism
+
+
+def test_records_far_behind_are_kept_across_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="run-behind-")
+    src, out, cp = os.path.join(base, "in"), os.path.join(base, "out"), os.path.join(base, "cp")
+    ahead = [(0, i, T0 + timedelta(hours=i), "acct-1 5") for i in range(4)]
+    behind = [(1, i, T0 + timedelta(minutes=i), "acct-2 5") for i in range(4)]
+    for index, rows in enumerate((ahead, behind + ahead[:1])):
+        _land(spark, src, "keyed_msgs", rows, index)
+        feeds.ingest_records_once(spark, src, "keyed_msgs", out, cp)
+    got = sorted((r.kpart, r.koffset) for r in spark.read.parquet(out).collect())
+    assert got == [(p, i) for p in (0, 1) for i in range(4)]
+
+
+def test_old_files_are_read(spark):
+    base = tempfile.mkdtemp(prefix="run-old-")
+    src, out, cp = os.path.join(base, "in"), os.path.join(base, "out"), os.path.join(base, "cp")
+    for index in (10 * 86_400, 0):  # the second file to land is ten days older
+        _land(spark, src, "keyed_msgs", [(0, index, T0, "acct-1 5")], index)
+        feeds.ingest_records_once(spark, src, "keyed_msgs", out, cp)
+    assert sorted(r.koffset for r in spark.read.parquet(out).collect()) == [0, 10 * 86_400]
+
+
+def test_job_with_an_interval_runs_until_stopped(spark):
+    base = tempfile.mkdtemp(prefix="run-on-")
+    src, store = os.path.join(base, "in"), FileHash(os.path.join(base, "store"), "counts")
+
+    def totals_become(expected):
+        end = time.monotonic() + 60
+        while time.monotonic() < end:
+            if os.path.isdir(store.path) and dict(wordcount.read_hash_totals(spark, store).collect()) == expected:
+                return True
+            time.sleep(0.5)
+        return False
+
+    _land(spark, src, "word_msgs", _words([(0, 0, "a b")]), 0)
+    spark.conf.set(INTERVAL_KEY, "1 second")
+    try:
+        job = threading.Thread(target=wordcount.running_counts_to_hash, args=(spark, src, store, os.path.join(base, "cp")))
+        job.start()
+        assert totals_become({"a": "1", "b": "1"})
+        _land(spark, src, "word_msgs", _words([(1, 1, "a")]), 1)
+        assert totals_become({"a": "2", "b": "1"})
+    finally:
+        spark.conf.unset(INTERVAL_KEY)
+        for query in spark.streams.active:
+            query.stop()
+    job.join(30)
+    assert not job.is_alive()
+
+
+def test_scan_of_a_stream_of_unknown_size_takes_few_partitions(spark):
+    from rillet.operators.scan import scan_partitions
+
+    rows = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 100).load()
+    found = []
+    query = rows.writeStream.foreachBatch(lambda batch, i: found.append(scan_partitions(batch))).start()
+    end = time.monotonic() + 60
+    while not found and time.monotonic() < end:
+        time.sleep(0.2)
+    query.stop()
+    assert found and found[0] <= 4
