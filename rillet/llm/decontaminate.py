@@ -1,11 +1,12 @@
 """Texts that hold benchmark items, also slightly changed ones.
 
-The search works on item-sized windows of every text.  A window is worth a
-look where two word pairs of an item stand in the item's own arrangement.  After
-the first of these pairs, the CGK random walk turns window and item into
-strings whose Hamming distance follows their edit distance, so that samples of a
-few positions, repeated until the wanted recall is reached, sort out what is not
-similar.  The edit distance of what remains is computed exactly.
+The search starts from seeds: two short runs of an item's letters that stand in
+a text with at most one other letter between them, on either side.  Changes
+spread over every word leave such seeds as well as a replaced passage does.
+Items are cut into tiles of up to 32 letters.  Where the tile of a seed is
+similar to the text around it, all tiles of the item are compared with the text;
+their distances together never exceed that of the item, so this drops nothing
+that is similar enough.  The edit distance of what remains is computed exactly.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.llm.textarrays import LOWER, SPACE, Slab, slabs, words_of
+from rillet.llm.textarrays import BASE, LOWER, SPACE, Slab, slabs, words_of
 
-PAIR_BITS = 20
-SAMPLE = 8  # positions compared at a time
-WALKS = 6
+KEY_BITS = 21
+HALVES = (4, 3)  # letters in each run of a seed: fewer where more would miss too many items
+TILE = 32
+CLASSES = 32  # letters with equal low bits count as equal until the last step
+NEAR = 8  # starts so close together are tried as one
+STRIDE = 1 << 16
 FEWEST_WORDS = 5
 
 
@@ -37,26 +41,6 @@ def plain(slab: Slab) -> Slab:
     return Slab(slab.first_row, np.where(space, np.uint8(32), LOWER[slab.data])[keep], marks[slab.bounds])
 
 
-def embed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps: np.ndarray, seed: int) -> np.ndarray:
-    """Letters that random walks over windows of ``data`` meet at the (ascending) ``steps``; 0 after a window's end.
-
-    Each step stays or moves on by a coin for the step and the letter, the
-    same for all windows, so walks over similar texts fall back into step.
-    """
-    coins = np.random.default_rng(seed).integers(0, 2, (int(steps[-1]) + 1, 256), dtype=np.int64)
-    data = np.append(data, np.uint8(0))
-    at, end, out = starts.astype(np.int64), starts + lengths, np.zeros((len(steps), len(starts)), np.uint8)
-    k = 0
-    for step in range(int(steps[-1]) + 1):
-        letter = data[np.minimum(at, len(data) - 1)]
-        letter[at >= end] = 0
-        while k < len(steps) and steps[k] == step:
-            out[k] = letter
-            k += 1
-        at += coins[step, letter]
-    return out
-
-
 def edit_distance(item: bytes, text: bytes) -> int:
     """Fewest edits between ``item`` and any part of ``text``, by bit-parallel dynamic programming."""
     masks: dict[int, int] = {}
@@ -86,18 +70,32 @@ class Items:
 
     ids: list
     texts: list[bytes]
-    share: float
-    pairs: np.ndarray  # sorted hashes of neighbouring words
-    pair_item: np.ndarray
-    pair_word: np.ndarray
-    pair_end: np.ndarray  # in bytes from the start of the item
-    maybe: np.ndarray  # by the first bits of a hash, whether any pair has them
-    steps: np.ndarray
-    samples: np.ndarray
-    data: np.ndarray  # all texts in a row
+    most: np.ndarray  # edits allowed in each item
+    half: int
+    keys: np.ndarray  # sorted hashes of seeds
+    places: np.ndarray  # of the seeds, in all texts in a row
+    buckets: np.ndarray  # by the first bits of a hash, where its seeds start
+    filled: np.ndarray
+    item: np.ndarray  # by place
+    tile: np.ndarray  # by place
+    first_tile: np.ndarray  # of each item
+    tile_start: np.ndarray  # in its item
+    tile_most: np.ndarray
+    masks: np.ndarray  # by tile and class of letters, where the tile has them
     bounds: np.ndarray
 
 
+def seed_keys(data: np.ndarray, half: int, gap: int) -> np.ndarray:
+    """Hash of the two runs of ``half`` letters, ``gap`` letters apart, that start at each place."""
+    count = len(data) - 2 * half - gap + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    runs = np.zeros(len(data) - half + 1, np.uint32)
+    for k in range(half):
+        runs = runs << np.uint32(8) | data[k : k + len(runs)]
+    return (runs[:count].astype(np.uint64) << np.uint64(32) | runs[half + gap :]) * np.uint64(BASE)
+
+
 def prepare(ids: list, texts: list[str | None], share: float, recall: float) -> Items | None:
     """Search tables for the items of at least five words; None if there is none."""
     slab = plain(next(slabs(pa.array(texts, pa.string()), 1 << 62)))
@@ -106,93 +104,155 @@ def prepare(ids: list, texts: list[str | None], share: float, recall: float) ->
     if not len(keep):
         return None
     texts = [slab.data[words.starts[words.first[k]] : words.ends[words.first[k + 1] - 1]].tobytes() for k in keep]
-    at, value = words.grams(2)
-    known = np.isin(words.row[at], keep)
-    at, value = at[known], value[known]
-    order = np.argsort(value)
-    maybe = np.zeros(1 << PAIR_BITS, bool)
-    maybe[(value >> np.uint64(64 - PAIR_BITS)).astype(np.int64)] = True
-    item = np.searchsorted(keep, words.row[at])
-    first = words.first[words.row[at]]
-    lengths = np.array([len(t) for t in texts])
-    steps = np.arange(2 * int(lengths.min()))
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
-    tables = [a[order] for a in (value, item, at - first, words.ends[at + 1] - words.starts[first])]
 
-    # agreement of items with copies at the largest distance tells how many samples the recall takes
+    # copies at the largest distance tell how short the seeds have to be
     rng = np.random.default_rng(11)
-    trial = [texts[k] for k in rng.integers(0, len(texts), 300)]
+    trial = rng.integers(0, len(texts), 300)
     changed = []
-    for text in trial:
-        letters = list(text)
+    for k in trial:
+        letters = list(texts[k])
         for place in sorted(rng.permutation(len(letters))[: int(share * len(letters))], reverse=True):
             letters[place : place + 1] = [[], [letters[place], 101], [97 + int(rng.integers(26))]][int(rng.integers(3))]
         changed.append(bytes(letters))
-    equal = _embed_all(trial, steps) == _embed_all(changed, steps)
-    chance = equal.reshape(WALKS, len(steps), -1).mean(axis=1) ** SAMPLE
-    repeats = 8
-    while (1 - ((1 - chance) ** repeats).prod(axis=0)).mean() < recall and repeats < 200:
-        repeats += 8
-    samples = rng.integers(0, len(steps), (WALKS, repeats, SAMPLE)) + len(steps) * np.arange(WALKS)[:, None, None]
-    return Items([ids[k] for k in keep], texts, share, *tables, maybe, steps, samples.reshape(-1, SAMPLE), np.frombuffer(b"".join(texts), np.uint8), bounds)
+    copies = Slab(0, np.frombuffer(b"".join(changed), np.uint8), np.cumsum([0, *map(len, changed)]))
+    for half in HALVES:
+        items = _tables([ids[k] for k in keep], texts, share, half)
+        if sum(k in found for k, found in zip(trial, search(copies, items), strict=True)) >= recall * len(trial):
+            break
+    return items
 
 
-def walks(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Several independent embeddings, one below the other: where one walk loses its way, another may not."""
-    return np.concatenate([embed(data, starts, lengths, steps, seed) for seed in range(WALKS)])
+def _tables(ids: list, texts: list[bytes], share: float, half: int) -> Items:
+    data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    item = np.repeat(np.arange(len(texts)), lengths)
+    inside = np.arange(len(data)) - bounds[item]
+
+    tiles = -(-lengths // TILE)
+    first_tile = np.concatenate([[0], np.cumsum(tiles)])
+    tile = first_tile[item] + inside * tiles[item] // lengths[item]
+    begin = np.searchsorted(tile, np.arange(first_tile[-1] + 1))
+    size = np.diff(begin)
+    masks = np.zeros((len(size), CLASSES), np.uint32)
+    np.bitwise_or.at(masks, (tile, data % CLASSES), np.uint32(1) << (np.arange(len(data)) - begin[tile]).astype(np.uint32))
+    masks |= (0xFFFFFFFF << size & 0xFFFFFFFF).astype(np.uint32)[:, None]  # what a short tile lacks fits any letter
+
+    keys, places = [], []
+    for gap in (0, 1):
+        key = seed_keys(data, half, gap)
+        whole = np.flatnonzero(item[: len(key)] == item[len(data) - len(key) :])
+        keys.append(key[whole])
+        places.append(whole)
+    key, place = np.concatenate(keys), np.concatenate(places)
+    order = np.argsort(key)
+    buckets = np.searchsorted(key[order] >> np.uint64(64 - KEY_BITS), np.arange((1 << KEY_BITS) + 1, dtype=np.uint64))
+    most = (share * lengths).astype(np.int64)
+    tile_most = np.ceil(1.5 * share * size).astype(np.int64)
+    return Items(ids, texts, most, half, key[order], place[order], buckets, np.diff(buckets) > 0, item, tile, first_tile, inside[begin[:-1]], tile_most, masks.ravel(), bounds)
+
+
+def tile_distances(masks: np.ndarray, tile: np.ndarray, text: np.ndarray, starts: np.ndarray, slack: np.ndarray) -> np.ndarray:
+    """Fewest edits between each tile and any part of the text that begins up to ``slack`` letters from its start."""
+    out = np.zeros(len(tile), np.int64)
+    for k in range(0, len(tile), 1 << 12):
+        part = slice(k, k + (1 << 12))
+        base, around = tile[part] * CLASSES, int(slack[part].max())
+        at = starts[part] - around
+        up, down = np.full(len(base), 0xFFFFFFFF, np.uint32), np.zeros(len(base), np.uint32)
+        score = np.full(len(base), TILE, np.uint32)
+        best = score.copy()
+        for _ in range(TILE + 2 * around):
+            match = masks.take(base + text.take(at, mode="clip"), mode="clip")
+            at += 1
+            across = match & up
+            across += up
+            across ^= up
+            across |= match
+            match |= down
+            more = across | up
+            np.invert(more, out=more)
+            more |= down
+            across &= up
+            score += more >> 31
+            score -= across >> 31
+            np.minimum(best, score, out=best)
+            more <<= 1
+            across <<= 1
+            np.bitwise_and(more, match, out=down)
+            match |= more
+            np.invert(match, out=up)
+            up |= across
+        out[part] = best
+    return out
+
 
+def _seeds(data: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Where seeds of the items stand in ``data``, and their places in the items."""
+    found, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for begin in range(0, len(data), STRIDE):
+        for gap in (0, 1):
+            key = seed_keys(data[begin : begin + STRIDE + 2 * items.half + gap - 1], items.half, gap)
+            bucket = (key >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+            at = np.flatnonzero(items.filled.take(bucket))
+            low, high = items.buckets[bucket[at]], items.buckets[bucket[at] + 1]
+            count = high - low
+            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            at = np.repeat(at, count)
+            same = items.keys[entry] == key[at]
+            found.append(at[same] + begin)
+            places.append(items.places[entry[same]])
+    return np.concatenate(found), np.concatenate(places)
 
-def _embed_all(texts: list[bytes], steps: np.ndarray) -> np.ndarray:
-    lengths = np.array([len(t) for t in texts])
-    return walks(np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths, lengths, steps)
+
+def _distinct(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    both = np.sort(major << 32 | minor)
+    both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+    return both >> 32, both & 0xFFFFFFFF
 
 
 def search(slab: Slab, items: Items) -> list[dict[int, int]]:
     """For each text the items that it holds, with their edit distance."""
     slab = plain(slab)
-    words = words_of(slab)
     out: list[dict[int, int]] = [{} for _ in range(slab.rows)]
-    at, value = words.grams(2)
-    hit = items.maybe[(value >> np.uint64(64 - PAIR_BITS)).astype(np.int64)]
-    at, value = at[hit], value[hit]
-    low, high = np.searchsorted(items.pairs, value), np.searchsorted(items.pairs, value, side="right")
-    count = high - low
-    entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-    at = np.repeat(at, count)
-    item, begin, row, skipped = items.pair_item[entry], at - items.pair_word[entry], words.row[at], items.pair_end[entry]
-
-    # two pairs of an item whose beginnings lie within a few words; of pairs with one beginning, the first
-    order = np.lexsort((at, begin, item, row))
-    row, item, begin, at, skipped = (a[order] for a in (row, item, begin, at, skipped))
-    near = (row[1:] == row[:-1]) & (item[1:] == item[:-1]) & (begin[1:] - begin[:-1] <= 4)
-    again = np.append(False, near & (begin[1:] == begin[:-1]))[: len(row)]
-    chosen = (np.append(near, False) | np.append(False, near))[: len(row)] & ~again
-    row, item, at, skipped = (a[chosen] for a in (row, item, at, skipped))
-    if not len(row):
-        return out
-
-    lengths = np.diff(items.bounds)[item]
-    starts = words.ends[at + 1]
-    for k in range(0, len(row), 1 << 14):
-        part = slice(k, k + (1 << 14))
-        ahead = lengths[part] - skipped[part]
-        here = walks(slab.data, starts[part], np.minimum(ahead, slab.bounds[row[part] + 1] - starts[part]), items.steps)
-        equal = (here == walks(items.data, items.bounds[item[part]] + skipped[part], ahead, items.steps)) & (here > 0)
-        passed = np.zeros(equal.shape[1], bool)
-        for sample in items.samples:
-            passed |= equal[sample].all(axis=0)
-        for c in np.flatnonzero(passed) + k:
-            text, most = items.texts[item[c]], int(items.share * lengths[c])
-            if out[row[c]].get(item[c], most + 1) == 0:
-                continue
-            start = starts[c] - skipped[c]
-            low_end, high_end = max(slab.bounds[row[c]], start - most - 32), min(slab.bounds[row[c] + 1], start + lengths[c] + most + 32)
-            distance = edit_distance(text, slab.data[low_end:high_end].tobytes())
-            if distance <= most:
-                out[row[c]][item[c]] = min(distance, out[row[c]].get(item[c], distance))
+    lengths = np.diff(items.bounds)
+    margin = 2 * int(lengths.max()) + 2 * TILE
+    text = np.concatenate([np.zeros(margin, np.uint8), slab.data % CLASSES, np.zeros(margin, np.uint8)])
+
+    at, place = _seeds(slab.data, items)
+    tile = items.tile[place + items.half]
+    start = at + margin - (place - items.bounds[items.item[place]])  # of the item, if nothing before the seed has changed
+    start, tile = _distinct((start + items.tile_start[tile]) // NEAR, tile)
+    start = start * NEAR + NEAR // 2
+    close = tile_distances(items.masks, tile, text, start, np.full(len(tile), NEAR)) <= items.tile_most[tile]
+    start, tile = start[close], tile[close]
+
+    item = np.searchsorted(items.first_tile, tile, side="right") - 1
+    item, start = _distinct(item, (start - items.tile_start[tile]) // NEAR)
+    start = start * NEAR + NEAR // 2
+    order = np.argsort(items.most[item], kind="stable")
+    item, start = item[order], start[order]
+    for k in range(0, len(item), 1 << 12):
+        here, begin = item[k : k + (1 << 12)], start[k : k + (1 << 12)]
+        count = np.diff(items.first_tile)[here]
+        first = np.cumsum(count) - count
+        tile = np.repeat(items.first_tile[here] - first, count) + np.arange(count.sum())
+        apart = tile_distances(items.masks, tile, text, np.repeat(begin, count) + items.tile_start[tile], np.repeat(items.most[here] + NEAR, count))
+        for c in np.flatnonzero(np.add.reduceat(apart, first) <= items.most[here]):
+            _compare(slab, items, int(here[c]), int(begin[c]) - margin, out)
     return out
 
 
+def _compare(slab: Slab, items: Items, item: int, start: int, out: list[dict[int, int]]) -> None:
+    """Note the item's exact distance in each text that it could lie in when it starts near ``start``."""
+    text, most = items.texts[item], int(items.most[item])
+    low, high = start - most - 2 * NEAR, start + len(text) + most + 2 * NEAR
+    for row in range(max(0, int(np.searchsorted(slab.bounds, low, side="right")) - 1), int(np.searchsorted(slab.bounds, high))):
+        if row < slab.rows and out[row].get(item, 1) > 0:
+            distance = edit_distance(text, slab.data[max(low, slab.bounds[row]) : min(high, slab.bounds[row + 1])].tobytes())
+            if distance <= most:
+                out[row][item] = min(distance, out[row].get(item, distance))
+
+
 def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", share: float = 0.2, recall: float = 0.95, block: int = 20_000) -> DataFrame:
     """The columns ``keep`` of every row as the struct ``row``, and the benchmark items in its text as ``leaks``.
 

@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rillet.llm import decontaminate, extraction, jaccard, quality, sharding, suffixes, tokenfiles
+from rillet.llm.textarrays import slabs
 
 
 def _texts() -> list[tuple[int | None, str | None]]:
@@ -97,3 +99,19 @@ def test_benchmark_items_with_changed_letters_are_found(spark, share):
     assert len(rows) == 122
     assert found <= {(k, k) for k in range(60)}
     assert len(found) >= 57
+
+
+def _items_found(change) -> int:
+    """How many of 60 items of 58 words are found in longer texts after ``change`` of their words; all text is made up here."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 8))) for _ in range(3000)]
+    items = [rng.choices(words, k=58) for _ in range(60)]
+    short = " ".join(rng.choices(words, k=12))
+    texts = [" ".join([*rng.choices(words, k=40), *change(item, rng, words), *rng.choices(words, k=40)]) for item in items]
+    tables = decontaminate.prepare([*range(60), 60], [*map(" ".join, items), short], 0.2, 0.95)
+    found = [here for slab in slabs(pa.array(texts)) for here in decontaminate.search(slab, tables)]
+    return sum(k in here for k, here in enumerate(found))
+
+
+def test_benchmark_items_with_a_replaced_passage_are_found():
+    assert _items_found(lambda item, rng, words: [*item[:2], *rng.choices(words, k=8), *item[10:]]) >= 57
