@@ -115,3 +115,7 @@ def _items_found(change) -> int:
 
 def test_benchmark_items_with_a_replaced_passage_are_found():
     assert _items_found(lambda item, rng, words: [*item[:2], *rng.choices(words, k=8), *item[10:]]) >= 57
+
+
+def test_benchmark_items_with_a_letter_changed_in_every_second_word_are_found():
+    assert _items_found(lambda item, rng, words: [f"{w[:1]}z{w[2:]}" if k % 2 else w for k, w in enumerate(item)]) >= 57
