@@ -11,6 +11,8 @@ that is similar enough.  The edit distance of what remains is computed exactly.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.llm.storage import new_folder, open_folder, settled
 from rillet.llm.textarrays import BASE, LOWER, SPACE, Slab, slabs, words_of
 
 KEY_BITS = 21
@@ -148,7 +151,7 @@ def _tables(ids: list, texts: list[bytes], share: float, half: int) -> Items:
     buckets = np.searchsorted(key[order] >> np.uint64(64 - KEY_BITS), np.arange((1 << KEY_BITS) + 1, dtype=np.uint64))
     most = (share * lengths).astype(np.int64)
     tile_most = np.ceil(1.5 * share * size).astype(np.int64)
-    return Items(ids, texts, most, half, key[order], place[order], buckets, np.diff(buckets) > 0, item, tile, first_tile, inside[begin[:-1]], tile_most, masks.ravel(), bounds)
+    return Items(ids, texts, most, half, key[order], place[order].astype(np.int32), buckets.astype(np.int32), np.diff(buckets) > 0, item.astype(np.int32), tile.astype(np.int32), first_tile, inside[begin[:-1]], tile_most, masks.ravel(), bounds)
 
 
 def tile_distances(masks: np.ndarray, tile: np.ndarray, text: np.ndarray, starts: np.ndarray, slack: np.ndarray) -> np.ndarray:
@@ -253,33 +256,64 @@ def _compare(slab: Slab, items: Items, item: int, start: int, out: list[dict[int
                 out[row][item] = min(distance, out[row].get(item, distance))
 
 
+def _write_tables(benchmark: DataFrame, folder: str, share: float, recall: float, block: int) -> list[str]:
+    """Write the search tables of each block of items to ``folder``; their file names."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def written() -> Iterator[pa.RecordBatch]:
+            ids, texts = ([v for b in held for v in b.column(c).to_pylist()] for c in (0, 1))
+            held.clear()
+            if ids and (items := prepare(ids, texts, share, recall)):
+                system, base = open_folder(folder)
+                name = uuid.uuid4().hex
+                with system.open_output_stream(f"{base}/{name}", compression=None) as file:
+                    pickle.dump(items, file, protocol=5)
+                yield pa.RecordBatch.from_pydict({"name": [name]})
+
+        for batch in batches:
+            while batch.num_rows:
+                room = block - sum(b.num_rows for b in held)
+                held.append(batch.slice(0, room))
+                batch = batch.slice(room)
+                if room <= held[-1].num_rows:
+                    yield from written()
+        yield from written()
+
+    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    parts = items.repartition(items.count() // block + 1)
+    return sorted(row[0] for row in settled(parts.mapInArrow(run, "name string"), "benchmark-blocks").collect())
+
+
 def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", share: float = 0.2, recall: float = 0.95, block: int = 20_000) -> DataFrame:
     """The columns ``keep`` of every row as the struct ``row``, and the benchmark items in its text as ``leaks``.
 
     An item counts as found where a part of the text differs from it by edits
     of at most ``share`` of its bytes, apart from ASCII case and the amount of
-    white space.  Items of fewer than five words are not looked for.  Up to
-    ``block`` items are searched in one go.
+    white space.  Items of fewer than five words are not looked for.  The tables
+    of up to ``block`` items lie in shared storage as one file, and a task holds one
+    of these at a time.
     """
     rows = docs.select(F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
-    blocks, held = [], []
-    for item in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        held.append(item)
-        if len(held) == block:
-            blocks.append(held)
-            held = []
-    tables = [t for b in [*blocks, held] if b and (t := prepare([i[0] for i in b], [i[1] for i in b], share, recall))]
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    folder = new_folder(docs.sparkSession, "benchmark-tables")
+    names = _write_tables(benchmark, folder, share, recall, block)
     leak = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded, items = None, None
         for batch in batches:
-            for slab in slabs(batch.column(0)):
-                leaks: list[list[dict]] = [[] for _ in range(slab.rows)]
-                for items in shared.value:
-                    for found, here in zip(leaks, search(slab, items), strict=True):
-                        found += [{"item_id": items.ids[k], "distance": d} for k, d in sorted(here.items())]
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(slab.first_row, slab.rows), pa.array(leaks, leak)], ["row", "leaks"])
+            leaks: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            for name in names:
+                if name != loaded:
+                    items = None  # frees the last tables before the next are read
+                    system, base = open_folder(folder)
+                    with system.open_input_file(f"{base}/{name}") as file:
+                        loaded, items = name, pickle.load(file)
+                for slab in slabs(batch.column(0)):
+                    for row, here in enumerate(search(slab, items), slab.first_row):
+                        leaks[row] += [{"item_id": items.ids[k], "distance": d} for k, d in sorted(here.items())]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(leaks, leak)], ["row", "leaks"])
 
     kind = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("distance", T.LongType())]))
     return rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("leaks", kind)]))

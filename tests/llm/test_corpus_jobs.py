@@ -119,3 +119,14 @@ def test_benchmark_items_with_a_replaced_passage_are_found():
 
 def test_benchmark_items_with_a_letter_changed_in_every_second_word_are_found():
     assert _items_found(lambda item, rng, words: [f"{w[:1]}z{w[2:]}" if k % 2 else w for k, w in enumerate(item)]) >= 57
+
+
+def test_benchmark_blocks_are_searched_one_at_a_time(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(7)]
+    docs = spark.createDataFrame([(k, f"before {item} after") for k, item in enumerate(items)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    monkeypatch.setattr(type(benchmark), "toLocalIterator", None)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", None)
+    rows = decontaminate.with_leaks(docs, benchmark, ["doc_id"], block=2).collect()
+    assert sorted((r["row"]["doc_id"], [tuple(leak) for leak in r["leaks"]]) for r in rows) == [(k, [(k, 0)]) for k in range(7)]
