@@ -150,14 +150,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 def _neighbours(prefixes: DataFrame) -> DataFrame:
     """Groups (equal prefix and size) at each shingle of their prefixes that another group has too.
 
+    Groups of several members are also listed at their first shingle, where their members meet each other.
     ``next`` is the next larger group there, ``hub`` the one with the fewest
     rarer shingles: of copies with small changes, most likely their original.
     """
-    groups = prefixes.groupBy("group_id").agg(F.min("set_id").alias("set_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    groups = prefixes.groupBy("group_id").agg(F.min("set_id").alias("set_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), (F.count("*") > 1).alias("several"))
     at = Window.partitionBy("shingle").orderBy("n", "group_id")
-    entries = groups.select("group_id", "set_id", "n", F.posexplode("prefix").alias("place", "shingle"))
+    entries = groups.select("group_id", "set_id", "n", "several", F.posexplode("prefix").alias("place", "shingle"))
     beside = {"next": F.lead("set_id").over(at), "next_n": F.lead("n").over(at), "before": F.lag("n").over(at)}
-    shared = entries.withColumns(beside).where("next is not null or before is not null").drop("before")
+    shared = entries.withColumns(beside).where("next is not null or before is not null or several and place = 0").drop("before", "several")
     plainest = Window.partitionBy("shingle").orderBy("place", "n", "group_id")
     return shared.withColumns({"hub": F.first("set_id").over(plainest), "hub_n": F.first("n").over(plainest)})
 

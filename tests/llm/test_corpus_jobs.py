@@ -130,3 +130,21 @@ def test_benchmark_blocks_are_searched_one_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "broadcast", None)
     rows = decontaminate.with_leaks(docs, benchmark, ["doc_id"], block=2).collect()
     assert sorted((r["row"]["doc_id"], [tuple(leak) for leak in r["leaks"]]) for r in rows) == [(k, [(k, 0)]) for k in range(7)]
+
+
+def test_members_of_a_group_that_are_similar_only_to_each_other_are_linked(spark):
+    """Texts with one rare opening and passages that are frequent elsewhere: equal prefixes, but only two of three alike."""
+    rng, texts = random.Random(6), []
+
+    def words(count: int) -> list[str]:
+        return ["".join(rng.choices("abcdefghij", k=7)) for _ in range(count)]
+
+    for k in range(8):
+        opening, start = words(40), words(4)
+        one, other = start + words(76), start + words(76)
+        changed = [*other[:40], *words(1), *other[41:]]
+        texts += [((k, name), " ".join(opening + rest)) for name, rest in (("a", one), ("b", other), ("c", changed))]
+        texts += [((k, "else"), " ".join(words(300) + rest)) for rest in (one, other, changed) for _ in range(5)]
+    rows = jaccard.near_duplicates(spark.createDataFrame([(*i, t) for i, t in texts], "k int, name string, text string"), ["k", "name"]).collect()
+    group = {tuple(r["row"]): r["group_id"] for r in rows}
+    assert all(group[k, "b"] == group[k, "c"] != group[k, "a"] for k in range(8))
