@@ -22,7 +22,7 @@ RULES = [
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 ]
-DEPTH = 4  # segments that templates tell apart
+LEVELS = 4  # of the tree between two writes to shared storage, which keep plans short
 ANY = "*"
 
 
@@ -48,10 +48,9 @@ def longest_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
 
 
 def segments() -> Column:
-    """The first segments of ``path``, those with digits as wildcards; what lies deeper is one wildcard."""
+    """The segments of ``path``, those with digits as wildcards."""
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    general = F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), ANY).otherwise(s))
-    return F.when(F.size(general) > DEPTH, F.concat(F.slice(general, 1, DEPTH - 1), F.array(F.lit(ANY)))).otherwise(general)
+    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), ANY).otherwise(s))
 
 
 def templates(pages: DataFrame, prior: float = 5.0, differs: float = 2.5) -> DataFrame:
@@ -59,13 +58,15 @@ def templates(pages: DataFrame, prior: float = 5.0, differs: float = 2.5) -> Dat
 
     ``good`` and ``bad`` are 1 on pages with that label and else 0.  ``prior``
     is how many pages the parent's purity counts for; ``differs`` is how many
-    standard errors part a branch from its parent.
+    standard errors part a branch from its parent.  The tree is as deep as the
+    deepest labelled path: below that, nothing tells branches apart.
     """
     # from here on the work is on distinct paths, not pages
     paths = settled(pages.groupBy("host", "segments").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "url-paths")
-    everywhere = paths.agg(((F.sum("good") + 1) / (F.sum("good") + F.sum("bad") + 2)).alias("p")).first()[0]
+    deep = F.max(F.when(F.col("good") + F.col("bad") > 0, F.size("segments")))
+    everywhere, deepest = paths.agg((F.sum("good") + 1) / (F.sum("good") + F.sum("bad") + 2), F.coalesce(deep, F.lit(0))).first()
     paths = paths.withColumns({"template": F.lit(""), "purity": F.lit(0.5 if everywhere is None else float(everywhere))})
-    for depth in range(DEPTH + 1):
+    for depth in range(deepest + 1):
         if depth:
             step = F.get("segments", F.lit(depth - 1))
             child = _counts(paths.withColumn("step", step), ["host", "template", "step"])
@@ -74,8 +75,12 @@ def templates(pages: DataFrame, prior: float = 5.0, differs: float = 2.5) -> Dat
             name = F.when(F.col("step").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(apart, F.col("step")).otherwise(ANY)))
             paths = child.withColumn("template", name)
         node = _counts(paths, ["host", "template"])
-        paths = node.withColumn("purity", (F.col("g") + prior * F.col("purity")) / (F.col("n") + prior)).drop("g", "n", "step")
-    return paths.select("host", "segments", "template", "purity")
+        smoothed = (F.col("g") + prior * F.col("purity")) / (F.col("n") + prior)
+        paths = node.withColumn("purity", F.when(F.size("segments") >= depth, smoothed).otherwise(F.col("purity"))).drop("g", "n", "step")
+        if depth and depth % LEVELS == 0:
+            paths = settled(paths, "url-levels")
+    below = F.repeat(F.lit(f"/{ANY}"), F.greatest(F.size("segments") - deepest, F.lit(0)))
+    return paths.select("host", "segments", F.concat("template", below).alias("template"), "purity")
 
 
 def _counts(paths: DataFrame, keys: list[str]) -> DataFrame:

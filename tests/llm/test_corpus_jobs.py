@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rillet.llm import decontaminate, extraction, jaccard, quality, sharding, suffixes, tokenfiles
+from rillet.llm import decontaminate, extraction, jaccard, quality, sharding, suffixes, tokenfiles, urls
 from rillet.llm.textarrays import slabs
 
 
@@ -148,3 +148,12 @@ def test_members_of_a_group_that_are_similar_only_to_each_other_are_linked(spark
     rows = jaccard.near_duplicates(spark.createDataFrame([(*i, t) for i, t in texts], "k int, name string, text string"), ["k", "name"]).collect()
     group = {tuple(r["row"]): r["group_id"] for r in rows}
     assert all(group[k, "b"] == group[k, "c"] != group[k, "a"] for k in range(8))
+
+
+def test_deep_url_branches_have_their_own_verdicts(spark):
+    known = [(f"http://a.test/shop/us/en/at/{kind}/x{k}", kind == "news") for kind in ("ads", "news") for k in range(40)]
+    labels = spark.createDataFrame(known, "url string, good boolean")
+    pages = spark.createDataFrame([(f"http://a.test/shop/us/en/at/{kind}/new/page",) for kind in ("ads", "news")], "url string")
+    rows = urls.judge_urls(pages, labels, ["url"], rules=[]).collect()
+    assert {r["row"]["url"].split("/")[7]: r["verdict"] for r in rows} == {"ads": "block", "news": "allow"}
+    assert {r["template"].count("/") for r in rows} == {7}
