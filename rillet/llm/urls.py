@@ -107,16 +107,21 @@ def judge_urls(pages: DataFrame, labels: DataFrame, keep: list[str], url: str =
     return rows.join(learned, ["host", "segments"]).select("row", "host", "path", rule.alias("rule"), "template", "purity", F.coalesce(verdict, by_template).alias("verdict"))
 
 
-def labelled_urls(pages: DataFrame, docs: DataFrame, labels: DataFrame, length: int = 40) -> DataFrame:
-    """``url`` and ``good`` of pages whose headline begins like labelled texts, most of them fine and not toxic."""
-    def opening(text: Column) -> Column:
-        return F.substring(F.trim(F.regexp_replace(F.substring(text, 1, 4 * length), r"\s+", " ")), 1, length)
+def labelled_urls(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``url`` and ``good`` of pages whose whole headline begins labelled texts, most of them fine and not toxic."""
+    def plain(text: Column) -> Column:
+        return F.trim(F.regexp_replace(text, r"\s+", " "))
 
-    fine = F.avg(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int")) >= 0.5
-    openings = docs.select("doc_id", opening(F.col("text")).alias("opening")).where("opening <> ''")
-    known = openings.join(labels, "doc_id").groupBy("opening").agg(fine.alias("good"))
     headline = F.replace(F.regexp_extract("html", r"(?is)<h1[^>]*>(.*?)</h1>", 1), F.lit("&amp;"), F.lit("&"))
-    return pages.select("url", opening(headline).alias("opening")).join(known, "opening").where("good is not null").select("url", "good")
+    headlines = pages.select("url", plain(headline).alias("opening")).where("opening <> ''")
+    # an equality join for each length that headlines have, all in one
+    lengths = headlines.select(F.length("opening").alias("length")).distinct()
+    longest = lengths.agg(F.coalesce(F.max("length"), F.lit(0))).first()[0]
+    texts = docs.select("doc_id", F.left(plain(F.col("text")), F.lit(longest)).alias("text")).join(labels, "doc_id")
+    openings = texts.join(F.broadcast(lengths), F.length("text") >= F.col("length")).select("quality", "toxic", F.left("text", "length").alias("opening"))
+    fine = F.avg(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int")) >= 0.5
+    known = openings.groupBy("opening").agg(fine.alias("good"))
+    return headlines.join(known, "opening").where("good is not null").select("url", "good")
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,3 +157,11 @@ def test_deep_url_branches_have_their_own_verdicts(spark):
     rows = urls.judge_urls(pages, labels, ["url"], rules=[]).collect()
     assert {r["row"]["url"].split("/")[7]: r["verdict"] for r in rows} == {"ads": "block", "news": "allow"}
     assert {r["template"].count("/") for r in rows} == {7}
+
+
+def test_short_headlines_label_their_pages(spark):
+    long = "A headline of well over forty letters that goes on"
+    pages = spark.createDataFrame([("u1", "<h1>Short one.</h1>"), ("u2", f"<h1>{long} here</h1>"), ("u3", f"<h1>{long} there</h1>")], "url string, html string")
+    docs = spark.createDataFrame([(1, "Short  one. And more text follows after it, as it should."), (2, f"{long} here. More.")], "doc_id int, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "doc_id int, quality int, toxic int")
+    assert {tuple(r) for r in urls.labelled_urls(pages, docs, labels).collect()} == {("u1", True), ("u2", False)}
