@@ -9,14 +9,11 @@ from its own blocks alone.
 from __future__ import annotations
 
 import io
-import json
 import os
-import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.encoding import bpe_encoder
 from rillet.llm.storage import new_folder, open_folder, settled
+from rillet.llm.textarrays import slabs
 
 BLOCK = 4096
 MAGIC = b"PACKEDID"
@@ -125,61 +124,12 @@ class TokenReader:
             k = stop
 
 
-class Encoder:
-    """Encodes whole texts with a ``tokenizers`` vocabulary file, each distinct word once.
-
-    A byte-level vocabulary always cuts a text before a single space between
-    two other characters, so what lies between such cuts can be encoded alone
-    and kept.  Texts go in whole with any other kind of vocabulary.
-    """
-
-    KEPT = 800_000  # words
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
-        from tokenizers import Tokenizer
-
-        self._model = Tokenizer.from_file(path)
-        self.vocabulary = self._model.get_vocab_size()
-        with open(path, encoding="utf-8") as file:
-            parts = json.load(file)
-        cut = parts.get("pre_tokenizer") or {}
-        plain = not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parts.get("added_tokens", ()))
-        self._by_word = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space") and not parts.get("normalizer") and plain
-        self._known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        if not self._by_word:
-            return np.array(self._model.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = INNER_SPACE.split(text) if UNEVEN_SPACE.search(text) else text.split(" ")
-        words[1:] = [" " + w for w in words[1:]]
-        if len(self._known) > self.KEPT:
-            self._known.clear()
-        new = {w for w in words if w not in self._known}
-        # a text is always cut between a letter and the stops after it, too
-        ended = {w: core for w in new if (core := w.rstrip(STOPS)) != w and core[-1:].isalpha()}
-        parts = {*ended.values(), *(w[len(core) :] for w, core in ended.items())}
-        alone = [w for w in new.difference(ended).union(parts) if w not in self._known]
-        for word, encoded in zip(alone, self._model.encode_batch_fast(alone, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(encoded.ids, np.uint32).tobytes()
-        for word, core in ended.items():
-            self._known[word] = self._known[core] + self._known[word[len(core) :]]
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
-
-
-STOPS = ".,;:!?"
-INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-UNEVEN_SPACE = re.compile(r"\s |\s$| \s|^\s")
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_column: str = "doc_id", text: str = "text", end_id: int = 0) -> DataFrame:
     """Encode every whole text (null: empty) in ascending id order, with ``end_id`` after each.
 
+    Rows with equal ids are all written, ordered by a hash of their texts; an
+    empty table gives no file.
+
     Returns a row for each file: its place in the order, ``path``, the number
     of its ``ids`` and the ids ``before`` it.  A task that is run again writes
     a new file; the rows name those that count.
@@ -188,15 +138,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_column: s
     ordered = rows.repartitionByRange("id", "key").sortWithinPartitions("id", "key").select("id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, writer, out = _encoder(tokenizer), None, None
+        model, writer, out = bpe_encoder(tokenizer), None, None
         path = f"{folder}/ids-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}.tok"
         for batch in batches:
-            for name, value in zip(*batch.columns, strict=True):
-                if writer is None:
-                    system, base = open_folder(folder)
-                    out = system.open_output_stream(f"{base}/{path.rpartition('/')[2]}", compression=None)
-                    writer = TokenWriter(out, model.vocabulary)
-                writer.add(name.as_py(), np.append(model.ids(value.as_py()), np.uint32(end_id)))
+            if writer is None and batch.num_rows:
+                system, base = open_folder(folder)
+                out = system.open_output_stream(f"{base}/{path.rpartition('/')[2]}", compression=None)
+                writer = TokenWriter(out, len(model.tokens))
+            names = batch.column(0).to_pylist()
+            for slab in slabs(batch.column(1)):
+                ids, bounds = model.ids(slab)
+                for k in range(slab.rows):
+                    writer.add(names[slab.first_row + k], np.append(ids[bounds[k] : bounds[k + 1]], np.uint32(end_id)))
         if writer is not None:
             writer.close()
             out.close()
