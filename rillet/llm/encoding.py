@@ -20,7 +20,7 @@ import numpy as np
 
 from rillet.llm.textarrays import SPACE, Hashes, Slab
 
-STOPS = b".,;:!?"
+STOPS = b""".,;:!?"#$%&*)-/"""
 LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 # white space outside ASCII, which byte-level vocabularies join with the spaces after it
 WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
@@ -104,11 +104,13 @@ def bpe_encoder(path: str, special: bool = True) -> TextEncoder:
         parts = json.load(file)
     cut = parts.get("pre_tokenizer") or {}
     byte_level = cut.get("type") == "ByteLevel"
-    whole = any(t["lstrip"] or t["rstrip"] or re.search(r"\s|[A-Za-z][.,;:!?]", t["content"]) for t in parts.get("added_tokens", ()))
+    added = parts.get("added_tokens", ())
     loose = np.zeros((256, 256), bool)
-    if byte_level and cut.get("use_regex", True) and not cut.get("add_prefix_space") and not parts.get("normalizer") and not whole:
+    if byte_level and cut.get("use_regex", True) and not (cut.get("add_prefix_space") or parts.get("normalizer") or any(t["lstrip"] or t["rstrip"] for t in added)):
         loose[np.ix_(~SPACE, SPACE)] = True
         loose[np.ix_(LETTERS, list(STOPS))] = True
+        for token in (t["content"].encode() for t in added):
+            loose[list(token[:-1]), list(token[1:])] = False
     names = [model.id_to_token(k) or "" for k in range(model.get_vocab_size())]
     alphabet = _byte_alphabet()
     tokens = [bytes(alphabet[c] for c in n) if byte_level and all(c in alphabet for c in n) else n.encode() for n in names]
