@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rillet.llm.storage import settled
 
 
-def _contract(batches: Iterator[pd.DataFrame], block: int = 1_000_000) -> Iterator[pd.DataFrame]:
+def contract(batches: Iterator[pd.DataFrame], block: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Replace the links of a block by a star for each of its components."""
     held: list[pd.DataFrame] = []
 
@@ -51,7 +51,7 @@ def components(links: DataFrame) -> DataFrame:
     several blocks, until nothing changes.  No task ever holds a component.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = settled(edges.mapInPandas(_contract, "a bigint, b bigint").distinct(), "components")
+    edges = settled(edges.mapInPandas(contract, "a bigint, b bigint").distinct(), "components")
     state = None
     while True:
         # every neighbour above a node moves to the node's smallest neighbour
