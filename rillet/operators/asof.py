@@ -1,13 +1,12 @@
-"""As-of lookup of a small versioned table (a control stream's history).
-
-Each event takes the value of the control row with its key, an arrival time
-at or before the event's, and the highest version.  Because arrival times
-never decrease with the version, the control history becomes validity
-intervals [from, next version's time) per key.  Intervals are cut into
-fixed time buckets, so each event compares only against the versions of
-its key inside its own bucket, and the bucketed intervals are broadcast
-after a row-count check.  Events are never shuffled for the lookup, so a
-hot control key costs nothing extra.
+"""As-of lookup in a versioned table, such as the history of a control stream.
+
+Each event takes the row with its key, an arrival time at or before the
+event's, and the highest version.  Events and versions are laid out together
+in time order, and the highest version so far is carried forward.  Time is cut
+into slices, so the events of a hot key are spread over as many tasks as it
+has slices; what a slice starts with follows from one summary row of each
+earlier slice.  Events are shuffled once, nothing is counted beforehand, and
+the answer does not depend on arrival times that rise with the version.
 """
 
 from __future__ import annotations
@@ -16,48 +15,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from rillet.operators.lookups import sized_broadcast
-
-
-def validity_intervals(versions: DataFrame, key: str, ts: str, order: str) -> DataFrame:
-    """Add ``_from``/``_to``: each version holds from its time until the key's next version's time."""
-    w = Window.partitionBy(key).orderBy(order)
-    return versions.withColumn("_from", F.col(ts)).withColumn("_to", F.lead(ts).over(w))
-
-
-MAX_BUCKETS_PER_INTERVAL = 512
+from pyspark.sql.types import TimestampType
 
 
 def as_of_join(events: DataFrame, event_key: str, event_ts: str, versions: DataFrame, key: str, ts: str,
-               order: str, values: Sequence[str], bucket_seconds: int = 3600) -> DataFrame:
-    """Left-join each event to the version of its key in effect at the event's time.
+               order: str, values: Sequence[str], slice_length: int = 3600) -> DataFrame:
+    """Add ``values`` of the version of its key in effect at its time to each event; null where there is none.
 
-    Buckets are at least ``bucket_seconds`` long, and long enough that no
-    interval spans more than ``MAX_BUCKETS_PER_INTERVAL`` of them, which
-    bounds the bucketed table by versions times that number.
+    Every event gives one row.  Events or versions without a key or a time match nothing.
+    Times may also be whole numbers, such as offsets; ``slice_length`` is in seconds, or in their unit.
     """
-    iv = validity_intervals(versions, key, ts, order)
-    # Open intervals are cut at the latest event time (one scalar, from a
-    # map-side-combined aggregate over the event times only).
-    last_event = events.agg(F.max(event_ts).alias("_h")).first()["_h"]
-    first_version = versions.agg(F.min(ts).alias("_f")).first()["_f"]
-    if last_event is not None and first_version is not None and last_event > first_version:
-        span = (last_event - first_version).total_seconds()
-        bucket_seconds = max(int(bucket_seconds), int(span // MAX_BUCKETS_PER_INTERVAL) + 1)
-    step = int(bucket_seconds) * 1_000_000
-    end = F.coalesce(F.col("_to"), F.lit(last_event) if last_event is not None else F.col("_from"))
-    first_b = F.floor(F.unix_micros(F.col("_from")) / step)
-    last_b = F.floor(F.unix_micros(F.greatest(end, F.col("_from"))) / step)
-    bucketed = iv.where(F.col("_to").isNull() | (F.col("_to") > F.col("_from"))).select(
-        F.col(key).alias("_k"), "_from", "_to", *values, F.explode(F.sequence(first_b, last_b)).alias("_b")
-    )
-    small = sized_broadcast(bucketed)
-    ev_b = F.floor(F.unix_micros(events[event_ts]) / step)
-    cond = (
-        (events[event_key] == small["_k"])
-        & (ev_b == small["_b"])
-        & (small["_from"] <= events[event_ts])
-        & (small["_to"].isNull() | (events[event_ts] < small["_to"]))
-    )
-    return events.join(small, cond, "left").drop("_k", "_from", "_to", "_b")
+    known = versions.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(ts).alias("_ts"), F.struct(order, *[v for v in values if v != order]).alias("_version"))
+    rows = events.select(F.struct("*").alias("_event"), F.col(event_key).alias("_key"), F.col(event_ts).alias("_ts"))
+    rows = rows.unionByName(known, allowMissingColumns=True)
+    timed = isinstance(rows.schema["_ts"].dataType, TimestampType)
+    rows = rows.withColumn("_slice", F.expr(f"floor({'unix_seconds(_ts)' if timed else '_ts'} / {slice_length})"))
+
+    # equal times count as earlier, whichever row comes first
+    so_far = Window.partitionBy("_key", "_slice").orderBy("_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    within = rows.withColumn("_within", F.max("_version").over(so_far)).where("_event is not null")
+
+    slices = rows.groupBy("_key", "_slice").agg(F.max("_version").alias("_version")).where("_key is not null and _slice is not null")
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select("_key", "_slice", F.max("_version").over(earlier).alias("_before")).where("_before is not null")
+    found = within.join(before, ["_key", "_slice"], "left").withColumn("_found", F.greatest("_within", "_before"))
+    return found.select("_event.*", *[F.col(f"_found.{v}").alias(v) for v in values])

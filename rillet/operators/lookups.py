@@ -15,19 +15,6 @@ from pyspark.sql import functions as F
 from rillet.functions.parsing import int32_or_null, trim_control
 from rillet.functions.text import field, split_fields
 
-# Largest control history that is broadcast to every task; a session can set
-# spark.rillet.broadcastRowLimit instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_LIMIT_KEY = "spark.rillet.broadcastRowLimit"
-
-
-def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged."""
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(BROADCAST_ROW_LIMIT)))
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def fold_name(col: Column) -> Column:
     """Case-insensitive name key: full Unicode lower-case, nothing trimmed."""

@@ -38,6 +38,13 @@ def parse_control(df: DataFrame) -> DataFrame:
     return rows.where(F.col("ctl_key").isNotNull() & F.col("ctl_value").isNotNull())
 
 
+def readable_control(df: DataFrame) -> DataFrame:
+    """Add ``ctl_key`` and ``ctl_value``, both null where the line is not two 64-bit integers with a space between."""
+    parts = F.when(F.col("line").rlike(CONTROL_LINE), F.split("line", " "))
+    both = long_or_null(parts[0]).isNotNull() & long_or_null(parts[1]).isNotNull()
+    return df.withColumns({name: F.when(both, long_or_null(parts[k])) for k, name in enumerate(("ctl_key", "ctl_value"))})
+
+
 def control_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_control(read_table(spark, data_dir, "control_msgs"))
 
@@ -94,6 +101,13 @@ def parse_events(df: DataFrame) -> DataFrame:
     return df.withColumn("name", name).withColumn("number", number)
 
 
+def readable_events(df: DataFrame) -> DataFrame:
+    """Add ``name`` and ``number``, both null where the line has no 64-bit integer as its second field."""
+    fields = split_fields(F.col("line"), " ")
+    number = long_or_null(field(fields, 2))
+    return df.withColumns({"name": F.when(number.isNotNull(), field(fields, 1)), "number": number})
+
+
 def control_stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed event with the control value its number mapped to when the event arrived."""
     events = parse_events(text_records_once(read_table(spark, data_dir, "keyed_msgs")))
@@ -157,3 +171,44 @@ FROM c LEFT JOIN g ON c.version = g.v
 """,
     ['updated_ts'],
 )
+
+
+def control_churn_per_hour(spark: SparkSession, data_dir: str, young: str = "60 seconds") -> DataFrame:
+    """Per hour of arrival: control updates, events, and how many events met a value younger than ``young``.
+
+    Shows how soon events use what the control stream changes, to choose how
+    fresh a cached control map must be.  Lines that cannot be read count as
+    updates or events, but set or meet no value.
+    """
+    hour = F.date_trunc("hour", "ingest_ts").alias("window_start")
+    updates = read_table(spark, data_dir, "control_msgs")
+    control = readable_control(updates).where(F.col("ctl_key").isNotNull()).withColumn("updated_ts", F.col("ingest_ts"))
+    events = readable_events(text_records_once(read_table(spark, data_dir, "keyed_msgs"))).select("number", "ingest_ts")
+    met = as_of_join(events, "number", "ingest_ts", control, "ctl_key", "ingest_ts", "version", ["updated_ts"])
+    is_young = F.coalesce(F.col("updated_ts") > F.col("ingest_ts") - F.expr(f"INTERVAL {young}"), F.lit(False))
+    rows = updates.select(hour, F.lit(1).alias("u"), F.lit(0).alias("e"), F.lit(0).alias("y")).union(
+        met.select(hour, F.lit(0), F.lit(1), is_young.cast("int")))
+    sums = rows.groupBy("window_start").agg(F.sum("u").alias("updates"), F.sum("e").alias("events"), F.sum("y").alias("young_events"))
+    return sums.withColumn("young_share", F.when(F.col("events") > 0, F.col("young_events") / F.col("events")))
+
+
+CONTROL_CHURN_PER_HOUR_SQL = utc_wall_clock(
+    """
+WITH e AS (
+  SELECT ingest_ts, CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS number
+  FROM (SELECT ingest_ts, string_split(regexp_replace(line, ' +$', ''), ' ') AS f
+        FROM (SELECT DISTINCT kpart, koffset, ingest_ts, line FROM keyed_msgs))
+), c AS (
+  SELECT version, ingest_ts, TRY_CAST(split_part(line, ' ', 1) AS BIGINT) AS k FROM control_msgs
+  WHERE regexp_full_match(line, '[+-]?[0-9]+ [+-]?[0-9]+') AND TRY_CAST(split_part(line, ' ', 2) AS BIGINT) IS NOT NULL
+), m AS (
+  SELECT ingest_ts, (SELECT arg_max(c.ingest_ts, c.version) FROM c WHERE c.k = e.number AND c.ingest_ts <= e.ingest_ts) AS met FROM e
+), r AS (
+  SELECT date_trunc('hour', ingest_ts) AS h, 1 AS u, 0 AS e, 0 AS y FROM control_msgs
+  UNION ALL SELECT date_trunc('hour', ingest_ts), 0, 1, CASE WHEN met > ingest_ts - INTERVAL 60 SECOND THEN 1 ELSE 0 END FROM m)
+SELECT h AS window_start, SUM(u) AS updates, SUM(e) AS events, SUM(y) AS young_events,
+       CASE WHEN SUM(e) > 0 THEN SUM(y) / SUM(e) END AS young_share
+FROM r GROUP BY h
+""",
+    ['window_start'],
+)

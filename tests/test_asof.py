@@ -29,11 +29,22 @@ def test_as_of_join_matches_brute_force(spark):
     assert len(got) == len(events)
 
 
-def test_as_of_join_small_buckets_same_answer(spark):
+def test_as_of_join_any_slice_same_answer(spark):
     versions = [(1, 10, 1, T0), (1, 20, 2, T0 + timedelta(hours=50)), (2, 5, 3, T0 + timedelta(hours=1))]
     events = [(0, 1, T0 + timedelta(hours=49)), (1, 1, T0 + timedelta(hours=50)), (2, 2, T0), (3, 2, T0 + timedelta(hours=99))]
     ev = spark.createDataFrame(events, "id long, number long, ingest_ts timestamp")
     ctl = spark.createDataFrame(versions, "ctl_key long, ctl_value long, version long, ingest_ts timestamp")
-    for bucket in (60, 3600, 86400):
-        out = as_of_join(ev, "number", "ingest_ts", ctl, "ctl_key", "ingest_ts", "version", ["ctl_value"], bucket)
+    for seconds in (60, 3600, 86400):
+        out = as_of_join(ev, "number", "ingest_ts", ctl, "ctl_key", "ingest_ts", "version", ["ctl_value"], seconds)
         assert {r.id: r.ctl_value for r in out.collect()} == {0: 10, 1: 20, 2: None, 3: 5}
+
+
+def test_arrival_times_that_go_back_give_one_row_an_event(spark):
+    versions = [(1, 10, 1, T0 + timedelta(hours=5)), (1, 20, 2, T0 + timedelta(hours=1)), (1, 30, 3, T0 + timedelta(hours=9)),
+                (None, 99, 4, T0), (1, 99, 5, None)]
+    events = [(0, 1, T0), (1, 1, T0 + timedelta(hours=2)), (2, 1, T0 + timedelta(hours=6)), (3, 1, T0 + timedelta(hours=9)),
+              (4, None, T0 + timedelta(hours=9)), (5, 1, None), (5, 1, None)]
+    ev = spark.createDataFrame(events, "id long, number long, ingest_ts timestamp")
+    ctl = spark.createDataFrame(versions, "ctl_key long, ctl_value long, version long, ingest_ts timestamp")
+    out = as_of_join(ev, "number", "ingest_ts", ctl, "ctl_key", "ingest_ts", "version", ["ctl_value"]).collect()
+    assert sorted((r.id, r.ctl_value or 0) for r in out) == [(0, 0), (1, 20), (2, 20), (3, 30), (4, 0), (5, 0), (5, 0)]
