@@ -192,23 +192,31 @@ def control_churn_per_hour(spark: SparkSession, data_dir: str, young: str = "60
     return sums.withColumn("young_share", F.when(F.col("events") > 0, F.col("young_events") / F.col("events")))
 
 
-CONTROL_CHURN_PER_HOUR_SQL = utc_wall_clock(
-    """
+_READABLE_SQL = """
 WITH e AS (
-  SELECT ingest_ts, CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS number
+  SELECT ingest_ts, f[1] AS name, CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS number
   FROM (SELECT ingest_ts, string_split(regexp_replace(line, ' +$', ''), ' ') AS f
         FROM (SELECT DISTINCT kpart, koffset, ingest_ts, line FROM keyed_msgs))
 ), c AS (
-  SELECT version, ingest_ts, TRY_CAST(split_part(line, ' ', 1) AS BIGINT) AS k FROM control_msgs
-  WHERE regexp_full_match(line, '[+-]?[0-9]+ [+-]?[0-9]+') AND TRY_CAST(split_part(line, ' ', 2) AS BIGINT) IS NOT NULL
+  SELECT version, ingest_ts, TRY_CAST(split_part(line, ' ', 1) AS BIGINT) AS k, TRY_CAST(split_part(line, ' ', 2) AS BIGINT) AS v FROM control_msgs
+  WHERE regexp_full_match(line, '[+-]?[0-9]+ [+-]?[0-9]+') AND k IS NOT NULL AND v IS NOT NULL
 ), m AS (
-  SELECT ingest_ts, (SELECT arg_max(c.ingest_ts, c.version) FROM c WHERE c.k = e.number AND c.ingest_ts <= e.ingest_ts) AS met FROM e
-), r AS (
+  SELECT *, (SELECT arg_max({'ts': c.ingest_ts, 'value': c.v}, c.version) FROM c WHERE c.k = e.number AND c.ingest_ts <= e.ingest_ts) AS met FROM e
+)"""
+CONTROL_CHURN_PER_HOUR_SQL = utc_wall_clock(
+    _READABLE_SQL + """, r AS (
   SELECT date_trunc('hour', ingest_ts) AS h, 1 AS u, 0 AS e, 0 AS y FROM control_msgs
-  UNION ALL SELECT date_trunc('hour', ingest_ts), 0, 1, CASE WHEN met > ingest_ts - INTERVAL 60 SECOND THEN 1 ELSE 0 END FROM m)
+  UNION ALL SELECT date_trunc('hour', ingest_ts), 0, 1, CASE WHEN met.ts > ingest_ts - INTERVAL 60 SECOND THEN 1 ELSE 0 END FROM m)
 SELECT h AS window_start, SUM(u) AS updates, SUM(e) AS events, SUM(y) AS young_events,
        CASE WHEN SUM(e) > 0 THEN SUM(y) / SUM(e) END AS young_share
 FROM r GROUP BY h
 """,
     ['window_start'],
 )
+ACCOUNT_TOTALS_SQL = utc_wall_clock(
+    _READABLE_SQL + """
+SELECT name, date_trunc('hour', ingest_ts) AS window_start, COUNT(*) AS events, COUNT(*) FILTER (WHERE met IS NULL) AS misses, SUM(met.value) AS value_sum
+FROM m WHERE number IS NOT NULL GROUP BY 1, 2
+""",
+    ['window_start'],
+)

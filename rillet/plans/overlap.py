@@ -7,6 +7,11 @@ substring can grow by at most one character per position, so the fold
 finds the longest, and the first end position reaching that length is the
 leftmost occurrence in the second text.  Characters are code points,
 compared exactly.
+
+To search a whole collection without comparing every pair, each text is looked
+up by anchors: of every few consecutive short substrings the one with the
+least hash.  Equal passages choose equal anchors, so texts that share a long
+enough passage share an anchor, and only those are compared.
 """
 
 from __future__ import annotations
@@ -62,3 +67,33 @@ def long_overlap_pairs(spark: SparkSession, data_dir: str, min_len: int = 10) ->
     lcs = longest_common_substring(F.col("left_text"), F.col("right_text"))
     scored = F.transform(F.array(lcs), lambda s: F.struct(s.alias("lcs"), F.length(s).cast("int").alias("len")))
     return pairs.select("pair_id", F.inline(F.filter(scored, lambda s: s["len"] >= min_len)))
+
+
+def anchors(text: Column, min_len: int) -> Column:
+    """Hashes of some substrings of ``text``, one at least from every passage of ``min_len`` characters and the same in equal passages."""
+    step = max(1, min_len // 5)  # substrings to choose from
+    size = min_len - step + 1
+    hashes = F.transform(F.sequence(F.lit(1), F.length(text) - size + 1), lambda at: F.xxhash64(F.substring(text, at, size)))
+    chosen = F.transform(F.array(hashes), lambda h: F.transform(F.sequence(F.lit(1), F.size(h) - step + 1), lambda at: F.array_min(F.slice(h, at, step))))
+    return F.when(F.length(text) >= min_len, F.array_distinct(chosen[0]))
+
+
+def shared_passages(spark: SparkSession, data_dir: str, min_len: int = 25) -> DataFrame:
+    """Every left text and right text of the collection that share a passage of at least ``min_len`` characters, with the longest one.
+
+    Finds copied passages anywhere, not only within the given pairs.  Equal
+    texts are compared once and then listed for each of their rows; null texts match nothing.
+    """
+    pairs = _pairs(spark, data_dir)
+    found, texts = {}, {}
+    for side in ("left", "right"):
+        rows = pairs.select(F.col("pair_id").alias(f"{side}_id"), f"{side}_text").where(F.length(f"{side}_text") >= min_len)
+        texts[side] = rows.groupBy(f"{side}_text").agg(F.min(f"{side}_id").alias(side))
+        found[side] = rows.join(texts[side], f"{side}_text").select(side, f"{side}_id")
+    listed = [t.select(side, F.explode(anchors(F.col(f"{side}_text"), min_len)).alias("anchor")) for side, t in texts.items()]
+    close = listed[0].join(listed[1], "anchor").select("left", "right").distinct()
+    passage = longest_common_substring(F.col("left_text"), F.col("right_text"))
+    scored = F.transform(F.array(passage), lambda s: F.struct(s.alias("passage"), F.length(s).cast("int").alias("len")))
+    compared = close.join(texts["left"], "left").join(texts["right"], "right")
+    shared = compared.select("left", "right", F.inline(F.filter(scored, lambda s: s["len"] >= min_len)))
+    return shared.join(found["left"], "left").join(found["right"], "right").select("left_id", "right_id", "passage", "len")

@@ -278,6 +278,13 @@ EVENT_TIME_SUMMARY_LENIENT_SQL = _SUMMARY_SQL.format(
 )
 
 
+RESTATED_WINDOW_SUMMARY_SQL = f"""
+SELECT key, COUNT(*) AS cnt, COUNT(*) FILTER (WHERE is_late) AS late_rows, {_TEXT.format("MIN(ms)")} AS earliest, {_TEXT.format("MAX(ms)")} AS latest,
+       {_TEXT.format("window_start")} AS window_start, {_TEXT.format("window_start + 3000")} AS window_end
+FROM ({_late_sql(TIMED_LENIENT_SQL)}) GROUP BY key, window_start
+"""
+
+
 def event_time_summary_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window summary over strictly parsed rows: a malformed number fails the job."""
     rows = parsed_strict(spark, data_dir).select("kpart", "koffset", "ingest_ts", "key", "ms")

@@ -3,10 +3,9 @@
 A running count writes each changed key's absolute total, never an
 increment, so replaying a micro-batch leaves the hash unchanged.
 
-``FileHash`` keeps one hash as Parquet under a folder: each micro-batch
-overwrites its own ``batch_id=`` subfolder, so a replayed batch replaces
-exactly what it wrote before, and reading the hash takes each field's value
-from the latest batch that wrote it.  ``redis_hash_writer`` sends the same
+``FileHash`` keeps one hash as a merged table under a folder: the latest write
+of a field wins, and old writes are merged away, so a read opens few files
+however many micro-batches there were.  ``redis_hash_writer`` sends the same
 upserts to a Redis hash with pipelined ``HSET`` from each partition; it
 needs the ``redis`` client on the executors.
 """
@@ -19,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.sinks.tables import MergedTable
+
 
 class FileHash:
     """One hash (field -> value text) stored as Parquet under ``root``."""
@@ -26,18 +27,24 @@ class FileHash:
     def __init__(self, root: str, name: str):
         self.path = os.path.join(root, name)
 
+    def _table(self, spark: SparkSession) -> MergedTable:
+        def latest(writes: DataFrame) -> DataFrame:
+            last = writes.groupBy("field").agg(F.max(F.struct("batch_id", "value")).alias("w"))
+            return last.select("field", "w.value", "w.batch_id")
+
+        return MergedTable(spark, self.path, "field string, value string, batch_id long", ["field"], latest)
+
     def upsert(self, batch: DataFrame, batch_id: int, field: str, value: str) -> None:
         rows = batch.select(F.col(field).cast("string").alias("field"), F.col(value).cast("string").alias("value"))
-        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id:020d}"))
+        self._table(batch.sparkSession).add(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def writer(self, field: str, value: str) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function upserting ``field`` -> ``value``."""
         return lambda batch, batch_id: self.upsert(batch, batch_id, field, value)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Current content: (field, value), the latest write per field."""
-        stored = spark.read.schema("field string, value string, batch_id long").parquet(self.path)
-        return stored.groupBy("field").agg(F.max_by("value", "batch_id").alias("value"))
+        """Current content: (field, value)."""
+        return self._table(spark).read().drop("batch_id")
 
 
 def redis_hash_writer(host: str, port: int, hash_name: str, field: str, value: str,

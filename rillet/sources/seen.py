@@ -39,10 +39,9 @@ class SeenOffsets:
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._versions = spark, Versions(spark, root)
 
-    def _stored(self, before: int | None, kind: str) -> DataFrame:
-        schema = f"part {kind}, first long, last long"
+    def _stored(self, before: int | None, kind: str) -> DataFrame | None:
         live = self._versions.live(before)
-        return self._spark.read.schema(schema).parquet(live[0]["path"]) if live else self._spark.createDataFrame([], schema)
+        return self._spark.read.schema(f"part {kind}, first long, last long").parquet(live[0]["path"]) if live else None
 
     def fresh(self, batch: DataFrame, batch_id: int, part: str = "kpart", offset: str = "koffset") -> DataFrame:
         """The batch's records that are new, each once; copies of a record are equal rows.
@@ -50,12 +49,15 @@ class SeenOffsets:
         The result is persisted; the caller releases it.
         """
         seen = self._stored(batch_id, batch.schema[part].dataType.simpleString())
-        rated = as_of_join(batch.distinct(), part, offset, seen, "part", "first", "first", ["last"], slice_length=BLOCK)
-        fresh = rated.where(F.col("last").isNull() | (F.col("last") < F.col(offset))).drop("last").persist()
-        now = joined(intervals(fresh, part, offset).unionByName(seen)).coalesce(1)
+        if seen is not None:
+            rated = as_of_join(batch, part, offset, seen, "part", "first", "first", ["last"], slice_length=BLOCK)
+            batch = rated.where(F.col("last").isNull() | (F.col("last") < F.col(offset))).drop("last")
+        fresh = batch.distinct().persist()
+        now = intervals(fresh, part, offset)
+        now = joined(now if seen is None else now.unionByName(seen)).coalesce(1)
         self._versions.publish(batch_id, [{"path": self._versions.write(now, batch_id)}])
         return fresh
 
-    def read(self, kind: str = "int") -> DataFrame:
-        """All intervals so far."""
+    def read(self, kind: str = "int") -> DataFrame | None:
+        """All intervals so far; none before the first micro-batch."""
         return self._stored(None, kind)

@@ -4,33 +4,28 @@
 time, 3-second windows, append output (a window is emitted once, in the
 micro-batch after the watermark passes its end).
 
-``lenient_summary_stream`` keeps the stricter per-row rule of the batch job
+``event_windows_stream`` keeps the stricter per-row rule of the batch job
 across micro-batches: each row meets the watermark made of every row that
-arrived before it.  Each micro-batch carries in the largest event time of
-all earlier micro-batches (stored per batch beside the output, so a replayed
-batch rebuilds the same carry), computes the running maximum inside the
-batch with the range-partitioned scan, and writes its rows with their
-lateness.  The summary is then a batch aggregate over the kept rows.
+arrived before it.  Its windows are a table of partial results that add up.
+A window shows its on-time rows as soon as they are in; rows that come too
+late for it are counted apart, so the summary can be read as published on time
+or restated with all rows, and none is lost.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.timetext import ms_text, ms_to_ts
 from rillet.operators import timedlines
-from rillet.operators.eventtime import window_summary, with_lateness
+from rillet.operators.eventtime import with_lateness
 from rillet.plans import timed as timed_plans
 from rillet.session import work_dir
-from rillet.sources.queue import stream_records_once
-from rillet.streaming.runs import run_available, stream_source, table_glob
-
-DEDUP_DELAY = "1 hour"
-
+from rillet.sinks.tables import MergedTable
+from rillet.streaming.runs import run_available, run_once_each, stream_source, table_glob
 
 def event_time_stream(spark: SparkSession, source: str | DataFrame, delay: str = "10 seconds",
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,63 +62,67 @@ def read_summary(spark: SparkSession, out: str) -> DataFrame:
     ).parquet(out)
 
 
-def _carry_before(spark: SparkSession, maxima_path: str, batch_id: int):
-    """Largest event time of all micro-batches before ``batch_id`` (None when there are none).
+WINDOWS = "key string, window_start long, window_end long, cnt long, late_rows long, first long, last long, first_on_time long, last_on_time long"
 
-    Each batch stores the running maximum up to itself, so the previous
-    batch's folder holds the answer; a full read covers a gap in batch ids.
-    """
-    try:
-        prev = spark.read.schema("m long").parquet(os.path.join(maxima_path, f"batch_id={batch_id - 1:020d}"))
-        return prev.agg(F.max("m")).first()[0]
-    except AnalysisException:
-        pass
-    try:
-        earlier = spark.read.schema("m long, batch_id long").parquet(maxima_path)
-        return earlier.where(F.col("batch_id") < batch_id).agg(F.max("m")).first()[0]
-    except AnalysisException:
-        return None
-
-
-def _lateness_batch(out: str, delay_ms: int, window_ms: int):
-    rows_path, maxima_path = os.path.join(out, "rows"), os.path.join(out, "maxima")
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        batch.count()  # stores the batch, so that the scan is sized by what it holds
-        carry = _carry_before(spark, maxima_path, batch_id)
-        parsed = timedlines.lenient(batch).select("kpart", "koffset", "ingest_ts", "key", "ms")
-        if carry is not None:
+
+def _windows(spark: SparkSession, out: str) -> MergedTable:
+    keys = ["key", "window_start", "window_end"]
+    sums = [F.sum(c).alias(c) for c in ("cnt", "late_rows")]
+    ends = [least(c).alias(c) for least, c in ((F.min, "first"), (F.max, "last"), (F.min, "first_on_time"), (F.max, "last_on_time"))]
+    return MergedTable(spark, out, WINDOWS, keys, lambda df: df.groupBy(*keys).agg(*sums, *ends))
+
+
+def event_windows_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, delay_ms: int = 10_000,
+                         window_ms: int = 3_000, max_files_per_trigger: int | None = None) -> None:
+    """Rate every row's lateness against all earlier arrivals, and add it to its window."""
+    table = _windows(spark, out)
+
+    def run(records: DataFrame, batch_id: int) -> None:
+        highest = table.versions.facts(batch_id).get("highest")
+        parsed = timedlines.lenient(records).select("kpart", "koffset", "ingest_ts", "key", "ms")
+        if highest is not None:
             # A row standing for all earlier batches, ordered before every row of this batch.
-            seed = spark.createDataFrame([(-1, -1, None, None, int(carry))], parsed.schema)
-            parsed = seed.unionByName(parsed)
-        rated = with_lateness(parsed, "ms", delay_ms, window_ms).where(F.col("kpart") >= 0)
-        rated.write.mode("overwrite").parquet(os.path.join(rows_path, f"batch_id={batch_id:020d}"))
-        running = parsed.agg(F.max("ms").alias("m"))
-        running.write.mode("overwrite").parquet(os.path.join(maxima_path, f"batch_id={batch_id:020d}"))
-        batch.unpersist()
+            parsed = spark.createDataFrame([(-1, -1, None, None, highest)], parsed.schema).unionByName(parsed)
+        rows = with_lateness(parsed, "ms", delay_ms, window_ms).where(F.col("kpart") >= 0)
+        on_time = F.when(~F.col("is_late"), F.col("ms"))
+        parts = rows.select("key", "window_start", "window_end", F.lit(1).cast("long").alias("cnt"), F.col("is_late").cast("long").alias("late_rows"),
+                            F.col("ms").alias("first"), F.col("ms").alias("last"), on_time.alias("first_on_time"), on_time.alias("last_on_time"))
+        table.add(parts, batch_id, {"highest": parsed.agg(F.max("ms")).first()[0]})
 
-    return run
+    run_once_each(stream_source(spark, source, "timed_msgs", max_files_per_trigger), run, checkpoint)
 
 
-def lenient_summary_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, delay_ms: int = 10_000,
-                           window_ms: int = 3_000, max_files_per_trigger: int | None = None) -> None:
-    """Stream the topic, rate every row's lateness against all earlier arrivals, store rated rows."""
-    records = stream_records_once(stream_source(spark, source, "timed_msgs", max_files_per_trigger), DEDUP_DELAY)
-    run_available(records.writeStream.foreachBatch(_lateness_batch(out, delay_ms, window_ms)), checkpoint)
+def read_published(spark: SparkSession, out: str) -> DataFrame:
+    """Windows as their on-time rows made them."""
+    rows = _windows(spark, out).read().where("cnt > late_rows")
+    return rows.select("key", (F.col("cnt") - F.col("late_rows")).alias("cnt"), *_texts(earliest="first_on_time", latest="last_on_time"))
 
 
-def read_rated_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "rows"))
+def read_restated(spark: SparkSession, out: str) -> DataFrame:
+    """Windows with all rows, and how many of these were late."""
+    return _windows(spark, out).read().select("key", "cnt", "late_rows", *_texts(earliest="first", latest="last"))
+
+
+def _texts(**times: str) -> list[Column]:
+    times |= {"window_start": "window_start", "window_end": "window_end"}
+    return [ms_text(F.col(column)).alias(name) for name, column in times.items()]
+
+
+def _run_windows(spark: SparkSession, data_dir: str) -> str:
+    base = work_dir(spark, "event-windows")
+    event_windows_stream(spark, table_glob(data_dir, "timed_msgs"), os.path.join(base, "windows"), os.path.join(base, "checkpoint"))
+    return os.path.join(base, "windows")
 
 
 def event_time_summary_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenient 3-second summary with the topic read as a checkpointed stream."""
-    base = work_dir(spark, "event-summary")
-    out = os.path.join(base, "out")
-    lenient_summary_stream(spark, table_glob(data_dir, "timed_msgs"), out, os.path.join(base, "checkpoint"))
-    return window_summary(read_rated_rows(spark, out).where(~F.col("is_late")))
+    return read_published(spark, _run_windows(spark, data_dir))
+
+
+def restated_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same windows restated with the rows that came too late for them."""
+    return read_restated(spark, _run_windows(spark, data_dir))
 
 
 EVENT_TIME_SUMMARY_LENIENT_SQL = timed_plans.EVENT_TIME_SUMMARY_LENIENT_SQL
+RESTATED_WINDOW_SUMMARY_SQL = timed_plans.RESTATED_WINDOW_SUMMARY_SQL

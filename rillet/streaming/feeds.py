@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rillet.plans import utc_wall_clock
 from rillet.session import work_dir
 from rillet.sources.queue import stream_records_once
-from rillet.streaming.runs import run_available, stream_source, table_glob
+from rillet.streaming.runs import run_available, run_once_each, stream_source, table_glob
 
 DEDUP_DELAY = "1 hour"
 
 
 def ingest_records_once(spark: SparkSession, source: str | DataFrame, name: str, out: str, checkpoint: str,
-                        delay: str = DEDUP_DELAY, max_files_per_trigger: int | None = None) -> None:
-    """Append each queue record once to a Parquet table; offsets and dedup state live in the checkpoint."""
-    stream = stream_records_once(stream_source(spark, source, name, max_files_per_trigger), delay)
-    run_available(stream.select("kpart", "koffset", "ingest_ts", "line").writeStream.format("parquet")
-                  .option("path", out).outputMode("append"), checkpoint)
+                        max_files_per_trigger: int | None = None) -> None:
+    """Write each queue record once to a Parquet table with a folder for each micro-batch."""
+
+    def run(records: DataFrame, batch_id: int) -> None:
+        records.select("kpart", "koffset", "ingest_ts", "line").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    run_once_each(stream_source(spark, source, name, max_files_per_trigger), run, checkpoint)
 
 
 def queue_records_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def queue_records_once(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "records-once")
     out = os.path.join(base, "records")
     ingest_records_once(spark, table_glob(data_dir, "timed_msgs"), "timed_msgs", out, os.path.join(base, "checkpoint"))
-    return spark.read.schema("kpart int, koffset long, ingest_ts timestamp, line string").parquet(out)
+    return spark.read.schema("kpart int, koffset long, ingest_ts timestamp, line string, batch_id long").parquet(out).drop("batch_id")
 
 
 def stream_as_table(spark: SparkSession, source: str | DataFrame, name: str, view: str, out: str, checkpoint: str,

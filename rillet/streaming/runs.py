@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rillet.session import cores
+from rillet.sources.seen import SeenOffsets
 from rillet.sources.tables import stream_table, table_path
 
 
@@ -83,3 +85,20 @@ def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: i
     finally:
         spark.conf.set(SHUFFLE_KEY, previous)
     query.awaitTermination()
+
+
+def run_once_each(stream: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str, part: str = "kpart", offset: str = "koffset") -> None:
+    """Call ``run(records, batch_id)`` for every micro-batch, with each record of the stream in one of them.
+
+    Copies are dropped however late they or their originals come.  What was
+    read is kept in ``checkpoint`` as intervals of offsets.  A batch may run
+    again after a failure, with the same records and id, and must then replace what it did.
+    """
+    seen = SeenOffsets(stream.sparkSession, f"{checkpoint}/seen")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        records = seen.fresh(batch, batch_id, part, offset)
+        run(records, batch_id)
+        records.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(each), checkpoint)

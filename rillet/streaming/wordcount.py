@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from rillet.operators.words import tokens
 from rillet.session import work_dir
 from rillet.sinks.kv import FileHash
+from rillet.sinks.tables import MergedTable
 from rillet.sources.queue import stream_records_once
-from rillet.streaming.runs import run_available, stream_source, table_glob
+from rillet.streaming.runs import run_available, run_once_each, stream_source, table_glob
 
 DEDUP_DELAY = "1 hour"
 HASH_NAME = "word_counts"
@@ -58,31 +59,49 @@ def queue_word_count_to_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hash_totals(spark, store)
 
 
+def _window_steps(spark: SparkSession, out: str) -> MergedTable:
+    """Counts for each word and step of a window's slide; they add up."""
+    return MergedTable(spark, out, "step timestamp, word string, n long", ["step", "word"],
+                       lambda df: df.groupBy("step", "word").agg(F.sum("n").alias("n")))
+
+
 def windowed_counts_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, size: str,
-                           slide: str | None = None, delay: str = DEDUP_DELAY,
-                           max_files_per_trigger: int | None = None) -> None:
-    """Counts per arrival-time window and token, each window emitted once after it closes.
-
-    Sliding windows are built from counts per slide step: a first stateful
-    aggregate counts tokens per step and word, and a second one sums the
-    closed steps into every window holding them (``window_time`` carries the
-    step's time on).  State and expansion then scale with distinct
-    (step, word) pairs rather than with tokens.
+                           slide: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Counts per arrival-time window and token, kept in a table that later rows correct.
+
+    The table holds counts per step of the ``slide``, from which any window
+    follows, so a token is stored once however many windows hold it.  A record
+    that comes late, by whatever time, changes the windows it belongs to.
     """
-    toks = stream_tokens(spark, source, delay, max_files_per_trigger)
-    if slide:
-        steps = toks.groupBy(F.window("ingest_ts", slide).alias("s"), "word").agg(F.count(F.lit(1)).alias("n"))
-        counts = steps.groupBy(F.window(F.window_time("s"), size, slide).alias("w"), "word").agg(
-            F.sum("n").alias("count")
-        )
-    else:
-        counts = toks.groupBy(F.window("ingest_ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-    rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
-    run_available(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    table = _window_steps(spark, out)
+
+    def run(records: DataFrame, batch_id: int) -> None:
+        step = F.window("ingest_ts", slide or size)["start"].alias("step")
+        table.add(tokens(records, keep=("ingest_ts",)).select(step, "word", F.lit(1).cast("long").alias("n")), batch_id, {"size": size, "slide": slide or size})
+
+    run_once_each(stream_source(spark, source, "word_msgs", max_files_per_trigger), run, checkpoint)
 
 
 def read_windowed_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("window_start timestamp, window_end timestamp, word string, count long").parquet(out)
+    """All windows as of the latest micro-batch, those still open included."""
+    table = _window_steps(spark, out)
+    facts = table.versions.facts()
+    window = F.window("step", facts.get("size", "1 second"), facts.get("slide", "1 second"))
+    counts = table.read().groupBy(window.alias("w"), "word").agg(F.sum("n").alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+
+
+def tumbling_word_count(spark: SparkSession, data_dir: str, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
+    """Tokens of the word topic per window of arrival time, read as a stream."""
+    base = work_dir(spark, "word-windows")
+    out = os.path.join(base, "counts")
+    windowed_counts_stream(spark, table_glob(data_dir, "word_msgs"), out, os.path.join(base, "checkpoint"), size, slide)
+    return read_windowed_counts(spark, out)
+
+
+def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for windows of five seconds that start every second."""
+    return tumbling_word_count(spark, data_dir, slide="1 second")
 
 
 QUEUE_WORD_COUNT_TO_HASH_SQL = """

@@ -45,14 +45,19 @@ def test_running_counts_resume_without_recounting(spark):
     assert final == {"a": "2", "b": "2", "": "2"}
 
 
-def test_tumbling_windows_close_after_end_record(spark):
-    base = tempfile.mkdtemp(prefix="run-tumble-")
-    src, out = os.path.join(base, "in"), os.path.join(base, "out")
-    _land(spark, src, "word_msgs", _words([(0, 0, "a"), (1, 4.999, "a"), (2, 5, "a")]), 0)
-    _land(spark, src, "word_msgs", [(-1, 0, T0 + timedelta(days=2), None, "")], 1)
-    wordcount.windowed_counts_stream(spark, src, out, os.path.join(base, "cp"), "5 seconds", max_files_per_trigger=1)
-    got = sorted((r.window_start, r["count"]) for r in wordcount.read_windowed_counts(spark, out).collect())
-    assert [c for _, c in got] == [2, 1]
+def test_windows_count_every_token_however_late(spark):
+    """One partition lags three hours and lands after a restart; windows of both kinds still hold all tokens."""
+    base = tempfile.mkdtemp(prefix="run-windows-")
+    for slide, share in ((None, 1), ("1 second", 5)):
+        src, out, cp = (os.path.join(base, str(share), name) for name in ("in", "out", "cp"))
+        _land(spark, src, "word_msgs", [(0, i, T0 + timedelta(hours=3, seconds=i), None, "a b") for i in range(8)], 0)
+        wordcount.windowed_counts_stream(spark, src, out, cp, "5 seconds", slide)
+        behind = [(1, i, T0 + timedelta(seconds=i), None, "a") for i in range(8)]
+        _land(spark, src, "word_msgs", [*behind, (0, 0, T0 + timedelta(hours=3), None, "a b")], 1)
+        wordcount.windowed_counts_stream(spark, src, out, cp, "5 seconds", slide)
+        rows = wordcount.read_windowed_counts(spark, out).collect()
+        assert sum(r["count"] for r in rows) == 24 * share
+        assert {(r.window_end - r.window_start).total_seconds() for r in rows} == {5}
 
 
 def test_stream_event_time_summary_counts_by_micro_batch(spark):
@@ -97,16 +102,18 @@ def test_stream_as_table_emits_each_record_once(spark):
     assert got == [(0, 0, "acct-1 5"), (0, 1, "acct-2 7")]
 
 
-def test_lenient_summary_stream_matches_batch_rule_across_batches(spark):
+def test_event_windows_are_published_and_restated(spark):
     base = tempfile.mkdtemp(prefix="run-lenient-")
     src, out = os.path.join(base, "in"), os.path.join(base, "out")
-    times = [60000, 61000, 73000, 60500, 60600, 90000]
+    times = [60000, 61000, 73000, 60500, 60600, 90000]  # the fourth and fifth meet a watermark of 63000
     for i, ms in enumerate(times):
         _land(spark, src, "timed_msgs", [(0, i, T0 + timedelta(seconds=i), f"k,{ms}")], i)
-    eventtime.lenient_summary_stream(spark, src, out, os.path.join(base, "cp"), max_files_per_trigger=2)
-    rated = {r.koffset: (r.watermark, r.is_late) for r in eventtime.read_rated_rows(spark, out).collect()}
-    assert rated == {0: (-10000, False), 1: (50000, False), 2: (51000, False), 3: (63000, True), 4: (63000, True),
-                     5: (63000, False)}
+        if i % 2:
+            eventtime.event_windows_stream(spark, src, out, os.path.join(base, "cp"), max_files_per_trigger=1)
+    published = {r.window_start[14:19]: (r.cnt, r.latest[17:]) for r in eventtime.read_published(spark, out).collect()}
+    assert published == {"01:00": (2, "01.000"), "01:12": (1, "13.000"), "01:30": (1, "30.000")}
+    restated = {r.window_start[14:19]: (r.cnt, r.late_rows) for r in eventtime.read_restated(spark, out).collect()}
+    assert restated == {"01:00": (4, 2), "01:12": (1, 0), "01:30": (1, 0)}
 
 
 def test_per_arrival_stream_fixture_across_batches(spark):
@@ -152,16 +159,56 @@ def test_merged_keys_stream_emits_left_keys_only(spark):
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(0, 0, "a"), (0, 1, "B")]
 
 
-def test_control_state_ignores_stale_versions(spark):
+def test_control_history_keeps_late_versions(spark):
     from rillet.streaming import control
 
     base = tempfile.mkdtemp(prefix="run-control-")
-    src, history = os.path.join(base, "in"), os.path.join(base, "history")
-    _land(spark, src, "control_msgs", [(1, T0, "1 10"), (2, T0 + timedelta(seconds=5), "1 20")], 0)
-    _land(spark, src, "control_msgs", [(1, T0, "1 10"), (3, T0 + timedelta(seconds=9), "2 7")], 1)
-    control.control_history_stream(spark, src, history, os.path.join(base, "cp"))
-    rows = sorted((r.ctl_key, r.ctl_value, r.version) for r in spark.read.parquet(history).collect())
-    assert rows == [(1, 10, 1), (1, 20, 2), (2, 7, 3)]
+    src, history, events, out = (os.path.join(base, name) for name in ("in", "history", "events", "out"))
+    for index, rows in enumerate(([(1, T0, "1 10"), (10, T0 + timedelta(seconds=60), "1 100")], [(1, T0, "1 10"), (5, T0 + timedelta(seconds=30), "1 50")])):
+        _land(spark, src, "control_msgs", rows, index)
+        control.control_history_stream(spark, src, history, os.path.join(base, "cp"))
+    assert sorted((r.ctl_value, r.version) for r in control.control_history(spark, history).read().collect()) == [(10, 1), (50, 5), (100, 10)]
+    _land(spark, events, "keyed_msgs", [(0, i, T0 + timedelta(seconds=s), "a 1") for i, s in enumerate((5, 40, 70))], 0)
+    control.enrichment_stream(spark, events, history, out, os.path.join(base, "cp-events"))
+    assert sorted((r.koffset, r.ctl_value) for r in spark.read.parquet(out).collect()) == [(0, 10), (1, 50), (2, 100)]
+
+
+def test_account_totals_are_corrected_by_late_control_versions(spark):
+    from rillet.streaming import control
+
+    base = tempfile.mkdtemp(prefix="run-accounts-")
+    events, updates, out, cp = (os.path.join(base, name) for name in ("events", "control", "out", "cp"))
+
+    def run():
+        control.account_totals_stream(spark, events, updates, out, cp, max_files_per_trigger=1)
+        return sorted(tuple(r)[:1] + tuple(r)[2:] for r in control.read_account_totals(spark, out).collect())
+
+    _land(spark, events, "keyed_msgs", [(0, i, T0 + timedelta(seconds=s), line) for i, (s, line) in enumerate([(5, "a 1"), (40, "a 01"), (40, "b 2"), (50, "bad"), (51, None)])], 0)
+    _land(spark, updates, "control_msgs", [(1, T0, "1 10"), (9, T0, "1  3")], 0)
+    assert run() == [("a", 2, 0, 20), ("b", 1, 1, None)]
+    # version 2 should have been there for the second event, and number 2 had a value all along; event 0 comes again
+    _land(spark, updates, "control_msgs", [(2, T0 + timedelta(seconds=30), "1 50"), (3, T0, "2 -7"), (1, T0, "1 10")], 1)
+    _land(spark, events, "keyed_msgs", [(0, 0, T0 + timedelta(seconds=5), "a 1"), (1, 0, T0 + timedelta(seconds=31), "a 1")], 1)
+    assert run() == [("a", 3, 0, 110), ("b", 1, 0, -7)]
+    assert spark.read.parquet(f"{out}/unreadable").count() == 3
+
+
+def test_archive_keeps_each_record_once_and_unchanged(spark):
+    from rillet.streaming import archive
+
+    base = tempfile.mkdtemp(prefix="run-archive-")
+    out, cp = os.path.join(base, "out"), os.path.join(base, "cp")
+    sources = {name: os.path.join(base, name) for name in ("word_msgs", "keyed_msgs")}
+    lines = [None, "", "  ", "a\tb\r\n", "é"]
+    words = [(0, i, T0 + timedelta(days=i), "web", line) for i, line in enumerate(lines)]
+    _land(spark, sources["keyed_msgs"], "keyed_msgs", [(0, 0, T0, "x 1")], 0)
+    for index, rows in enumerate((words[2:], words[:3])):
+        _land(spark, sources["word_msgs"], "word_msgs", rows, index)
+        archive.archive_topics(spark, sources, out, cp)
+    rows = archive.read_archive(spark, out).collect()
+    assert sorted((r.topic, r.koffset, r.msg_key, r.line) for r in rows if r.topic == "word_msgs") == [("word_msgs", i, "web", line) for i, line in enumerate(lines)]
+    assert [(r.koffset, r.msg_key, r.line) for r in rows if r.topic == "keyed_msgs"] == [(0, None, "x 1")]
+    assert os.path.isdir(os.path.join(out, "topic=word_msgs", "arrival_day=2026-03-04"))
 
 
 def test_event_time_stream_declares_watermark(spark):
@@ -182,7 +229,7 @@ def test_running_count_emits_new_total_per_batch(spark):
     wordcount.running_counts_to_hash(spark, src, store, cp)
     _land(spark, src, "word_msgs", _words([(1, 1, "a")]), 1)
     wordcount.running_counts_to_hash(spark, src, store, cp)
-    writes = sorted((r.batch_id, r.field, r.value) for r in spark.read.parquet(store.path).collect())
+    writes = sorted((r.batch_id, r.field, r.value) for r in spark.read.option("recursiveFileLookup", True).parquet(f"{store.path}/rows").collect())
     assert [(f, v) for _, f, v in writes] == [("a", "2"), ("a", "3")]
 
 
