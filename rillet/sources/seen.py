@@ -17,8 +17,11 @@ BLOCK = 1 << 16
 
 
 def intervals(offsets: DataFrame, part: str, offset: str) -> DataFrame:
-    """Runs of consecutive ``offset`` values of each ``part``, as ``part``, ``first`` and ``last``; none is longer than a block."""
-    rows = offsets.select(F.col(part).alias("part"), F.col(offset).alias("at")).distinct().withColumn("block", F.floor(F.col("at") / BLOCK))
+    """Runs of consecutive ``offset`` values of each ``part``, as ``part``, ``first`` and ``last``; none is longer than a block.
+
+    No offset may stand there twice.
+    """
+    rows = offsets.select(F.col(part).alias("part"), F.col(offset).alias("at")).withColumn("block", F.floor(F.col("at") / BLOCK))
     place = F.row_number().over(Window.partitionBy("part", "block").orderBy("at"))
     runs = rows.withColumn("run", F.col("at") - place).groupBy("part", "block", "run")
     return runs.agg(F.min("at").alias("first"), F.max("at").alias("last")).select("part", "first", "last")

@@ -29,7 +29,7 @@ def test_merged_table_stays_small_and_takes_replays(spark, tmp_path):
 
 
 def test_intervals_join_across_blocks(spark):
-    offsets = [(0, k) for k in range(65_530, 65_545) if k != 65_540] + [(1, 5), (1, 5), (2, 0), (2, 1)]
+    offsets = [(0, k) for k in range(65_530, 65_545) if k != 65_540] + [(1, 5), (2, 0), (2, 1)]
     rows = spark.createDataFrame(offsets, "kpart int, koffset long")
     assert sorted(map(tuple, joined(intervals(rows, "kpart", "koffset")).collect())) == [
         (0, 65_530, 65_539), (0, 65_541, 65_544), (1, 5, 5), (2, 0, 1)]
