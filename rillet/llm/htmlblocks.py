@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 
 #: Elements whose content is no text of the page.
 SILENT = "script|style|title|noscript|template|textarea|select|svg|iframe|object"
+#: What follows the name in a tag; quotes enclose a value only right after its ``=``.
+ATTRIBUTES = r"(?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>",
+    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>|<[!?][^>]*+>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

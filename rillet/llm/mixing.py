@@ -62,7 +62,7 @@ def mix(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text
     mix takes, at most ``limit`` times the size.  A source misses its target
     by up to half a ``block`` for each of its shards of about ``shard_words``.
     """
-    key = F.xxhash64(F.lit(seed), F.col(id_column))
+    key = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text))  # with the text, rows of equal ids have a fixed order
     row = F.struct(*[F.col(f"`{c}`") for c in keep or [id_column]])
     rows = docs.select(row.alias("row"), F.col(source).alias("source"), key.alias("key"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     light = settled(rows.select("source", "key", "size"), "mixing-sizes") if keep else None

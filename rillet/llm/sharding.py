@@ -104,6 +104,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_shards(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns ``shard`` and ``slot``, or ``shard_`` and ``slot_`` where it has such columns already."""
-    names = [n + "_" * any(c.lower() == n for c in docs.columns) for n in ("shard", "slot")]
+    """``docs`` with the columns ``shard`` and ``slot``; where it has such columns already, with as many ``_`` behind as it takes."""
+    taken = {c.lower() for c in docs.columns}
+    names = [next(n for k in range(len(taken) + 1) if (n := name + "_" * k) not in taken) for name in ("shard", "slot")]
     return shard(docs, keep=docs.columns).select("row.*", F.col("shard").alias(names[0]), F.col("slot").alias(names[1]))
