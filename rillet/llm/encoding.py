@@ -14,7 +14,6 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 
