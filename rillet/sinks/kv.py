@@ -26,13 +26,16 @@ class FileHash:
 
     def __init__(self, root: str, name: str):
         self.path = os.path.join(root, name)
+        self._held: MergedTable | None = None
 
     def _table(self, spark: SparkSession) -> MergedTable:
         def latest(writes: DataFrame) -> DataFrame:
             last = writes.groupBy("field").agg(F.max(F.struct("batch_id", "value")).alias("w"))
             return last.select("field", "w.value", "w.batch_id")
 
-        return MergedTable(spark, self.path, "field string, value string, batch_id long", ["field"], latest)
+        if self._held is None:
+            self._held = MergedTable(spark, self.path, "field string, value string, batch_id long", ["field"], latest)
+        return self._held
 
     def upsert(self, batch: DataFrame, batch_id: int, field: str, value: str) -> None:
         rows = batch.select(F.col(field).cast("string").alias("field"), F.col(value).cast("string").alias("value"))
