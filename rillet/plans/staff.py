@@ -245,6 +245,32 @@ FROM staff s LEFT JOIN m ON lower(s.name) = m.name_key
 """
 
 
+def payroll_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total pay per place by the months of the lookup and by those of the side file, and how many workers they disagree on.
+
+    The differing workers, with both values, go to the side table ``differing``
+    under ``out_dir``.  A name that a source lacks has 0 months there.
+    """
+    staff, out = _staff(spark, data_dir), out_dir or work_dir(spark, "payroll")
+    sources = {"lookup_months": lookup_first_match(spark, data_dir), "side_file_months": side_file_months(spark, data_dir)}
+    for column, months in sources.items():
+        known = months.select(F.col("name_key").alias("_key"), F.col("months").alias(column))
+        staff = staff.join(known, lookups.fold_name(F.col("name")) == F.col("_key"), "left").drop("_key").fillna(0, [column])
+    differs = F.col("lookup_months") != F.col("side_file_months")
+    staff.where(differs).select("staff_id", "name", "addr", *sources).write.parquet(os.path.join(out, "differing"))
+    pay = [F.sum(F.coalesce("salary", F.lit(0.0)) * F.col(c)).alias(name) for c, name in zip(sources, ("lookup_pay", "side_file_pay"), strict=True)]
+    return staff.groupBy("addr").agg(F.count("*").alias("workers"), *pay, F.count_if(differs).alias("differing"))
+
+
+PAYROLL_RECONCILIATION_SQL = f"""
+WITH a AS ({LOOKUP_FIRST_MATCH_SQL}), b AS ({SIDE_FILE_MONTHS_SQL}),
+r AS (SELECT s.addr, COALESCE(s.salary, 0) AS salary, COALESCE(a.months, 0) AS x, COALESCE(b.months, 0) AS y
+      FROM staff s LEFT JOIN a ON lower(s.name) = a.name_key LEFT JOIN b ON lower(s.name) = b.name_key)
+SELECT addr, COUNT(*) AS workers, SUM(salary * x) AS lookup_pay, SUM(salary * y) AS side_file_pay, COUNT(*) FILTER (WHERE x <> y) AS differing
+FROM r GROUP BY addr
+"""
+
+
 # -- key-routed files --------------------------------------------------------
 
 def key_routed_value_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
