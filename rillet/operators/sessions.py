@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import sessionize
+from rillet.operators.scan import running_sum_by, sessionize
 
 GAP_SECONDS = 30
 
@@ -105,3 +105,26 @@ def per_arrival(sessions: DataFrame) -> DataFrame:
         "side", "src", "key", F.col("ingest_ts").alias("arrival_ts"), left.alias("left_values"),
         right.alias("right_values"),
     )
+
+
+HOUR_US = 3_600_000_000
+
+
+def peak_per_hour(spans: DataFrame) -> DataFrame:
+    """Per hour with an open span: the most spans open at one moment, and the first such moment.
+
+    ``spans`` are open from ``session_start`` up to, not including,
+    ``session_end``.  Starts and ends are summed per instant and added up in
+    order of time by a range-partitioned scan, so neither a busy hour nor the
+    whole history lies in one task.
+    """
+    times = spans.select(F.unix_micros("session_start").alias("a"), F.unix_micros("session_end").alias("b"))
+    first_hour = F.col("a") - F.pmod("a", F.lit(HOUR_US))
+    hours = times.select(F.explode(F.sequence(first_hour, F.col("b") - 1, F.lit(HOUR_US))).alias("at")).distinct()
+    steps = times.selectExpr("inline(array(named_struct('at', a, 'step', 1), named_struct('at', b, 'step', -1)))")
+    steps = steps.unionByName(hours.withColumn("step", F.lit(0)))  # what is open when an hour begins
+    moments = steps.groupBy("at").agg(F.sum("step").alias("step")).withColumn("feed", F.lit(0))
+    counted = running_sum_by(moments, "feed", ["at"], "step", "open")
+    peaks = counted.groupBy((F.col("at") - F.pmod("at", F.lit(HOUR_US))).alias("hour")).agg(F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("peak"))
+    return peaks.where("peak.open > 0").select(
+        F.timestamp_micros("hour").alias("window_start"), F.col("peak.open").alias("peak_open"), F.timestamp_micros(-F.col("peak.before")).alias("peak_at"))

@@ -253,3 +253,25 @@ GROUP BY key
 
 
 SESSION_GAP_SENSITIVITY_SQL = " UNION ALL ".join(_gap_sql(g) for g in (10, 30, 60))
+
+
+def concurrent_sessions_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the most sessions open at one moment and when that many were first open.
+
+    Sizes a service for its peak.  A session is open from its first row to one
+    gap after its last; hours that it only reaches into count too.  Null lines
+    belong to no session.
+    """
+    found = ops.with_sessions(both_sides(spark, data_dir, strict=False).where(F.col("key").isNotNull()))
+    return ops.peak_per_hour(ops.session_counts(found))
+
+
+CONCURRENT_SESSIONS_PER_HOUR_SQL = utc_wall_clock(
+    f"""
+WITH s AS (SELECT session_start AS a, MAX(ingest_ts) + INTERVAL 30 SECOND AS b FROM ({_LOOSE_SESSIONS_SQL}) WHERE key IS NOT NULL GROUP BY key, session_start),
+m AS (SELECT a AS t FROM s UNION SELECT unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) FROM s),
+n AS (SELECT t, COUNT(*) AS open FROM m JOIN s ON s.a <= m.t AND m.t < s.b GROUP BY t)
+SELECT date_trunc('hour', t) AS window_start, MAX(open) AS peak_open, arg_min(t, (-open, t)) AS peak_at FROM n GROUP BY 1
+""",
+    ['window_start', 'peak_at'],
+)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import lookups, params, reduce, relational
+from rillet.operators import lookups, params, reduce, relational, spelling
 from rillet.session import work_dir
 from rillet.sources.tables import SCHEMAS, read_table
 from rillet.sinks.files import read_key_routed, write_key_routed
@@ -271,6 +271,19 @@ FROM r GROUP BY addr
 """
 
 
+def unmatched_worker_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Names of workers that get no pay because the months lookup lacks them, with the lookup name spelled most like each.
+
+    Names are compared in lower case, spaces included.  ``suggestion`` and
+    ``edits`` are null where no lookup name is within ``max_edits``.
+    """
+    workers = _staff(spark, data_dir).groupBy(F.lower("name").alias("name")).agg(F.count("*").alias("workers")).where("name is not null")
+    lookup = read_table(spark, data_dir, "month_lookup").where("name is not null and months is not null")
+    known = lookup.select(F.lower("name").alias("known")).distinct()
+    unmatched = workers.join(known, workers["name"] == known["known"], "left_anti")
+    return unmatched.join(spelling.nearest_names(unmatched, "name", known, "known", max_edits), "name", "left")
+
+
 # -- key-routed files --------------------------------------------------------
 
 def key_routed_value_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

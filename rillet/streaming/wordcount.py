@@ -104,6 +104,47 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return tumbling_word_count(spark, data_dir, slide="1 second")
 
 
+def _word_totals(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, f"{out}/words", "word string, total long", ["word"], lambda df: df.groupBy("word").agg(F.sum("total").alias("total")))
+
+
+def _histogram(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, f"{out}/histogram", "total long, words long", ["total"],
+                       lambda df: df.groupBy("total").agg(F.sum("words").alias("words")).where("words <> 0"))
+
+
+def count_histogram_stream(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """How many words have occurred once, twice and so on, corrected with every micro-batch.
+
+    A word whose total changes is taken from its old total and added to its
+    new one.  Readers of the histogram never touch the table of words.
+    """
+    totals, histogram = _word_totals(spark, out), _histogram(spark, out)
+
+    def run(records: DataFrame, batch_id: int) -> None:
+        new = tokens(records, keep=()).groupBy("word").agg(F.count("*").alias("more")).persist()
+        changed = new.join(totals.read(batch_id), "word", "left").select("more", F.coalesce("total", F.lit(0)).alias("old"))
+        moves = changed.selectExpr("inline(array(named_struct('total', old + more, 'words', 1L), named_struct('total', old, 'words', -1L)))")
+        histogram.add(moves.where("total > 0"), batch_id)
+        totals.add(new.withColumnRenamed("more", "total"), batch_id)
+        new.unpersist()
+
+    run_once_each(stream_source(spark, source, "word_msgs", max_files_per_trigger), run, checkpoint)
+
+
+def read_count_histogram(spark: SparkSession, out: str) -> DataFrame:
+    """For each total that a word has, how many words have it."""
+    return _histogram(spark, out).read()
+
+
+def live_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the word topic by how often they have occurred, read as a stream."""
+    base = work_dir(spark, "count-histogram")
+    out = os.path.join(base, "counts")
+    count_histogram_stream(spark, table_glob(data_dir, "word_msgs"), out, os.path.join(base, "checkpoint"))
+    return read_count_histogram(spark, out)
+
+
 QUEUE_WORD_COUNT_TO_HASH_SQL = """
 WITH t AS (
   SELECT CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
@@ -111,3 +152,4 @@ WITH t AS (
   FROM (SELECT DISTINCT kpart, koffset, line FROM word_msgs) WHERE line IS NOT NULL)
 SELECT w AS word, CAST(COUNT(*) AS VARCHAR) AS total FROM (SELECT unnest(f) AS w FROM t) GROUP BY w
 """
+LIVE_COUNT_HISTOGRAM_SQL = f"SELECT CAST(total AS BIGINT) AS total, COUNT(*) AS words FROM ({QUEUE_WORD_COUNT_TO_HASH_SQL}) GROUP BY 1"

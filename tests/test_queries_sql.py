@@ -6,12 +6,12 @@ import os
 import duckdb
 import pytest
 
-from rillet.plans import control, sessions, staff, timed, words
+from rillet.plans import control, preflight, sessions, staff, timed, words
 
 TABLES = ["timed_msgs", "word_msgs", "left_msgs", "right_lines", "keyed_msgs", "control_msgs", "staff",
           "month_lookup", "month_file", "text_pairs"]
 
-CASES = [(m, name) for m in (staff, timed, words, sessions, control)
+CASES = [(m, name) for m in (staff, timed, words, sessions, control, preflight)
          for name in dir(m) if name.endswith("_SQL") and hasattr(m, name[:-4].lower())]
 
 
