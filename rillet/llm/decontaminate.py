@@ -7,6 +7,8 @@ Items are cut into tiles of up to 32 letters.  Where the tile of a seed is
 similar to the text around it, all tiles of the item are compared with the text;
 their distances together never exceed that of the item, so this drops nothing
 that is similar enough.  The edit distance of what remains is computed exactly.
+
+Items of fewer than five words are looked up as they stand, word for word.
 """
 
 from __future__ import annotations
@@ -256,6 +258,42 @@ def _compare(slab: Slab, items: Items, item: int, start: int, out: list[dict[int
                 out[row][item] = min(distance, out[row].get(item, distance))
 
 
+Short = dict[int, tuple[np.ndarray, dict[bytes, list]]]
+
+
+def short_items(ids: list, texts: list[str | None]) -> Short:
+    """Items of fewer than five words by their number of words: hashes, and the ids of each text."""
+    slab = plain(next(slabs(pa.array(texts, pa.string()), 1 << 62)))
+    words = words_of(slab)
+    out: Short = {}
+    for n in range(1, FEWEST_WORDS):
+        at, key = words.grams(n)
+        whole = np.diff(words.first)[words.row[at]] == n
+        known: dict[bytes, list] = {}
+        for k in at[whole]:
+            known.setdefault(slab.data[words.starts[k] : words.ends[k + n - 1]].tobytes(), []).append(ids[words.row[k]])
+        if known:
+            out[n] = (np.unique(key[whole]), known)
+    return out
+
+
+def search_short(slab: Slab, items: Short) -> list[set]:
+    """For each text the ids of the short items that stand in it as whole words."""
+    out: list[set] = [set() for _ in range(slab.rows)]
+    slab = plain(slab)
+    words = words_of(slab)
+    for n, (keys, known) in items.items():
+        at, key = words.grams(n)
+        hit = np.isin(key, keys)
+        at, key = at[hit], key[hit]
+        order = np.lexsort((key, words.row[at]))
+        at, key = at[order], key[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (words.row[at[1:]] != words.row[at[:-1]]))[: len(at)]
+        for k in at[new]:
+            out[words.row[k]].update(known.get(slab.data[words.starts[k] : words.ends[k + n - 1]].tobytes(), ()))
+    return out
+
+
 def _write_tables(benchmark: DataFrame, folder: str, share: float, recall: float, block: int) -> list[str]:
     """Write the search tables of each block of items to ``folder``; their file names."""
 
@@ -265,7 +303,8 @@ def _write_tables(benchmark: DataFrame, folder: str, share: float, recall: float
         def written() -> Iterator[pa.RecordBatch]:
             ids, texts = ([v for b in held for v in b.column(c).to_pylist()] for c in (0, 1))
             held.clear()
-            if ids and (items := prepare(ids, texts, share, recall)):
+            items = (prepare(ids, texts, share, recall), short_items(ids, texts)) if ids else (None, {})
+            if any(items):
                 system, base = open_folder(folder)
                 name = uuid.uuid4().hex
                 with system.open_output_stream(f"{base}/{name}", compression=None) as file:
@@ -286,14 +325,14 @@ def _write_tables(benchmark: DataFrame, folder: str, share: float, recall: float
     return sorted(row[0] for row in settled(parts.mapInArrow(run, "name string"), "benchmark-blocks").collect())
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", share: float = 0.2, recall: float = 0.95, block: int = 20_000) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", share: float = 0.2, recall: float = 0.95, block: int = 20_000, short: bool = True) -> DataFrame:
     """The columns ``keep`` of every row as the struct ``row``, and the benchmark items in its text as ``leaks``.
 
     An item counts as found where a part of the text differs from it by edits
     of at most ``share`` of its bytes, apart from ASCII case and the amount of
-    white space.  Items of fewer than five words are not looked for.  The tables
-    of up to ``block`` items lie in shared storage as one file, and a task holds one
-    of these at a time.
+    white space.  Items of fewer than five words are found only unchanged, as
+    whole words, and not at all without ``short``.  The tables of up to ``block``
+    items lie in shared storage as one file, and a task holds one of these at a time.
     """
     rows = docs.select(F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
     folder = new_folder(docs.sparkSession, "benchmark-tables")
@@ -301,7 +340,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str
     leak = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, items = None, None
+        loaded, items, brief = None, None, {}
         for batch in batches:
             leaks: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for name in names:
@@ -309,10 +348,12 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str
                     items = None  # frees the last tables before the next are read
                     system, base = open_folder(folder)
                     with system.open_input_file(f"{base}/{name}") as file:
-                        loaded, items = name, pickle.load(file)
+                        loaded, (items, brief) = name, pickle.load(file)
                 for slab in slabs(batch.column(0)):
-                    for row, here in enumerate(search(slab, items), slab.first_row):
+                    for row, here in enumerate(search(slab, items) if items else [], slab.first_row):
                         leaks[row] += [{"item_id": items.ids[k], "distance": d} for k, d in sorted(here.items())]
+                    for row, here in enumerate(search_short(slab, brief) if brief and short else [], slab.first_row):
+                        leaks[row] += [{"item_id": k, "distance": 0} for k in sorted(here, key=lambda k: (k is None, k))]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(leaks, leak)], ["row", "leaks"])
 
     kind = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("distance", T.LongType())]))
@@ -326,5 +367,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, all columns unchanged."""
-    return with_leaks(docs, benchmark, docs.columns).where(F.size("leaks") == 0).select("row.*")
+    """The rows of ``docs`` that hold no benchmark item, all columns unchanged.
+
+    Items of fewer than five words drop no row, since ordinary texts use the same few words by chance.
+    """
+    return with_leaks(docs, benchmark, docs.columns, short=False).where(F.size("leaks") == 0).select("row.*")

@@ -93,7 +93,7 @@ def test_benchmark_items_with_changed_letters_are_found(spark, share):
     texts = [" ".join([*rng.choices(words, k=80), changed(item), *rng.choices(words, k=80)]) for item in items]
     clean = [" ".join(rng.choices(words, k=200)) for _ in range(60)]
     docs = spark.createDataFrame([*enumerate(texts + clean), (500, None), (501, "")], "doc_id bigint, text string")
-    benchmark = spark.createDataFrame([*enumerate(items), (900, None), (901, "too short")], "item_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (900, None), (901, "not there")], "item_id bigint, text string")
     rows = decontaminate.with_leaks(docs, benchmark, ["doc_id"]).collect()
     found = {(r["row"]["doc_id"], leak["item_id"]) for r in rows for leak in r["leaks"]}
     assert len(rows) == 122
@@ -132,6 +132,15 @@ def test_benchmark_blocks_are_searched_one_at_a_time(spark, monkeypatch):
     assert sorted((r["row"]["doc_id"], [tuple(leak) for leak in r["leaks"]]) for r in rows) == [(k, [(k, 0)]) for k in range(7)]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "He said: Blue  Whale, twice: blue whale"), (2, "a blue whales"), (3, None), (4, "whale"), (5, "one\ttwo three FOUR")], "doc_id bigint, text string")
+    items = [(1, "blue whale"), (2, " BLUE whale "), (3, "whale"), (4, "one two three four"), (5, ""), (6, None), (None, "whale")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = decontaminate.with_leaks(docs, benchmark, ["doc_id"]).collect()
+    assert {r["row"]["doc_id"]: [leak["item_id"] for leak in r["leaks"]] for r in rows} == {1: [1, 2, 3, None], 2: [], 3: [], 4: [3, None], 5: [4]}
+    assert decontaminate.without_leaks(docs, benchmark).count() == 5
+
+
 def test_members_of_a_group_that_are_similar_only_to_each_other_are_linked(spark):
     """Texts with one rare opening and passages that are frequent elsewhere: equal prefixes, but only two of three alike."""
     rng, texts = random.Random(6), []
