@@ -1,14 +1,14 @@
 """Streaming word counts: running totals upserted into a hash, and windowed counts.
 
-Records are deduplicated by name, however late they arrive, before
-they are split, so a replayed copy never counts twice; offsets, dedup state
-and counts are all in the checkpoint, so a stopped job resumes without
-recounting.
+Each record counts once, however late it or a copy of it arrives.  Offsets,
+what was read and the words' totals are kept beside the checkpoint, so a stopped
+job resumes without recounting.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,33 +17,41 @@ from rillet.operators.words import tokens
 from rillet.session import work_dir
 from rillet.sinks.kv import FileHash
 from rillet.sinks.tables import MergedTable
-from rillet.sources.queue import stream_records_once
-from rillet.streaming.runs import run_available, run_once_each, stream_source, table_glob
+from rillet.streaming.runs import run_once_each, stream_source, table_glob
 
-DEDUP_DELAY = "1 hour"
 HASH_NAME = "word_counts"
 
 
-def stream_tokens(spark: SparkSession, source: str | DataFrame, delay: str = DEDUP_DELAY,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    records = stream_records_once(stream_source(spark, source, "word_msgs", max_files_per_trigger), delay)
-    return tokens(records, keep=("kpart", "koffset", "ingest_ts"))
+def _word_totals(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, out, "word string, total long", ["word"], lambda df: df.groupBy("word").agg(F.sum("total").alias("total")))
+
+
+def _totals_stream(spark: SparkSession, source: str | DataFrame, totals: MergedTable, publish: Callable[[DataFrame, int], None],
+                   checkpoint: str, max_files_per_trigger: int | None) -> None:
+    """Add each micro-batch to the words' ``totals``, and ``publish`` its words with their ``old`` and new ``total``."""
+
+    def run(records: DataFrame, batch_id: int) -> None:
+        more = tokens(records, keep=()).groupBy("word").agg(F.count("*").alias("total")).persist()
+        before = totals.read(batch_id).withColumnRenamed("total", "before")
+        old = F.coalesce("before", F.lit(0))
+        publish(more.join(before, "word", "left").select("word", old.alias("old"), (old + F.col("total")).alias("total")), batch_id)
+        totals.add(more, batch_id)
+        more.unpersist()
+
+    run_once_each(stream_source(spark, source, "word_msgs", max_files_per_trigger), run, checkpoint)
 
 
 def running_counts_to_hash(spark: SparkSession, source: str | DataFrame, store: FileHash | str | None, checkpoint: str,
-                           writer=None, delay: str = DEDUP_DELAY, max_files_per_trigger: int | None = None) -> None:
-    """Running count per token in update mode; each micro-batch upserts changed totals as text.
+                           writer: Callable[[DataFrame, int], None] | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Running count per token; each micro-batch upserts changed totals as text.
 
     ``writer`` overrides the sink (for example a Redis hash writer); by
     default the totals go to ``store``, a hash or the folder to keep one in.
     """
     if isinstance(store, str):
         store = FileHash(store, HASH_NAME)
-    counts = stream_tokens(spark, source, delay, max_files_per_trigger).groupBy("word").agg(
-        F.count(F.lit(1)).alias("total")
-    )
     sink = writer or store.writer("word", "total")
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _totals_stream(spark, source, _word_totals(spark, f"{checkpoint}/totals"), sink, checkpoint, max_files_per_trigger)
 
 
 def read_hash_totals(spark: SparkSession, store: FileHash) -> DataFrame:
@@ -104,10 +112,6 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return tumbling_word_count(spark, data_dir, slide="1 second")
 
 
-def _word_totals(spark: SparkSession, out: str) -> MergedTable:
-    return MergedTable(spark, f"{out}/words", "word string, total long", ["word"], lambda df: df.groupBy("word").agg(F.sum("total").alias("total")))
-
-
 def _histogram(spark: SparkSession, out: str) -> MergedTable:
     return MergedTable(spark, f"{out}/histogram", "total long, words long", ["total"],
                        lambda df: df.groupBy("total").agg(F.sum("words").alias("words")).where("words <> 0"))
@@ -119,17 +123,13 @@ def count_histogram_stream(spark: SparkSession, source: str | DataFrame, out: st
     A word whose total changes is taken from its old total and added to its
     new one.  Readers of the histogram never touch the table of words.
     """
-    totals, histogram = _word_totals(spark, out), _histogram(spark, out)
+    histogram = _histogram(spark, out)
 
-    def run(records: DataFrame, batch_id: int) -> None:
-        new = tokens(records, keep=()).groupBy("word").agg(F.count("*").alias("more")).persist()
-        changed = new.join(totals.read(batch_id), "word", "left").select("more", F.coalesce("total", F.lit(0)).alias("old"))
-        moves = changed.selectExpr("inline(array(named_struct('total', old + more, 'words', 1L), named_struct('total', old, 'words', -1L)))")
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        moves = changed.selectExpr("inline(array(named_struct('total', total, 'words', 1L), named_struct('total', old, 'words', -1L)))")
         histogram.add(moves.where("total > 0"), batch_id)
-        totals.add(new.withColumnRenamed("more", "total"), batch_id)
-        new.unpersist()
 
-    run_once_each(stream_source(spark, source, "word_msgs", max_files_per_trigger), run, checkpoint)
+    _totals_stream(spark, source, _word_totals(spark, f"{checkpoint}/totals"), publish, checkpoint, max_files_per_trigger)
 
 
 def read_count_histogram(spark: SparkSession, out: str) -> DataFrame:

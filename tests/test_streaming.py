@@ -92,6 +92,26 @@ def test_stream_session_join_fixture(spark):
     assert pairs == ["l1 <=> r1", "l1 <=> r2", "l2 <=> r1", "l2 <=> r2"]
 
 
+def test_late_rows_extend_and_join_sessions(spark):
+    """Rows three hours behind land after a restart: one makes a pair, one joins two sessions that had been apart."""
+    base = tempfile.mkdtemp(prefix="run-late-sessions-")
+    left, right, out, cp = (os.path.join(base, name) for name in ("left", "right", "out", "cp"))
+
+    def run():
+        sessions.session_rows_stream(spark, left, right, out, cp, max_files_per_trigger=1)
+        return sorted((r.pair, (r.session_start - T0.replace(tzinfo=None)).total_seconds()) for r in sessions.read_session_pairs(spark, out).collect())
+
+    def at(seconds):
+        return T0 + timedelta(seconds=seconds)
+
+    _land(spark, left, "left_msgs", [(0, 0, at(0), "a l1"), (0, 1, at(50), "a l2"), (0, 2, at(50), "b l3"), (0, 3, at(10_800), "a l4")], 0)
+    _land(spark, right, "right_lines", [("f", 1, at(5), "a r1"), ("f", 2, at(10_830), "a r2")], 0)
+    assert run() == [("l1 <=> r1", 0), ("l4 <=> r2", 10_800)]
+    _land(spark, left, "left_msgs", [(1, 0, at(35), "a l5"), (0, 0, at(0), "a l1")], 1)
+    _land(spark, right, "right_lines", [("f", 1, at(5), "a r1"), ("g", 1, at(80), "b r3")], 1)
+    assert run() == [("l1 <=> r1", 0), ("l2 <=> r1", 0), ("l3 <=> r3", 50), ("l4 <=> r2", 10_800), ("l5 <=> r1", 0)]
+
+
 def test_stream_as_table_emits_each_record_once(spark):
     base = tempfile.mkdtemp(prefix="run-table-")
     src, out = os.path.join(base, "in"), os.path.join(base, "out")
