@@ -46,8 +46,14 @@ UNKNOWN_BYTES = 1 << 54
 
 
 def _estimated_bytes(df: DataFrame) -> int | None:
+    """Bytes of the tables that ``df`` reads.
+
+    They are added up, since Spark estimates most joins as the product of
+    their sides, which for the result of another scan is far too much.
+    """
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        size = sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
     except Exception:
         return None
     return size if size < UNKNOWN_BYTES else None

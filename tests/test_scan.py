@@ -1,7 +1,7 @@
 import random
 from datetime import datetime, timedelta, timezone
 
-from rillet.operators.scan import running_max_before, running_sum_by, sessionize
+from rillet.operators.scan import running_max_before, running_sum_by, scan_partitions, sessionize
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -96,3 +96,9 @@ def test_running_sum_null_segment_spans_partitions(spark):
     got = {r.id: r.rs for r in running_sum_by(df, "k", ["t", "id"], "v", "rs", num_partitions=6).collect()}
     assert got[399] == 200 and got[398] == 200
     assert sorted(got[i] for i in range(1, 400, 2)) == list(range(1, 201))
+
+
+def test_partition_count_of_a_second_scan_follows_the_tables_read(spark, tmp_path):
+    spark.range(20_000).selectExpr("id % 7 AS k", "timestamp_seconds(id) AS ts", "id").write.parquet(str(tmp_path / "rows"))
+    found = sessionize(spark.read.parquet(str(tmp_path / "rows")), "k", "ts", 30, ["id"])
+    assert scan_partitions(found) == scan_partitions(spark.range(1))
