@@ -38,8 +38,9 @@ PID = "_pid"
 _LONG_MIN = np.iinfo(np.int64).min
 
 
-# Bytes of input per scan partition aimed for when the count is not given.
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Bytes of input per scan partition aimed for when the count is not given.  Input
+# is compressed and lines become tokens, so a task sorts many times as much.
+TARGET_PARTITION_BYTES = 4 * 1024 * 1024
 MAX_SCAN_PARTITIONS = 50_000
 # Spark gives inputs of unknown size, such as most streams, an estimate near the largest long.
 UNKNOWN_BYTES = 1 << 54
