@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import words
+from rillet.operators.scan import scan_partitions
 from rillet.plans import utc_wall_clock
-from rillet.sources.queue import text_records_once
+from rillet.sources.queue import RECORD_NAME, text_records_once
 from rillet.sources.tables import read_table
 
 ARRIVAL = ["ingest_ts", "kpart", "koffset"]
 
 
 def word_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_records_once(read_table(spark, data_dir, "word_msgs"))
+    """Each record once, dealt out by its name, so counts within a record need no further shuffle."""
+    landed = read_table(spark, data_dir, "word_msgs")
+    return text_records_once(landed.repartition(scan_partitions(landed), *RECORD_NAME))
 
 
 def word_tokens(spark: SparkSession, data_dir: str, drop_empty: bool = False) -> DataFrame:

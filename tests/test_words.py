@@ -1,7 +1,8 @@
 from datetime import datetime, timedelta, timezone
 
-
-from rillet.operators import words
+from rillet.operators import scan, words
+from rillet.plans.words import running_count_changelog, word_records
+from rillet.sources.tables import SCHEMAS
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -65,3 +66,13 @@ def test_heavy_hitters_exact(spark):
     lines = [(i, "x") for i in range(50)] + [(100 + i, f"u{i}") for i in range(950)]
     out = {r.word: r.est_count for r in words.heavy_hitters(words.tokens(_records(spark, lines)), 0.01).collect()}
     assert out == {"x": 50}
+
+
+def test_word_changes_need_partitions_by_input_size(spark, tmp_path, monkeypatch):
+    lines = [(0, i, T0, None, f"a b{i}") for i in range(300)]
+    path = tmp_path / "word_msgs.parquet"
+    spark.createDataFrame(lines, SCHEMAS["word_msgs"]).coalesce(1).write.parquet(str(path))
+    size = sum(f.stat().st_size for f in path.glob("*.parquet"))
+    monkeypatch.setattr(scan, "TARGET_PARTITION_BYTES", size // 20)
+    assert word_records(spark, str(tmp_path)).rdd.getNumPartitions() >= 20
+    assert running_count_changelog(spark, str(tmp_path)).where("word = 'a' AND is_add").agg({"total": "max"}).first()[0] == 300
