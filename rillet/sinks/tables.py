@@ -109,6 +109,10 @@ class MergedTable:
             level += 1
         self.versions.publish(batch_id, live, facts)
 
+    def parts(self) -> DataFrame:
+        """All rows as of the latest micro-batch, not merged: a key may have several."""
+        return self._rows(self.versions.live())
+
     def read(self, before: int | None = None) -> DataFrame:
         """One row for each key, as of the latest micro-batch or of the last one ``before`` a batch."""
         return self._merge(self._rows(self.versions.live(before)))

@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.scan import scan_partitions
 from rillet.operators.words import tokens
 from rillet.session import work_dir
 from rillet.sinks.kv import FileHash
@@ -67,6 +68,9 @@ def queue_word_count_to_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hash_totals(spark, store)
 
 
+SPAN = 60  # window lengths that are counted together
+
+
 def _window_steps(spark: SparkSession, out: str) -> MergedTable:
     """Counts for each word and step of a window's slide; they add up."""
     return MergedTable(spark, out, "step timestamp, word string, n long", ["step", "word"],
@@ -91,12 +95,28 @@ def windowed_counts_stream(spark: SparkSession, source: str | DataFrame, out: st
 
 
 def read_windowed_counts(spark: SparkSession, out: str) -> DataFrame:
-    """All windows as of the latest micro-batch, those still open included."""
+    """All windows as of the latest micro-batch, those still open included.
+
+    Steps are dealt out by word and span of time, and become windows only
+    there, so the many windows of a step are never shuffled.  A step whose
+    windows begin in two spans goes to both.
+    """
     table = _window_steps(spark, out)
     facts = table.versions.facts()
-    window = F.window("step", facts.get("size", "1 second"), facts.get("slide", "1 second"))
-    counts = table.read().groupBy(window.alias("w"), "word").agg(F.sum("n").alias("count"))
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+    size, slide = facts.get("size", "1 second"), facts.get("slide", "1 second")
+    width = F.expr(f"INTERVAL {size}")
+    span_us = F.unix_micros(F.timestamp_micros(F.lit(0)) + width) * SPAN
+
+    def span(time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / span_us)
+
+    parts = table.parts()
+    steps = parts.withColumn("span", F.explode(F.sequence(span(F.col("step") - width), span(F.col("step")))))
+    dealt = steps.repartition(4 * scan_partitions(parts), "word", "span")  # windows take several times the room of steps
+    starts = F.expr(f"sequence(step, step - INTERVAL {size} + INTERVAL 1 MICROSECOND, -INTERVAL {slide})")
+    windows = dealt.withColumn("window_start", F.explode(starts)).where(span(F.col("window_start")) == F.col("span"))
+    counts = windows.groupBy("word", "span", "window_start").agg(F.sum("n").alias("count"))
+    return counts.select("window_start", (F.col("window_start") + width).alias("window_end"), "word", "count")
 
 
 def tumbling_word_count(spark: SparkSession, data_dir: str, size: str = "5 seconds", slide: str | None = None) -> DataFrame:

@@ -345,3 +345,14 @@ def test_scan_of_a_stream_of_unknown_size_takes_few_partitions(spark):
         time.sleep(0.2)
     query.stop()
     assert found and found[0] <= 4
+
+
+def test_windows_are_read_with_one_shuffle(spark):
+    base = tempfile.mkdtemp(prefix="run-read-")
+    src, out = os.path.join(base, "in"), os.path.join(base, "out")
+    _land(spark, src, "word_msgs", [(0, i, T0 + timedelta(seconds=299 + i), None, "a b") for i in range(3)], 0)
+    wordcount.windowed_counts_stream(spark, src, out, os.path.join(base, "cp"), "5 seconds", "1 second")
+    rows = wordcount.read_windowed_counts(spark, out)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    counts = {(r.window_start.timestamp() - T0.timestamp(), r["count"]) for r in rows.collect() if r.word == "a"}
+    assert counts == {(295, 1), (296, 2), (297, 3), (298, 3), (299, 3), (300, 2), (301, 1)}
