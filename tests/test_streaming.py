@@ -8,8 +8,9 @@ from datetime import datetime, timedelta, timezone
 
 from rillet.sinks.kv import FileHash
 from rillet.sources.tables import SCHEMAS
+from rillet.sources.textfiles import stream_text_files
 from rillet.streaming import eventtime, feeds, sessions, wordcount
-from rillet.streaming.runs import INTERVAL_KEY
+from rillet.streaming.runs import INTERVAL_KEY, LISTING_KEY, run_available
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -356,3 +357,18 @@ def test_windows_are_read_with_one_shuffle(spark):
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     counts = {(r.window_start.timestamp() - T0.timestamp(), r["count"]) for r in rows.collect() if r.word == "a"}
     assert counts == {(295, 1), (296, 2), (297, 3), (298, 3), (299, 3), (300, 2), (301, 1)}
+
+
+def test_landed_files_are_listed_by_few_tasks(spark):
+    base = tempfile.mkdtemp(prefix="run-list-")
+    src = os.path.join(base, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "0.txt"), "w") as file:
+        file.write("a\n")
+    tasks, before = [], spark.conf.get(LISTING_KEY)
+
+    def note(batch, batch_id):
+        tasks.append(int(spark.conf.get(LISTING_KEY)))
+
+    run_available(stream_text_files(spark, src).writeStream.foreachBatch(note), os.path.join(base, "cp"), 3)
+    assert tasks == [3] and spark.conf.get(LISTING_KEY) == before
