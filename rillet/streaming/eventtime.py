@@ -25,7 +25,7 @@ from rillet.operators.eventtime import with_lateness
 from rillet.plans import timed as timed_plans
 from rillet.session import work_dir
 from rillet.sinks.tables import MergedTable
-from rillet.streaming.runs import run_available, run_once_each, stream_source, table_glob
+from rillet.streaming.runs import landed_state_partitions, run_available, run_once_each, stream_source, table_glob
 
 def event_time_stream(spark: SparkSession, source: str | DataFrame, delay: str = "10 seconds",
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,7 +53,8 @@ def summary_stream(spark: SparkSession, source: str | DataFrame, out: str, check
         F.date_format("w.start", "yyyy-MM-dd HH:mm:ss.SSS").alias("window_start"),
         F.date_format("w.end", "yyyy-MM-dd HH:mm:ss.SSS").alias("window_end"),
     )
-    run_available(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    run_available(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint,
+                  landed_state_partitions(spark, source, "timed_msgs"))
 
 
 def read_summary(spark: SparkSession, out: str) -> DataFrame:

@@ -6,6 +6,7 @@ import threading
 import time
 from datetime import datetime, timedelta, timezone
 
+from rillet.operators import scan
 from rillet.sinks.kv import FileHash
 from rillet.sources.tables import SCHEMAS
 from rillet.sources.textfiles import stream_text_files
@@ -359,6 +360,16 @@ def test_windows_are_read_with_one_shuffle(spark):
     assert counts == {(295, 1), (296, 2), (297, 3), (298, 3), (299, 3), (300, 2), (301, 1)}
 
 
+def test_state_partitions_follow_what_has_landed(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-state-")
+    src, cp = os.path.join(base, "in"), os.path.join(base, "cp")
+    _land(spark, src, "timed_msgs", [(0, 0, T0, "k,60000")], 0)
+    size = os.path.getsize(os.path.join(src, "part-00000.parquet"))
+    monkeypatch.setattr(scan, "TARGET_PARTITION_BYTES", size // 10)
+    eventtime.summary_stream(spark, src, os.path.join(base, "out"), cp)
+    assert len([p for p in os.listdir(os.path.join(cp, "state", "0")) if p.isdigit()]) >= 10
+
+
 def test_landed_files_are_listed_by_few_tasks(spark):
     base = tempfile.mkdtemp(prefix="run-list-")
     src = os.path.join(base, "in")
