@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
@@ -231,9 +231,20 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """``docs`` with one row for each group of near-duplicate texts (five-word shingles, 80 %); texts without words all stay.
 
     The longest text of a group stays, of equally long ones that with the smallest id.
+    Groups are formed of ids and hashes; ``docs`` is then read again without
+    the rows to leave out, so that no whole row is stored on the way.
     """
-    rows = near_duplicates(docs, docs.columns, text)
-    order = [F.length(F.col(f"row.{text}")).desc(), F.col(f"row.{id_column}").asc_nulls_last()]
-    best = Window.partitionBy("group_id").orderBy(*order)
-    full = rows.where("group_id is not null").withColumn("rank", F.row_number().over(best)).where("rank = 1")
-    return full.select("row.*").union(rows.where("group_id is null").select("row.*"))
+    slim = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), F.length(text).alias("length"), F.col(text).alias("text"))
+    rows = near_duplicates(slim, ["id", "key", "length"]).where("group_id is not null").select("group_id", "row.*")
+    order = F.struct(-F.col("length"), F.col("id").isNull(), "id", "key")
+    best = rows.groupBy("group_id").agg(F.min(order).alias("best"), F.count("*").alias("size")).where("size > 1")
+    members = rows.join(best, "group_id").select("id", "key", order.eqNullSafe(F.col("best")).alias("stays"))
+    counted = members.groupBy("id", "key", "stays").agg(F.count("*").alias("copies"))
+    spare = settled(counted.where("not stays or copies > 1").drop("copies"), "jaccard-spare")
+    repeated = settled(spare.where("stays"), "jaccard-repeated")  # several rows with one id and text
+
+    def among(keys: DataFrame) -> Column:
+        return docs[id_column].eqNullSafe(keys["id"]) & (F.xxhash64(docs[text]) == keys["key"])
+
+    one_each = docs.join(repeated, among(repeated), "left_semi").dropDuplicates([id_column, text])
+    return docs.join(spare, among(spare), "left_anti").union(one_each)

@@ -55,6 +55,17 @@ def test_near_duplicates_with_odd_rows(docs):
     assert group[None] == group[7]
 
 
+def test_one_of_each_group_stores_no_whole_rows(docs, monkeypatch):
+    stored, write = [], jaccard.settled
+    monkeypatch.setattr(jaccard, "settled", lambda df, job: stored.append(df.schema.simpleString()) or write(df, job))
+    kept = jaccard.one_of_each_group(docs.withColumnRenamed("row", "note"))
+    assert kept.columns == ["doc_id", "text", "note"]
+    rows = Counter((r["doc_id"], r["text"] and r["text"][-3:], r["note"]) for r in kept.collect())
+    third = dict(_texts())[3]
+    assert rows == Counter([(2, "end", "kept"), (3, third[-3:], "kept"), (4, None, "kept"), (5, "", "kept"), (7, "two", "kept")])
+    assert stored and not any("note" in schema for schema in stored)
+
+
 def test_quality_keeps_prose_and_all_columns(docs):
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns
