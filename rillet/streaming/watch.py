@@ -7,17 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.phrases import containing, filed_phrases
+from rillet.operators.phrases import filed_phrases, phrase_filter, possible_phrases
 from rillet.session import work_dir
 from rillet.sinks.tables import MergedTable
 from rillet.sources.tables import read_table
 from rillet.streaming.runs import run_once_each, stream_source, table_glob
 
 
-def _sightings(spark: SparkSession, out: str) -> MergedTable:
+def _merged(rows: DataFrame) -> DataFrame:
     facts = [F.sum("records").alias("records"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    return MergedTable(spark, f"{out}/sightings", "phrase string, records long, first_ts timestamp, last_ts timestamp", ["phrase"],
-                       lambda df: df.groupBy("phrase").agg(*facts))
+    return rows.groupBy("phrase").agg(*facts)
+
+
+def _sightings(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, f"{out}/sightings", "phrase string, records long, first_ts timestamp, last_ts timestamp", ["phrase"], _merged)
 
 
 def phrase_stream(spark: SparkSession, source: str | DataFrame, phrases: DataFrame, text: str, out: str, checkpoint: str,
@@ -30,12 +33,14 @@ def phrase_stream(spark: SparkSession, source: str | DataFrame, phrases: DataFra
     filed_phrases(phrases, text).write.parquet(watched)
     filed = spark.read.parquet(watched)
     runs = sorted(row.run for row in filed.select("run").distinct().collect())  # powers of two, so a handful
-    if not runs:
-        runs = [1]
+    known = phrase_filter(filed)
 
     def run(records: DataFrame, batch_id: int) -> None:
-        found = containing(records, ["kpart", "koffset", "ingest_ts"], "line", filed, runs)
-        table.add(found.select("phrase", F.lit(1).cast("long").alias("records"), F.col("ingest_ts").alias("first_ts"), F.col("ingest_ts").alias("last_ts")), batch_id)
+        found = possible_phrases(records, ["ingest_ts"], "line", known, runs)
+        seen = found.select("phrase", F.lit(1).cast("long").alias("records"), F.col("ingest_ts").alias("first_ts"), F.col("ingest_ts").alias("last_ts"))
+        # Counted before they are compared with the list, so that tasks send each phrase once, not once a record.
+        # A semi join would be moved below the counting.
+        table.add(_merged(seen).join(filed.select("phrase"), "phrase"), batch_id)
 
     run_once_each(stream_source(spark, source, "word_msgs", max_files_per_trigger), run, checkpoint)
 

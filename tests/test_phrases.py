@@ -5,7 +5,7 @@ import random
 import tempfile
 from datetime import datetime, timedelta, timezone
 
-from rillet.operators.phrases import containing, filed_phrases
+from rillet.operators.phrases import containing, filed_phrases, phrase_filter, possible_phrases
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming import watch, wordcount
 
@@ -29,6 +29,21 @@ def test_phrases_match_brute_force(spark):
     assert sorted(got) == sorted(expected)
 
 
+def test_hardly_anything_but_phrases_leaves_a_text(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=17)) for _ in range(400)]
+    texts.append(" ".join(rng.choices(words, k=3000)))
+    parts = [text.split(" ")[k % 9 : k % 9 + 1 + k % 8] for k, text in enumerate(texts)]
+    parts += [texts[-1].split(" ")[k : k + 300] for k in range(5)]
+    filed = filed_phrases(spark.createDataFrame([(" ".join(p),) for p in parts], "p string"), "p")
+    rows = spark.createDataFrame([*enumerate(texts)], "id int, t string")
+    sent = {tuple(r) for r in possible_phrases(rows, ["id"], "t", phrase_filter(filed), [1, 2, 4, 8, 256]).collect()}
+    plain = {" ".join(p) for p in parts}
+    expected = {(k, p) for k, t in enumerate(texts) for p in plain if f" {p} " in f" {t} "}
+    assert expected <= sent and len(sent) < 1.2 * len(expected)
+
+
 def _land(spark, folder, rows):
     spark.createDataFrame([(0, i, T0 + timedelta(seconds=s), None, line) for i, s, line in rows], SCHEMAS["word_msgs"]).write.mode("append").parquet(folder)
 
