@@ -9,7 +9,8 @@ Pairs are found in two passes, so that a large family of copies never becomes al
 its pairs.  First each group is compared with its next neighbour and with one
 hub in every list of groups that share a shingle, which joins most families.  Then
 the groups are expanded to their members, and only members that are still in
-different components are paired.  Every pair is verified on the whole texts.
+different components are paired.  Pairs that a short sketch of their sets shows to
+differ too much are dropped; all others are verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
+from rillet.llm.keyfilter import could_match
 from rillet.llm.storage import settled
 from rillet.llm.textarrays import Slab, mix, slabs, words_of
 
@@ -55,6 +57,29 @@ def set_ids(row: np.ndarray, value: np.ndarray, rows: int) -> tuple[np.ndarray,
     return np.diff(bounds), mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def parities(row: np.ndarray, value: np.ndarray, n: np.ndarray) -> list[bytes]:
+    """Sketch of each row's set: whether each hash bucket holds an odd number of its shingles.
+
+    A row has at least as many buckets as shingles, a power of two from 64 on.
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    bits = 1 << np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64)
+    first = np.cumsum(bits) - bits
+    place = (mix(value) & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(first[row] + place, minlength=int(bits.sum())).astype(np.uint8) & 1, bitorder="little").tobytes()
+    return [odd[a : a + b] for a, b in zip((first // 8).tolist(), (bits // 8).tolist(), strict=True)]
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Number of shingles that two sets differ in at least, by their sketches."""
+    x, y = sorted((a, b), key=len)
+    large, bits = int.from_bytes(y, "little"), 8 * len(y)
+    while bits > 8 * len(x):  # the buckets of the shorter sketch are unions of those of the longer one
+        bits //= 2
+        large = (large >> bits) ^ (large & ((1 << bits) - 1))
+    return (int.from_bytes(x, "little") ^ large).bit_count()
+
+
 def _describe(docs: DataFrame, keep: list[str], text: str, size: int) -> DataFrame:
     """Each text's ``row``, ``n`` and ``set_id``; besides, how many shingles fall into each hash bucket, in chunks for each task."""
     rows = docs.select(F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.xxhash64(text).alias("text_key"))
@@ -100,7 +125,7 @@ def _bucket_sizes(described: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, text: str, size: int, percent: int, bucket_sizes: np.ndarray) -> DataFrame:
-    """``set_id``, ``n`` and the ``prefix`` of each text's set: the shingles of which one at least is in any set similar enough."""
+    """``set_id``, ``n``, ``sketch`` and the ``prefix`` of each text's set: the shingles of which one at least is in any set similar enough."""
     sizes = docs.sparkSession.sparkContext.broadcast(bucket_sizes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,10 +140,25 @@ def _prefixes(docs: DataFrame, text: str, size: int, percent: int, bucket_sizes:
                 prefix = value[order][place < length[row]].view(np.int64)
                 bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 full = pa.array(n > 0)
-                out = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n), pa.ListArray.from_arrays(pa.array(bounds), pa.array(prefix))], ["set_id", "n", "prefix"])
+                out = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n), pa.array(parities(row, value, n), pa.binary()), pa.ListArray.from_arrays(pa.array(bounds), pa.array(prefix))], ["set_id", "n", "sketch", "prefix"])
                 yield out.filter(full)
 
-    return docs.select(text).mapInArrow(run, "set_id bigint, n bigint, prefix array<bigint>").dropDuplicates(["set_id"]).withColumn("group_id", F.xxhash64("prefix", "n"))
+    return docs.select(text).mapInArrow(run, "set_id bigint, n bigint, sketch binary, prefix array<bigint>").dropDuplicates(["set_id"]).withColumn("group_id", F.xxhash64("prefix", "n"))
+
+
+def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) without those whose sketches differ more than similar sets can."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, n, x, y = batch.columns
+            apart = np.fromiter(map(least_difference, x.to_pylist(), y.to_pylist()), np.int64, batch.num_rows)
+            close = (100 + percent) * apart <= (100 - percent) * n.to_numpy()
+            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(close))
+
+    left, right = (prefixes.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    both = pairs.join(left, "a").join(right, "b")
+    return both.select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b").mapInArrow(run, "a bigint, b bigint")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -163,10 +203,12 @@ def _neighbours(prefixes: DataFrame) -> DataFrame:
     return shared.withColumns({"hub": F.first("set_id").over(plainest), "hub_n": F.first("n").over(plainest)})
 
 
-def _texts(docs: DataFrame, described: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
-    """One text for each wanted set."""
-    keys = described.where("chunk is null").groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(wanted, "set_id")
-    rows = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(keys, "text_key")
+def _texts(docs: DataFrame, described: DataFrame, pairs: DataFrame, text: str) -> DataFrame:
+    """One text for each set in ``pairs``; other texts are not shuffled."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    keys = settled(described.where("chunk is null").groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(wanted, "set_id"), "jaccard-keys")
+    listed = could_match(keys, F.col("text_key"))
+    rows = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).where(listed(F.col("text_key"))).join(keys, "text_key")
     return rows.groupBy("text_key", "set_id").agg(F.first("text").alias("text")).drop("text_key")
 
 
@@ -203,15 +245,15 @@ def near_duplicates(docs: DataFrame, keep: list[str], text: str = "text", size:
     for other in ("next", "hub"):
         fits = f"{other} <> set_id and 100 * least(n, {other}_n) >= {percent} * greatest(n, {other}_n)"
         tried = tried.union(lists.where(fits).select(F.least("set_id", other).alias("a"), F.greatest("set_id", other).alias("b")))
-    tried = settled(tried.distinct(), "jaccard-pairs")
-
-    shared = lists.select("group_id").distinct().join(members, "group_id").select("set_id")
-    wanted = shared.union(inside.select("a")).union(inside.select("b")).distinct()
-    texts = settled(_texts(docs, described, wanted, text), "jaccard-texts")
-    links = settled(_similar(tried, texts, size, percent), "jaccard-links")
-    labels = components(links)
-    rest = _remaining(lists, members, labels, percent).join(tried, ["a", "b"], "left_anti")
-    more = settled(_similar(rest, texts, size, percent), "jaccard-links")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = settled(_promising(pairs, prefixes, percent), "jaccard-pairs")
+        texts = settled(_texts(docs, described, pairs, text), "jaccard-texts")
+        return settled(_similar(pairs, texts, size, percent), "jaccard-links")
+
+    tried = settled(tried.distinct(), "jaccard-tried")
+    labels = components(linked(tried))
+    more = linked(_remaining(lists, members, labels, percent).join(tried, ["a", "b"], "left_anti"))
     labels = components(labels.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     rows = described.where("chunk is null").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -232,7 +274,8 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "t
 
     The longest text of a group stays, of equally long ones that with the smallest id.
     Groups are formed of ids and hashes; ``docs`` is then read again without
-    the rows to leave out, so that no whole row is stored on the way.
+    the rows to leave out, so that no whole row is stored on the way and only
+    rows that may have to go are shuffled.
     """
     slim = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), F.length(text).alias("length"), F.col(text).alias("text"))
     rows = near_duplicates(slim, ["id", "key", "length"]).where("group_id is not null").select("group_id", "row.*")
@@ -246,5 +289,7 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     def among(keys: DataFrame) -> Column:
         return docs[id_column].eqNullSafe(keys["id"]) & (F.xxhash64(docs[text]) == keys["key"])
 
-    one_each = docs.join(repeated, among(repeated), "left_semi").dropDuplicates([id_column, text])
-    return docs.join(spare, among(spare), "left_anti").union(one_each)
+    listed = could_match(spare, F.xxhash64("id", "key"))(F.xxhash64(docs[id_column], F.xxhash64(docs[text])))
+    in_question = docs.where(listed)
+    one_each = in_question.join(repeated, among(repeated), "left_semi").dropDuplicates([id_column, text])
+    return docs.where(~listed).union(in_question.join(spare, among(spare), "left_anti")).union(one_each)
