@@ -82,17 +82,19 @@ def measure(slab: Slab) -> dict[str, np.ndarray]:
 def with_measures(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` as the struct ``row``, and the counts of each whole text as the struct ``measures``.
 
-    A null text counts as an empty one.
+    A null text counts as an empty one.  A text that is kept goes to the task's Python process once, inside its row.
     """
-    rows = docs.select(F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
+    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    rows = docs.select(row) if text in keep else docs.select(row, F.col(text).alias("text"))
     counts = T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab in slabs(batch.column(0)):
+            texts = batch.column(0).field(keep.index(text)) if text in keep else batch.column(1)
+            for slab in slabs(texts):
                 found = measure(slab)
                 struct = pa.StructArray.from_arrays([pa.array(found[m], pa.int64()) for m in MEASURES], MEASURES)
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(slab.first_row, slab.rows), struct], ["row", "measures"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(slab.first_row, slab.rows), struct], ["row", "measures"])
 
     return rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("measures", counts)]))
 
